@@ -282,3 +282,50 @@ def events_page_job(spark: SparkSession, root: str, since: int = 0, limit: int =
 
 def export_sse_frames_job(spark: SparkSession, root: str) -> DataFrame:
     return sse.encode_frames(_t(spark, root, "events_raw"))
+
+
+# -- capture ingest ----------------------------------------------------------
+
+def _ingested_store(spark: SparkSession, root: str, name: str, **kwargs):
+    """Ingest the whole landed capture of ``root`` into a fresh store folder."""
+    from tillflow.plans.ingest import ingest_capture
+    from tillflow.session import new_work_dir
+    return ingest_capture(spark, root, new_work_dir(spark, name), **kwargs)
+
+
+def ingest_capture_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested_store(spark, root, "ingest").quarantine()
+
+
+def ingest_capture_raw_log_job(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested_store(spark, root, "ingest").raw_log()
+
+
+def ingest_capture_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested_store(spark, root, "ingest").orders()
+
+
+def ingest_capture_items_job(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested_store(spark, root, "ingest").table("order_items")
+
+
+def ingest_capture_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested_store(spark, root, "ingest").table("payments")
+
+
+def ingest_capture_feedback_job(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested_store(spark, root, "ingest").table("feedback")
+
+
+def ingest_capture_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested_store(spark, root, "ingest").audit_added()
+
+
+def ingest_capture_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested_store(spark, root, "ingest").metrics()
+
+
+def check_event_id_unique_job(spark: SparkSession, root: str) -> DataFrame:
+    from tillflow.plans.ingest import event_id_conflicts
+    return event_id_conflicts(sse.decode_capture(_t(spark, root, "sse_capture")),
+                              _t(spark, root, "events_raw"))

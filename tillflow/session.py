@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str = "local[*]", app: str = "tillflow",
                   shuffle_partitions: int = 8) -> SparkSession:
@@ -30,13 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that write tables or cut lineage put their output below it, so every
-    executor sees the same files.  Raises when the session names none.
+    executor sees the same files.  On a cluster the setting is required.  A
+    local-mode session without it (a test or a laptop run) gets a fresh
+    folder of its own, which is then also used as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
+        root = tempfile.mkdtemp(prefix="tillflow-")
+        spark.sparkContext.setCheckpointDir(root)
+        log.warning("spark.checkpoint.dir unset; using %s for this local session", root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -34,7 +34,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                    (``{}``, ``[]``, ``null``, ``0``, ``""``, ``false``)
     ``other``      blank, ``id:``, ``event:``, ``retry:``, comment and
                    ``data:`` lines without the space
+
+    Rows repeating a (capture_file, line_no) are copies of one line and are
+    kept once.
     """
+    lines = lines.dropDuplicates(["capture_file", "line_no"])
     clean = _clean_line(F.col("line"))
     body = F.substring(clean, len(DATA_PREFIX) + 1, 1 << 30)
     keys = F.json_object_keys(body)
