@@ -548,8 +548,7 @@ def bounded_run(spark: SparkSession, base_root: str, store_root: str, lines: Dat
     last = progress.agg(F.max(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
     items = capture_events_in_order(lines)
     if last is not None:
-        items = items.where(F.struct("capture_file", "line_no")
-                            > F.struct(F.lit(last["capture_file"]), F.lit(last["line_no"])))
+        items = items.where(F.struct("capture_file", "line_no") > _arr_lit(last))
     window = (items.orderBy("capture_file", "line_no").limit(max_events)
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -558,10 +557,8 @@ def bounded_run(spark: SparkSession, base_root: str, store_root: str, lines: Dat
             return store, 0
         end = window.agg(F.max(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
         start = window.agg(F.min(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
-        in_range = (F.struct("capture_file", "line_no") >= F.struct(F.lit(start["capture_file"]),
-                                                                    F.lit(start["line_no"]))) & \
-                   (F.struct("capture_file", "line_no") <= F.struct(F.lit(end["capture_file"]),
-                                                                    F.lit(end["line_no"])))
+        here = F.struct("capture_file", "line_no")
+        in_range = (here >= _arr_lit(start)) & (here <= _arr_lit(end))
         chunk = lines.where(in_range)
         batch_id = store.last_committed_batch() + 1
         apply_batch(store, decode_capture(chunk), batch_id, violations=capture_violations(chunk),
@@ -573,6 +570,12 @@ def bounded_run(spark: SparkSession, base_root: str, store_root: str, lines: Dat
         window.unpersist()
 
 
+def _arr_lit(row):
+    """An arrival (capture_file, line_no) literal comparable with the line columns."""
+    return F.struct(F.lit(row["capture_file"]).alias("capture_file"),
+                    F.lit(row["line_no"]).cast("bigint").alias("line_no"))
+
+
 _PROGRESS = T.StructType([T.StructField("capture_file", T.StringType()),
                           T.StructField("line_no", T.LongType()),
                           T.StructField("batch_id", T.LongType())])

@@ -329,3 +329,89 @@ def check_event_id_unique_job(spark: SparkSession, root: str) -> DataFrame:
     from tillflow.plans.ingest import event_id_conflicts
     return event_id_conflicts(sse.decode_capture(_t(spark, root, "sse_capture")),
                               _t(spark, root, "events_raw"))
+
+
+def bounded_ingest_run_job(spark: SparkSession, root: str, max_events: int = 5000) -> DataFrame:
+    """The raw rows the first scheduled run (at most ``max_events`` events) adds."""
+    from tillflow.plans.ingest import bounded_run
+    from tillflow.session import new_work_dir
+    store, _ = bounded_run(spark, root, new_work_dir(spark, "bounded"), _t(spark, root, "sse_capture"),
+                           max_events)
+    return store.changes("raw").drop("batch_id")
+
+
+def scheduled_ingest_cycle_job(spark: SparkSession, root: str,
+                               as_of: dt.datetime = SAMPLE_AS_OF) -> DataFrame:
+    """One scheduled cycle over the landed capture, reported as one row."""
+    from tillflow.plans.maintenance import scheduled_cycle
+    from tillflow.session import new_work_dir
+    work = new_work_dir(spark, "cycle")
+    r = scheduled_cycle(spark, root, f"{work}/store", _t(spark, root, "sse_capture"),
+                        f"{work}/events_raw_kept", as_of)
+    return spark.createDataFrame(
+        [(r.events_processed, r.checks_passed, r.health_status, r.deleted_events)],
+        "events_processed bigint, checks_passed int, health_status string, deleted_events bigint")
+
+
+def raw_retention_job(spark: SparkSession, root: str, as_of: dt.datetime = SAMPLE_AS_OF,
+                      days: int = 7) -> DataFrame:
+    from tillflow.plans.maintenance import raw_retention
+    from tillflow.session import new_work_dir
+    return raw_retention(_t(spark, root, "events_raw"),
+                         f"{new_work_dir(spark, 'retention')}/events_raw", as_of, days)
+
+
+def raw_reset_job(spark: SparkSession, root: str) -> DataFrame:
+    from tillflow.plans.maintenance import raw_reset
+    from tillflow.session import new_work_dir
+    return raw_reset(spark, f"{new_work_dir(spark, 'reset')}/events_raw",
+                     _t(spark, root, "dining_orders"), _t(spark, root, "payments"),
+                     _t(spark, root, "audit_log"))
+
+
+def delete_orders_job(spark: SparkSession, root: str, location_code: str = "LOC-ON-012",
+                      user: str = "tillflow", at: dt.datetime | None = None) -> DataFrame:
+    """Delete one location's orders; writes the new tables and returns the DELETE rows."""
+    from pyspark.sql import functions as F
+    from tillflow.plans.maintenance import append_audit, delete_orders
+    from tillflow.session import new_work_dir
+    orders = _t(spark, root, "dining_orders")
+    result = delete_orders(orders, _t(spark, root, "order_items"), _t(spark, root, "payments"),
+                           _t(spark, root, "feedback"),
+                           orders.where(F.col("location_code") == location_code).select("order_id"),
+                           at or dt.datetime.now(UTC), user)
+    work = new_work_dir(spark, "delete")
+    deletes = result.audit_rows
+    deletes.write.parquet(f"{work}/audit_deletes")
+    stored = spark.read.parquet(f"{work}/audit_deletes")
+    for name, df in (("dining_orders", result.orders), ("order_items", result.items),
+                     ("payments", result.payments), ("feedback", result.feedback)):
+        df.write.parquet(f"{work}/{name}.parquet")
+    append_audit(_t(spark, root, "audit_log"), stored).write.parquet(f"{work}/audit_log.parquet")
+    return stored.orderBy(F.col("table_name").desc(), "record_id")
+
+
+def custom_event_handlers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest with a handler for ``loyalty_points_earned``; returns the handler's table."""
+    from pyspark.sql import functions as F
+    from tillflow.session import new_work_dir
+
+    def loyalty(events: DataFrame) -> dict[str, DataFrame]:
+        return {"loyalty_points": events.select(
+            "offset", "event_id", "partition_key",
+            F.lower(F.get_json_object("payload", "$.order_id")).alias("order_id"),
+            F.lower(F.get_json_object("payload", "$.customer_id")).alias("customer_id"),
+            F.get_json_object("payload", "$.points").try_cast("int").alias("points"))}
+    store = _ingested_store(spark, root, "custom", handlers={"loyalty_points_earned": loyalty})
+    return spark.read.parquet(f"{store.path('custom')}/loyalty_points")
+
+
+def register_sql_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """Register the SQL surface, then answer the consistency check through it."""
+    from tillflow.plans.sql_views import register_sql
+    from tillflow.sources.tables import read_tables
+    register_sql(spark, read_tables(spark, root, ["events_raw", "dining_orders", "order_items",
+                                                 "payments", "feedback"]))
+    return spark.sql("""
+        SELECT d.day, d.location_code, d.order_count, d.total_revenue, get_latest_offset() AS latest_offset
+        FROM daily_sales d""")
