@@ -133,22 +133,21 @@ class IngestStore:
         return f"{self.root}/{name}"
 
     def initialise(self) -> None:
-        """Create every change table (empty) and the base order index once."""
+        """Write the base order index once; change tables appear with the first batch."""
         if self._initialised:
             return
-        for name, schema in CHANGE_SCHEMAS.items():
-            (self.spark.createDataFrame([], schema).write.mode("ignore")
-             .partitionBy("batch_id").parquet(self.path(name)))
         if not self._exists_marker("base_order_index"):
             self._base_order_index().write.mode("overwrite").parquet(self.path("base_order_index"))
         self._initialised = True
 
+    def has_commits(self) -> bool:
+        """True once any batch has committed (checked on disk until it is)."""
+        if not getattr(self, "_committed", False):
+            self._committed = self._exists_marker("commits")
+        return self._committed
+
     def _exists_marker(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+        return _has(self.spark, self.path(name))
 
     def _base_order_index(self) -> DataFrame:
         """Order ids known before any batch: stored orders and raw order_created events."""
@@ -164,6 +163,8 @@ class IngestStore:
 
     def changes(self, name: str, before: int | None = None) -> DataFrame:
         """Committed rows of change table ``name`` (of batches below ``before``)."""
+        if not self.has_commits():
+            return self.spark.createDataFrame([], CHANGE_SCHEMAS[name])
         df = self.spark.read.schema(CHANGE_SCHEMAS[name]).parquet(self.path(name))
         commits = self.spark.read.schema(CHANGE_SCHEMAS["commits"]).parquet(self.path("commits"))
         if before is not None:
@@ -230,6 +231,8 @@ class IngestStore:
 
     def last_committed_batch(self) -> int:
         """The highest committed batch id, -1 when none (one small aggregate)."""
+        if not self.has_commits():
+            return -1
         row = self.changes("commits").agg(F.max("batch_id").alias("m")).first()
         return -1 if row["m"] is None else int(row["m"])
 
@@ -361,8 +364,9 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
     handles = [checked]
     try:
         rejected = checked.where(F.size("reasons") > 0)
-        n_events = checked.count()
-        n_rejected = rejected.count()
+        counts = checked.agg(F.count("*").alias("n"),
+                             F.count_if(F.size("reasons") > 0).alias("bad")).first()
+        n_events, n_rejected = int(counts["n"]), int(counts["bad"])
         n_viol = violations.count() if violations is not None else 0
         if on_violation == "fail" and (n_rejected or n_viol):
             raise IngestRejected(f"batch {batch_id}: {n_rejected} rejected events, "
@@ -501,6 +505,7 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
             [(n_events + n_viol, n_rejected, n_raw, elapsed, now)],
             T.StructType(CHANGE_SCHEMAS["commits"].fields[:-1]))
         store.write_change("commits", commit, batch_id)
+        store._committed = True
         if n_rejected:
             log.warning("batch %s: %s events quarantined", batch_id, n_rejected)
         return BatchResult(batch_id, n_events + n_viol, n_rejected, n_raw, elapsed)

@@ -15,6 +15,9 @@ from tillflow.functions.values import parse_timestamp
 from tillflow.schemas import ENVELOPE
 
 DATA_PREFIX = "data: "
+# A whole JSON string or number, nothing after it.
+_JSON_STRING = r'^"([^"\\]|\\.)*"$'
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A JSON number equal to zero, e.g. 0, -0, 0.0 or 0e5.
 _ZERO_NUMBER = r"^-?0+(\.0+)?([eE][+-]?[0-9]+)?$"
 
@@ -42,8 +45,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     clean = _clean_line(F.col("line"))
     body = F.substring(clean, len(DATA_PREFIX) + 1, 1 << 30)
     keys = F.json_object_keys(body)
-    valid = F.try_parse_json(body).isNotNull() | keys.isNotNull()
     text = F.trim(body)
+    valid = (text.rlike(_JSON_STRING) | text.rlike(_JSON_NUMBER) | text.isin("true", "false", "null")
+             | (text.startswith("[") & text.endswith("]") & F.json_array_length(text).isNotNull()))
     falsy = (text.isin("[]", "null", "false", '""') | text.rlike(_ZERO_NUMBER)
              | (F.json_array_length(body) == 0))
     kind = (F.when(~clean.startswith(DATA_PREFIX), "other")
