@@ -45,6 +45,11 @@ def with_payload(events: DataFrame, payload_col: str = "payload") -> DataFrame:
             .withColumn("p", F.from_json(F.col(payload_col), PAYLOAD_TEXT)))
 
 
+def with_typed_payload(events: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """:func:`with_payload` plus the typed ``f_*`` payload columns, each parsed once."""
+    return with_payload(events, payload_col).select("*", *typed_fields())
+
+
 def _f(name: str) -> Column:
     return F.col("p").getField(name)
 
@@ -53,45 +58,51 @@ def _when(cond: Column, reason: str) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(reason))
 
 
+def _typed(name: str) -> Column:
+    return F.col(f"f_{name}")
+
+
 def _type_rules(etype: str) -> list[Column]:
+    """Rules of one event type over the raw text ``p.*`` and the typed ``f_*`` columns.
+
+    A value present as text whose typed column is NULL did not cast.
+    """
+    def bad_cast(name):
+        return _f(name).isNotNull() & _typed(name).isNull()
+
     rules: list[Column] = []
     for f in _REQUIRED_IDS[etype]:
-        rules += [_when(_f(f).isNull(), f"{f}_missing"),
-                  _when(_f(f).isNotNull() & ~is_uuid(_f(f)), f"{f}_not_uuid")]
+        rules += [_when(_f(f).isNull(), f"{f}_missing"), _when(bad_cast(f), f"{f}_not_uuid")]
     for f in _OPTIONAL_IDS[etype]:
-        rules.append(_when(_f(f).isNotNull() & ~is_uuid(_f(f)), f"{f}_not_uuid"))
+        rules.append(_when(bad_cast(f), f"{f}_not_uuid"))
     for f in _REQUIRED_TEXT[etype]:
         rules.append(_when(_f(f).isNull(), f"{f}_missing"))
     if etype == "order_created":
         rules += [_when(_f("service_type").isNull(), "service_type_missing"),
                   _when(~_f("service_type").isin(*SERVICE_TYPES), "service_type_invalid"),
                   _when(_f("order_ts").isNull(), "order_ts_missing"),
-                  _when(_f("order_ts").isNotNull() & parse_timestamp(_f("order_ts")).isNull(),
-                        "order_ts_invalid")]
+                  _when(bad_cast("order_ts"), "order_ts_invalid")]
     elif etype == "order_item_added":
         rules += _money_rules("unit_price", required=True, positive=True)
         rules += _money_rules("extended_price", required=True, positive=False)
-        qty = parse_int(_f("qty"))
         rules += [_when(_f("qty").isNull(), "qty_missing"),
-                  _when(_f("qty").isNotNull() & qty.isNull(), "qty_invalid"),
-                  _when(qty <= 0, "qty_not_positive")]
+                  _when(bad_cast("qty"), "qty_invalid"),
+                  _when(_typed("qty") <= 0, "qty_not_positive")]
     elif etype == "payment_captured":
         rules += _money_rules("amount", required=True, positive=True)
         for m in ("subtotal", "tax", "tip", "total"):
             rules += _money_rules(m, required=False, positive=None)
     elif etype == "feedback_submitted":
         rules += [_when(_f("created_ts").isNull(), "created_ts_missing"),
-                  _when(_f("created_ts").isNotNull() & parse_timestamp(_f("created_ts")).isNull(),
-                        "created_ts_invalid")]
+                  _when(bad_cast("created_ts"), "created_ts_invalid")]
         for name, lo, hi in (("rating", 1, 5), ("nps", 0, 10)):
-            v = parse_int(_f(name))
-            rules += [_when(_f(name).isNotNull() & v.isNull(), f"{name}_invalid"),
-                      _when(~v.between(lo, hi), f"{name}_out_of_range")]
+            rules += [_when(bad_cast(name), f"{name}_invalid"),
+                      _when(~_typed(name).between(lo, hi), f"{name}_out_of_range")]
     return rules
 
 
 def _money_rules(name: str, required: bool, positive: bool | None) -> list[Column]:
-    v = parse_money(_f(name))
+    v = _typed(name)
     rules = [_when(_f(name).isNotNull() & v.isNull(), f"{name}_invalid")]
     if required:
         rules.append(_when(_f(name).isNull(), f"{name}_missing"))
@@ -105,7 +116,7 @@ def _money_rules(name: str, required: bool, positive: bool | None) -> list[Colum
 def payload_reasons(event_type: Column | None = None, payload_col: str = "payload") -> Column:
     """Array of broken payload rules for the four known event types.
 
-    Needs the columns added by :func:`with_payload`.  Unknown types give an
+    Needs the columns added by :func:`with_typed_payload`.  Unknown types give an
     empty array; a payload that is missing or not a JSON object gives only
     ``payload_missing`` or ``payload_not_object``.
     """
@@ -188,7 +199,7 @@ def last_wins(df: DataFrame, keys: list[str], order: Column | str) -> DataFrame:
 
 def raw_payload_violations(raw: DataFrame) -> DataFrame:
     """Raw events of known types whose payload breaks the entity tables' rules."""
-    return (with_payload(raw).where(F.col("event_type").isin(*KNOWN_TYPES))
+    return (with_typed_payload(raw).where(F.col("event_type").isin(*KNOWN_TYPES))
             .select("event_offset", "event_type", payload_reasons().alias("reasons"))
             .where(F.size("reasons") > 0))
 

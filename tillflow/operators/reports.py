@@ -682,3 +682,60 @@ def approx_distinct_visits(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
              F.approx_count_distinct("visit_id", rsd).cast("double").alias("approx_visits"))
         .orderBy("location_code", "day")
     )
+
+
+def item_price_check(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines whose stored extended price is not unit price times quantity.
+
+    The point of sale prices a line as ``unit_price * qty``; a line stored
+    with another value points at a pricing or transcription fault.  Lines
+    carry the location of their order (NULL when the order is missing).
+    """
+    expected = (F.col("unit_price") * F.col("qty")).cast(MONEY_SUM)
+    return (
+        items.select("order_item_id", "order_id", "category", "unit_price", "qty", "extended_price")
+        .where(F.col("extended_price") != expected)
+        .join(orders.select("order_id", "location_code"), "order_id", "left")
+        .select("order_item_id", "order_id", "location_code", "category", "unit_price", "qty",
+                "extended_price", expected.alias("expected_price"),
+                (F.col("extended_price") - expected).cast("decimal(21,2)").alias("difference"))
+    )
+
+
+ITEM_PRICE_CHECK_SQL = """
+SELECT i.order_item_id, i.order_id, o.location_code, i.category, i.unit_price, i.qty,
+       i.extended_price, i.unit_price * i.qty AS expected_price,
+       i.extended_price - i.unit_price * i.qty AS difference
+FROM order_items i LEFT JOIN dining_orders o ON o.order_id = i.order_id
+WHERE i.extended_price <> i.unit_price * i.qty
+"""
+
+
+def feedback_latency(feedback: DataFrame, orders: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Hours from order to guest feedback per location and service type.
+
+    ``late_share`` is the share of feedback created after ``as_of``, which a
+    report computed at ``as_of`` cannot have seen yet.
+    """
+    hours = (F.unix_micros("created_ts") - F.unix_micros("order_ts")).cast("double") / 3_600_000_000
+    n = F.count("*")
+    return (
+        feedback.where(F.col("order_id").isNotNull()).select("order_id", "created_ts")
+        .join(orders.select("order_id", "location_code", "service_type", "order_ts"), "order_id")
+        .groupBy("location_code", "service_type")
+        .agg(n.alias("feedback_count"), F.avg(hours).alias("avg_hours"),
+             F.max(hours).alias("max_hours"),
+             (F.count_if(F.col("created_ts") > F.lit(as_of)).cast("double") / n).alias("late_share"))
+        .orderBy("location_code", "service_type")
+    )
+
+
+FEEDBACK_LATENCY_SQL = """
+SELECT o.location_code, o.service_type, count(*) AS feedback_count,
+       avg(CAST(epoch_us(f.created_ts) - epoch_us(o.order_ts) AS DOUBLE) / 3600000000) AS avg_hours,
+       max(CAST(epoch_us(f.created_ts) - epoch_us(o.order_ts) AS DOUBLE) / 3600000000) AS max_hours,
+       CAST(count(*) FILTER (WHERE f.created_ts > TIMESTAMPTZ '2026-03-15 00:00:00+00') AS DOUBLE)
+         / count(*) AS late_share
+FROM feedback f JOIN dining_orders o ON o.order_id = f.order_id
+GROUP BY 1, 2
+"""

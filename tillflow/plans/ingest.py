@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 
 from tillflow.functions.images import ORDER_IMAGE_FIELDS, PAYMENT_IMAGE_FIELDS, row_image
 from tillflow.functions.values import is_uuid
-from tillflow.operators.events import KNOWN_TYPES, payload_reasons, typed_fields, with_payload
+from tillflow.operators.events import KNOWN_TYPES, payload_reasons, with_typed_payload
 from tillflow.operators.indexing import with_sequence
 from tillflow.schemas import (
     AUDIT_LOG, EVENTS_RAW, FEEDBACK, ORDER_ITEMS, ORDERS, ORDERS_TABLE, PAYMENTS, PAYMENTS_TABLE,
@@ -258,9 +258,7 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
     ``order_created`` event of the raw log, nor an earlier accepted event.
     Events of ``custom_types`` are checked only on their envelope.
     """
-    ev = (with_payload(events)
-          .withColumn("_eid", F.lower("event_id"))
-          .select("*", *typed_fields()))
+    ev = with_typed_payload(events).withColumn("_eid", F.lower("event_id"))
     env_rules = [
         F.when(F.col("offset").isNull(), F.lit("offset_not_integer")),
         F.when(F.col("event_id").isNull() | ~is_uuid(F.col("event_id")), F.lit("event_id_not_uuid")),

@@ -415,3 +415,16 @@ def register_sql_views_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql("""
         SELECT d.day, d.location_code, d.order_count, d.total_revenue, get_latest_offset() AS latest_offset
         FROM daily_sales d""")
+
+
+def ingest_capture_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Non-object JSON data lines the capture ingest reports (decoded nowhere)."""
+    return _ingested_store(spark, root, "ingest").changes("violations").drop("batch_id")
+
+
+def item_price_check_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.item_price_check(_t(spark, root, "order_items"), _t(spark, root, "dining_orders"))
+
+
+def feedback_latency_job(spark: SparkSession, root: str, as_of: dt.datetime = SAMPLE_AS_OF) -> DataFrame:
+    return reports.feedback_latency(_t(spark, root, "feedback"), _t(spark, root, "dining_orders"), as_of)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.images import ORDER_IMAGE_FIELDS, PAYMENT_IMAGE_FIELDS, row_image
-from tillflow.operators.events import payload_reasons, typed_fields, with_payload
+from tillflow.operators.events import payload_reasons, with_typed_payload
 from tillflow.schemas import ORDERS_TABLE, PAYMENTS_TABLE
 
 MONEY = ["subtotal", "tax", "tip", "total"]
@@ -27,13 +27,13 @@ MONEY = ["subtotal", "tax", "tip", "total"]
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """Raw rows of known types whose payload passes every rule, with typed ``f_`` fields."""
-    return (with_payload(raw)
-            .withColumn("_reasons", payload_reasons())
-            .where(F.col("event_type").isin("order_created", "order_item_added",
-                                            "payment_captured", "feedback_submitted")
-                   & (F.size("_reasons") == 0))
+    known = F.col("event_type").isin("order_created", "order_item_added", "payment_captured",
+                                     "feedback_submitted")
+    typed = with_typed_payload(raw.where(known))
+    return (typed.withColumn("_reasons", payload_reasons())
+            .where(F.size("_reasons") == 0)
             .select("event_offset", "event_id", "event_type", "ingested_at", "ingested_by",
-                    *typed_fields()))
+                    *[c for c in typed.columns if c.startswith("f_")]))
 
 
 def _creations(valid: DataFrame) -> DataFrame:
