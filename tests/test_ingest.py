@@ -196,3 +196,18 @@ def test_custom_handler_replaces_builtin(spark, base_root, work):
     assert store.raw_log().count() == 15
     assert store.table("feedback").count() == 3
     assert spark.read.parquet(f"{store.path('custom')}/guest_notes").count() == 1
+
+
+def test_bounded_runs_continue_where_they_stopped(spark, base_root, work):
+    from tillflow.plans.ingest import bounded_run
+    rows = capture_lines(capture_events())
+    df = spark.createDataFrame(rows, "capture_file string, line_no bigint, line string, landed_at timestamp")
+    runs = []
+    while True:
+        store, result = bounded_run(spark, base_root, f"{work}/store", df, max_events=7, user="tester")
+        if result is None:
+            break
+        runs.append(result.events_processed)
+    assert len(runs) == 3
+    assert observed(store)["orders"] == expected()["orders"]
+    assert observed(store)["quarantine"] == sorted(sorted(r) for r in expected()["quarantine"].values())

@@ -34,6 +34,7 @@ import logging
 import math
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,8 @@ log = logging.getLogger(__name__)
 
 UTC = dt.timezone.utc
 BATCH_SIZE = 50
+# Change tables of one batch are written by this many concurrent Spark jobs.
+WRITE_THREADS = 6
 MONEY = ["subtotal", "tax", "tip", "total"]
 
 # Handler for a custom event type: events of that type in, named tables out.
@@ -481,23 +484,25 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
                        .select(F.col("f_order_id").alias("order_id"))
                        .where(F.col("order_id").isNotNull()).distinct())
 
-        # Write every change table, then the commit row.
+        # Write every change table (independent jobs, run concurrently), then the commit row.
         n_raw = new_raw.count()
-        store.write_change("raw", new_raw, batch_id)
-        store.write_change("order_inserts", new_orders, batch_id)
-        store.write_change("order_money", money, batch_id)
-        store.write_change("order_items", items, batch_id)
-        store.write_change("payments", payments, batch_id)
-        store.write_change("feedback", feedback, batch_id)
-        store.write_change("audit", numbered, batch_id)
-        store.write_change("quarantine", quarantine, batch_id)
-        store.write_change("violations", violations if violations is not None else
-                           spark.createDataFrame([], CHANGE_SCHEMAS["violations"]), batch_id)
-        store.write_change("seen_ids", _seen_pairs(checked, batch_id), batch_id)
-        store.write_change("order_index", order_index, batch_id)
-        for etype, handler in handlers.items():
-            for name, out in handler(acc.where(F.col("event_type") == etype)).items():
-                out.write.mode("overwrite").parquet(f"{store.path('custom')}/{name}/batch_id={batch_id}")
+        writes = {
+            "raw": new_raw, "order_inserts": new_orders, "order_money": money,
+            "order_items": items, "payments": payments, "feedback": feedback, "audit": numbered,
+            "quarantine": quarantine,
+            "violations": violations if violations is not None else
+            spark.createDataFrame([], CHANGE_SCHEMAS["violations"]),
+            "seen_ids": _seen_pairs(checked, batch_id), "order_index": order_index,
+        }
+        custom = [(f"{store.path('custom')}/{name}/batch_id={batch_id}", out)
+                  for etype, handler in handlers.items()
+                  for name, out in handler(acc.where(F.col("event_type") == etype)).items()]
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            futures = [pool.submit(store.write_change, name, df, batch_id) for name, df in writes.items()]
+            futures += [pool.submit(lambda p, d: d.write.mode("overwrite").parquet(p), path, out)
+                        for path, out in custom]
+            for f in futures:
+                f.result()
         elapsed = time.time() - started
         commit = spark.createDataFrame(
             [(n_events + n_viol, n_rejected, n_raw, elapsed, now)],
@@ -524,51 +529,47 @@ def ingest_capture(spark: SparkSession, base_root: str, store_root: str, lines:
     return store
 
 
-def capture_events_in_order(lines: DataFrame) -> DataFrame:
-    """Decoded capture events and non-object lines together, tagged with arrival."""
-    ev = decode_capture(lines).select("capture_file", "line_no", F.lit("event").alias("_kind"))
-    vi = capture_violations(lines).select("capture_file", "line_no", F.lit("violation").alias("_kind"))
-    return ev.unionByName(vi)
-
-
 def bounded_run(spark: SparkSession, base_root: str, store_root: str, lines: DataFrame,
-                max_events: int = 5000, timeout_s: float | None = None,
-                batch_size: int = BATCH_SIZE, **kwargs) -> tuple[IngestStore, int]:
-    """One scheduled run: ingest at most ``max_events`` capture events after the last run.
+                max_events: int = 5000, batch_size: int = BATCH_SIZE,
+                **kwargs) -> tuple[IngestStore, BatchResult | None]:
+    """One scheduled run: ingest at most ``max_events`` decoded capture events after the last run.
 
     Where the previous run stopped is read from the store: the arrival of the
-    last line its committed batches covered.  The run's events are the next
-    ``max_events`` decoded events (and non-object lines) in arrival order,
-    applied as one batch; the partial last batch is flushed.  A time limit
-    ends the run early but loses or repeats nothing, since the next run
-    starts after the last committed line.  Returns the store and the number
-    of events taken.
+    last line its committed batches covered.  The run takes the next
+    ``max_events`` decoded events in arrival order (a top-k on the arrival)
+    and applies every line up to the last of them as one batch, so the
+    partial last batch is flushed and non-object lines in that range are
+    reported with it.  A run stopped early loses or repeats nothing: the next
+    run starts after the last committed line.  Returns the store and the
+    batch result (None when nothing was left).
     """
     store = IngestStore(spark, base_root, store_root)
     store.initialise()
     progress = spark.read.schema(_PROGRESS).parquet(store.path("progress")) \
         if _has(spark, store.path("progress")) else spark.createDataFrame([], _PROGRESS)
     last = progress.agg(F.max(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
-    items = capture_events_in_order(lines)
+    items = decode_capture(lines).select("capture_file", "line_no")
     if last is not None:
         items = items.where(F.struct("capture_file", "line_no") > _arr_lit(last))
     window = (items.orderBy("capture_file", "line_no").limit(max_events)
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        taken = window.count()
-        if taken == 0:
-            return store, 0
-        end = window.agg(F.max(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
-        start = window.agg(F.min(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
+        bounds = window.agg(F.count("*").alias("n"),
+                            F.max(F.struct("capture_file", "line_no")).alias("end")).first()
+        if bounds["n"] == 0:
+            return store, None
+        end = bounds["end"]
         here = F.struct("capture_file", "line_no")
-        in_range = (here >= _arr_lit(start)) & (here <= _arr_lit(end))
+        in_range = here <= _arr_lit(end)
+        if last is not None:
+            in_range = in_range & (here > _arr_lit(last))
         chunk = lines.where(in_range)
         batch_id = store.last_committed_batch() + 1
-        apply_batch(store, decode_capture(chunk), batch_id, violations=capture_violations(chunk),
-                    **kwargs)
+        result = apply_batch(store, decode_capture(chunk), batch_id,
+                             violations=capture_violations(chunk), **kwargs)
         spark.createDataFrame([(end["capture_file"], int(end["line_no"]), batch_id)], _PROGRESS) \
             .write.mode("overwrite").parquet(f"{store.path('progress')}/run={batch_id}")
-        return store, taken
+        return store, result
     finally:
         window.unpersist()
 

@@ -43,10 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
-        root = tempfile.mkdtemp(prefix="tillflow-")
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+        root = spark.sparkContext.getCheckpointDir()
         log.warning("spark.checkpoint.dir unset; using %s for this local session", root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
