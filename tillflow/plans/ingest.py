@@ -45,6 +45,7 @@ from tillflow.functions.images import ORDER_IMAGE_FIELDS, PAYMENT_IMAGE_FIELDS,
 from tillflow.functions.values import is_uuid
 from tillflow.operators.events import KNOWN_TYPES, payload_reasons, with_typed_payload
 from tillflow.operators.indexing import with_sequence
+from tillflow.operators.joins import left_join_keyed
 from tillflow.schemas import (
     AUDIT_LOG, EVENTS_RAW, FEEDBACK, ORDER_ITEMS, ORDERS, ORDERS_TABLE, PAYMENTS, PAYMENTS_TABLE,
 )
@@ -104,7 +105,8 @@ CHANGE_SCHEMAS = {
         T.StructField("events_rejected", T.LongType()),
         T.StructField("raw_rows_added", T.LongType()),
         T.StructField("execution_time_seconds", T.DoubleType()),
-        T.StructField("started_at", T.TimestampType())])),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("audit_max_id", T.LongType())])),
 }
 
 
@@ -232,6 +234,15 @@ class IngestStore:
                    F.col("events_processed") / F.col("execution_time_seconds"))
             .otherwise(F.lit(0.0)).alias("events_per_second"))
 
+    def audit_max_id(self, before: int | None = None) -> int:
+        """Highest change-log id so far: from the commit rows, else the stored log."""
+        if self.has_commits():
+            row = self.changes("commits", before).agg(F.max("audit_max_id").alias("m")).first()
+            if row["m"] is not None:
+                return int(row["m"])
+        row = self.base("audit_log").agg(F.max("id").alias("m")).first()
+        return 0 if row["m"] is None else int(row["m"])
+
     def last_committed_batch(self) -> int:
         """The highest committed batch id, -1 when none (one small aggregate)."""
         if not self.has_commits():
@@ -293,7 +304,7 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
                                   F.max("event_offset").alias("_smax")))
     ids = firsts.join(seconds, "eid", "left").join(stored, "eid", "left") \
         .withColumnRenamed("eid", "_eid")
-    ev = ev.join(ids, "_eid", "left")
+    ev = left_join_keyed(ev, ids, "_eid")
     here = F.struct(F.lit(batch_id).cast("bigint").alias("first_batch"), "_file", "_line")
     reused = (F.col("_smin").isNotNull() & ((F.col("_smin") != F.col("offset"))
                                             | (F.col("_smax") != F.col("offset")))) \
@@ -314,7 +325,7 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
         (F.col("event_type") == "feedback_submitted") & F.col("f_order_id").isNotNull())
     if custom_types:
         needs_order = needs_order & ~F.col("event_type").isin(*custom_types)
-    ev = (ev.join(known, "f_order_id", "left").join(created_here, "f_order_id", "left"))
+    ev = left_join_keyed(left_join_keyed(ev, known, "f_order_id"), created_here, "f_order_id")
     fk_ok = F.coalesce(F.col("_known"), F.lit(False)) | (F.col("_created_at_arr") < _arrival())
     missing = needs_order & F.col("f_order_id").isNotNull() & ~fk_ok
     ev = ev.withColumn("reasons", F.concat(
@@ -472,11 +483,10 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
                    .unionByName(audit_rows(upd, 1, "UPDATE", ORDERS_TABLE, row_image(ORDER_IMAGE_FIELDS)))
                    .unionByName(audit_rows(payments, 2, "INSERT", PAYMENTS_TABLE,
                                            row_image(PAYMENT_IMAGE_FIELDS))))
-        max_id = (store.base("audit_log").select("id")
-                  .unionByName(store.changes("audit", batch_id).select("id"))
-                  .agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"])
-        numbered, tagged = with_sequence(changes, ["_file", "_line", "_step"], "id", start=int(max_id) + 1)
+        max_id = store.audit_max_id(batch_id)
+        numbered, tagged = with_sequence(changes, ["_file", "_line", "_step"], "id", start=max_id + 1)
         handles.append(tagged)
+        n_audit = tagged.count()
 
         quarantine = rejected.select("capture_file", "line_no", "offset", "event_id", "event_type",
                                      "reasons")
@@ -505,7 +515,7 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
                 f.result()
         elapsed = time.time() - started
         commit = spark.createDataFrame(
-            [(n_events + n_viol, n_rejected, n_raw, elapsed, now)],
+            [(n_events + n_viol, n_rejected, n_raw, elapsed, now, max_id + n_audit)],
             T.StructType(CHANGE_SCHEMAS["commits"].fields[:-1]))
         store.write_change("commits", commit, batch_id)
         store._committed = True

@@ -25,11 +25,15 @@ from tillflow.schemas import ORDERS_TABLE, PAYMENTS_TABLE
 MONEY = ["subtotal", "tax", "tip", "total"]
 
 
-def valid_events(raw: DataFrame) -> DataFrame:
-    """Raw rows of known types whose payload passes every rule, with typed ``f_`` fields."""
-    known = F.col("event_type").isin("order_created", "order_item_added", "payment_captured",
-                                     "feedback_submitted")
-    typed = with_typed_payload(raw.where(known))
+ALL_TYPES = ("order_created", "order_item_added", "payment_captured", "feedback_submitted")
+
+
+def valid_events(raw: DataFrame, types: tuple[str, ...] = ALL_TYPES) -> DataFrame:
+    """Raw rows of ``types`` whose payload passes every rule, with typed ``f_`` fields.
+
+    The type filter reaches the Parquet scan, so only the needed events are parsed.
+    """
+    typed = with_typed_payload(raw.where(F.col("event_type").isin(*types)))
     return (typed.withColumn("_reasons", payload_reasons())
             .where(F.size("_reasons") == 0)
             .select("event_offset", "event_id", "event_type", "ingested_at", "ingested_by",
@@ -61,24 +65,36 @@ def _after_creation(valid: DataFrame, event_type: str, creations: DataFrame) ->
 
 
 def rebuild_orders(raw: DataFrame) -> DataFrame:
-    """The orders table a replay of ``raw`` builds."""
-    valid = valid_events(raw)
-    creations = _creations(valid)
-    pays = _after_creation(valid, "payment_captured", creations)
-    money_row = F.struct(*[F.col(f"f_{m}").alias(m) for m in MONEY],
-                         F.col("ingested_at").alias("updated_at"))
-    latest = (pays.groupBy(F.col("f_order_id").alias("order_id"))
-              .agg(F.max_by(money_row, "event_offset").alias("_m")))
-    return (creations.join(latest, "order_id", "left")
-            .select("order_id", "visit_id", "service_type", "order_ts", "location_code",
-                    *[F.col(f"_m.{m}").alias(m) for m in MONEY],
-                    "created_at",
-                    F.coalesce(F.col("_m.updated_at"), F.col("created_at")).alias("updated_at")))
+    """The orders table a replay of ``raw`` builds.
+
+    One aggregate per order id: the lowest-offset creation and the
+    highest-offset payment.  That payment sets the money when it came after
+    the creation; when it did not, no payment did, since it has the highest
+    offset of all.
+    """
+    valid = valid_events(raw, ("order_created", "payment_captured"))
+    is_c = F.col("event_type") == "order_created"
+    is_p = F.col("event_type") == "payment_captured"
+    creation = F.struct("event_offset", "f_visit_id", "f_service_type", "f_order_ts",
+                        "f_location_code", "ingested_at")
+    payment = F.struct("event_offset", *[F.col(f"f_{m}") for m in MONEY], "ingested_at")
+    per = (valid.groupBy(F.col("f_order_id").alias("order_id"))
+           .agg(F.min_by(F.when(is_c, creation), F.when(is_c, F.col("event_offset"))).alias("_c"),
+                F.max_by(F.when(is_p, payment), F.when(is_p, F.col("event_offset"))).alias("_p"))
+           .where(F.col("_c").isNotNull()))
+    paid = F.col("_p.event_offset") > F.col("_c.event_offset")
+    return per.select(
+        "order_id", F.col("_c.f_visit_id").alias("visit_id"),
+        F.col("_c.f_service_type").alias("service_type"), F.col("_c.f_order_ts").alias("order_ts"),
+        F.col("_c.f_location_code").alias("location_code"),
+        *[F.when(paid, F.col(f"_p.f_{m}")).alias(m) for m in MONEY],
+        F.col("_c.ingested_at").alias("created_at"),
+        F.when(paid, F.col("_p.ingested_at")).otherwise(F.col("_c.ingested_at")).alias("updated_at"))
 
 
 def rebuild_items(raw: DataFrame) -> DataFrame:
     """Order lines of a replay: first valid event per line id, order created earlier."""
-    valid = valid_events(raw)
+    valid = valid_events(raw, ("order_created", "order_item_added"))
     items = _after_creation(valid, "order_item_added", _creations(valid))
     row = F.struct(F.col("f_order_id").alias("order_id"), F.col("f_menu_item_id").alias("menu_item_id"),
                    F.col("f_category").alias("category"), F.col("f_item_name").alias("item_name"),
@@ -104,13 +120,13 @@ def _winning_payments(valid: DataFrame, creations: DataFrame) -> DataFrame:
 
 def rebuild_payments(raw: DataFrame) -> DataFrame:
     """Payments of a replay: first valid event per payment id, order created earlier."""
-    valid = valid_events(raw)
+    valid = valid_events(raw, ("order_created", "payment_captured"))
     return _winning_payments(valid, _creations(valid)).drop("_offset", "_by")
 
 
 def rebuild_feedback(raw: DataFrame) -> DataFrame:
     """Feedback of a replay: first valid event per feedback id; a named order must exist earlier."""
-    valid = valid_events(raw)
+    valid = valid_events(raw, ("order_created", "feedback_submitted"))
     creations = _creations(valid).select(F.col("order_id").alias("f_order_id"), "created_offset")
     fb = valid.where(F.col("event_type") == "feedback_submitted")
     named = (fb.where(F.col("f_order_id").isNotNull()).join(creations, "f_order_id")
@@ -146,7 +162,7 @@ def rebuild_audit(raw: DataFrame) -> DataFrame:
     ids are ``offset * 3 + step``: unique and increasing in (offset, step)
     order, computed per row with no global numbering pass.
     """
-    valid = valid_events(raw)
+    valid = valid_events(raw, ("order_created", "payment_captured"))
     creations = _creations(valid)
     inserts = creations.select(
         "order_id", "visit_id", "service_type", "order_ts", "location_code",

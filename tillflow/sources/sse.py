@@ -38,10 +38,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``other``      blank, ``id:``, ``event:``, ``retry:``, comment and
                    ``data:`` lines without the space
 
-    Rows repeating a (capture_file, line_no) are copies of one line and are
-    kept once.
+    Rows repeating a (capture_file, line_no) are copies of one line; the
+    decoders below keep one of them.  Only data lines are de-duplicated, so
+    the shuffle carries event lines, not comments and frame headers.
     """
-    lines = lines.dropDuplicates(["capture_file", "line_no"])
     clean = _clean_line(F.col("line"))
     body = F.substring(clean, len(DATA_PREFIX) + 1, 1 << 30)
     keys = F.json_object_keys(body)
@@ -66,7 +66,8 @@ def decode_capture(lines: DataFrame) -> DataFrame:
     extra input columns such as ``landed_at``.  A field of the wrong JSON
     type is NULL; ``ts`` is parsed from ISO-8601 with its offset.
     """
-    tagged = classify_lines(lines).where(F.col("kind") == "event")
+    tagged = (classify_lines(lines).where(F.col("kind") == "event")
+              .dropDuplicates(["capture_file", "line_no"]))
     env = F.from_json(F.col("_body"), ENVELOPE)
     extra = [c for c in lines.columns if c not in ("capture_file", "line_no", "line")]
     return tagged.select(
@@ -83,25 +84,43 @@ def decode_capture(lines: DataFrame) -> DataFrame:
 def capture_violations(lines: DataFrame) -> DataFrame:
     """``data: `` lines holding non-object JSON such as ``[1]``; reported, not decoded."""
     return (classify_lines(lines).where(F.col("kind") == "violation")
+            .dropDuplicates(["capture_file", "line_no"])
             .select("capture_file", "line_no", F.col("_body").alias("data"),
                     F.lit("data_not_object").alias("reason")))
 
 
 def capture_file_summary(lines: DataFrame) -> DataFrame:
-    """Per landed file: lines, data/decoded/junk/comment lines, CRLF use, offset range."""
+    """Per landed file: lines, data/decoded/junk/comment lines, CRLF use, offset range.
+
+    Each (file, line) is first reduced to a few flags, so copies of a line
+    count once and the line text never crosses the shuffle; the flags are
+    then summed per file.
+    """
     tagged = classify_lines(lines)
     clean = _clean_line(F.col("line"))
     env_offset = F.when(F.col("kind") == "event",
                         F.from_json(F.col("_body"), ENVELOPE).getField("offset"))
+    per_line = (
+        tagged.select("capture_file", "line_no", "landed_at",
+                      clean.startswith("data:").alias("is_data"),
+                      (F.col("kind") == "event").alias("is_event"),
+                      clean.startswith(":").alias("is_comment"),
+                      F.col("line").endswith("\r").alias("is_crlf"),
+                      env_offset.alias("offset"))
+        .groupBy("capture_file", "line_no")
+        .agg(*[F.max(c).alias(c) for c in ("is_data", "is_event", "is_comment", "is_crlf",
+                                           "offset")],
+             F.min("landed_at").alias("landed_at"))
+    )
     return (
-        tagged.groupBy("capture_file")
+        per_line.groupBy("capture_file")
         .agg(F.count("*").alias("lines"),
-             F.count_if(clean.startswith("data:")).alias("data_lines"),
-             F.count_if(F.col("kind") == "event").alias("decoded_events"),
-             F.count_if(clean.startswith(":")).alias("comment_lines"),
-             F.max(F.col("line").endswith("\r")).alias("crlf"),
-             F.min(env_offset).alias("first_offset"),
-             F.max(env_offset).alias("last_offset"),
+             F.count_if("is_data").alias("data_lines"),
+             F.count_if("is_event").alias("decoded_events"),
+             F.count_if("is_comment").alias("comment_lines"),
+             F.max("is_crlf").alias("crlf"),
+             F.min("offset").alias("first_offset"),
+             F.max("offset").alias("last_offset"),
              F.min("landed_at").alias("landed_at"))
         .select("capture_file", "lines", "data_lines", "decoded_events",
                 (F.col("data_lines") - F.col("decoded_events")).alias("junk_lines"),
