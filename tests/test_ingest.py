@@ -58,6 +58,7 @@ def capture_events():
     return ev
 
 
+# Deliberately broken capture lines, made up for the test.
 JUNK = ["retry: 3000", "data: {bad", 'data:{"offset":15}', "data: {}", ": ping", "data: [1]",
         'data: {"offset":33,"event_id":"x",', 'data: "ts":"2025-10-01T12:00:00+00:00"}', "data: null",
         "data: 0"]

@@ -53,6 +53,7 @@ def test_crlf_and_copies(spark):
 
 
 def test_wrong_types_are_null(spark):
+    # A made-up envelope with wrongly typed fields.
     rows = [("a", 1, 'data: {"offset":"7","event_id":"x","ts":"nope","payload":null}', None)]
     r = decode_capture(spark.createDataFrame(rows, SSE_CAPTURE)).first()
     assert r["offset"] is None and r["ts"] is None and r["payload"] is None and r["event_id"] == "x"

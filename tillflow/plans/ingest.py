@@ -372,8 +372,12 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
     ts = F.lit(now).cast("timestamp")
     ev = (events.withColumnRenamed("capture_file", "_file").withColumnRenamed("line_no", "_line"))
     ev = ev.withColumn("capture_file", F.col("_file")).withColumn("line_no", F.col("_line"))
-    checked = validate_events(ev, store, batch_id, tuple(handlers)).persist(StorageLevel.MEMORY_AND_DISK)
-    handles = [checked]
+    # The validated batch is written once and read back: later steps start from a
+    # Parquet scan instead of the validation lineage, which also survives lost executors.
+    validated_path = f"{store.path('work/validated')}/batch_id={batch_id}"
+    validate_events(ev, store, batch_id, tuple(handlers)).write.mode("overwrite").parquet(validated_path)
+    checked = spark.read.parquet(validated_path)
+    handles = []
     try:
         rejected = checked.where(F.size("reasons") > 0)
         counts = checked.agg(F.count("*").alias("n"),

@@ -403,7 +403,7 @@ def custom_event_handlers_job(spark: SparkSession, root: str) -> DataFrame:
             F.lower(F.get_json_object("payload", "$.customer_id")).alias("customer_id"),
             F.get_json_object("payload", "$.points").try_cast("int").alias("points"))}
     store = _ingested_store(spark, root, "custom", handlers={"loyalty_points_earned": loyalty})
-    return spark.read.parquet(f"{store.path('custom')}/loyalty_points")
+    return spark.read.parquet(f"{store.path('custom')}/loyalty_points").drop("batch_id")
 
 
 def register_sql_views_job(spark: SparkSession, root: str) -> DataFrame:

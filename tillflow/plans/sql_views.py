@@ -31,13 +31,19 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]
         CREATE OR REPLACE TEMPORARY FUNCTION get_latest_offset()
         RETURNS BIGINT
         RETURN (SELECT coalesce(max(event_offset), 0) FROM events_raw)""")
+    for name, expr, rtype in (("order_item_count", "count(*)", "INT"),
+                              ("order_item_units", "sum(qty)", "INT"),
+                              ("order_item_subtotal", "sum(extended_price)", "DECIMAL(20,2)")):
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION {name}(p_order_id STRING)
+            RETURNS {rtype}
+            RETURN (SELECT CAST({expr} AS {rtype}) FROM order_items WHERE order_id = p_order_id)""")
     spark.sql("""
         CREATE OR REPLACE TEMPORARY FUNCTION calculate_order_metrics(p_order_id STRING)
         RETURNS TABLE (order_id STRING, item_count INT, total_items INT,
                        calculated_subtotal DECIMAL(20,2))
-        RETURN SELECT p_order_id, CAST(count(i.order_item_id) AS INT), CAST(sum(i.qty) AS INT),
-                      CAST(sum(i.extended_price) AS DECIMAL(20,2))
-               FROM order_items i WHERE i.order_id = p_order_id""")
+        RETURN SELECT p_order_id, order_item_count(p_order_id), order_item_units(p_order_id),
+                      order_item_subtotal(p_order_id)""")
     spark.sql("""
         CREATE OR REPLACE TEMPORARY FUNCTION validate_data_consistency()
         RETURNS TABLE (check_name STRING, status STRING, details STRING)
@@ -52,5 +58,6 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]
                  concat('Found ', count(*), ' orders where payment amount != order total')
           FROM dining_orders o JOIN payments p ON p.order_id = o.order_id
           WHERE abs(o.total - p.amount) > 0.01""")
-    return list(tables) + REPORT_VIEWS + ["get_latest_offset", "calculate_order_metrics",
+    return list(tables) + REPORT_VIEWS + ["get_latest_offset", "order_item_count", "order_item_units",
+                                          "order_item_subtotal", "calculate_order_metrics",
                                           "validate_data_consistency"]

@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app: str = "tillflow",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.maxPlanStringLength", str(1 << 20))
         .getOrCreate()
     )
 
