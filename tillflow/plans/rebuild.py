@@ -94,8 +94,8 @@ def rebuild_orders(raw: DataFrame) -> DataFrame:
 
 def rebuild_items(raw: DataFrame) -> DataFrame:
     """Order lines of a replay: first valid event per line id, order created earlier."""
-    valid = valid_events(raw, ("order_created", "order_item_added"))
-    items = _after_creation(valid, "order_item_added", _creations(valid))
+    items = _after_creation(valid_events(raw, ("order_item_added",)), "order_item_added",
+                            _creations(valid_events(raw, ("order_created",))))
     row = F.struct(F.col("f_order_id").alias("order_id"), F.col("f_menu_item_id").alias("menu_item_id"),
                    F.col("f_category").alias("category"), F.col("f_item_name").alias("item_name"),
                    F.col("f_unit_price").alias("unit_price"), F.col("f_qty").alias("qty"),
@@ -120,15 +120,15 @@ def _winning_payments(valid: DataFrame, creations: DataFrame) -> DataFrame:
 
 def rebuild_payments(raw: DataFrame) -> DataFrame:
     """Payments of a replay: first valid event per payment id, order created earlier."""
-    valid = valid_events(raw, ("order_created", "payment_captured"))
-    return _winning_payments(valid, _creations(valid)).drop("_offset", "_by")
+    return _winning_payments(valid_events(raw, ("payment_captured",)),
+                             _creations(valid_events(raw, ("order_created",)))).drop("_offset", "_by")
 
 
 def rebuild_feedback(raw: DataFrame) -> DataFrame:
     """Feedback of a replay: first valid event per feedback id; a named order must exist earlier."""
-    valid = valid_events(raw, ("order_created", "feedback_submitted"))
-    creations = _creations(valid).select(F.col("order_id").alias("f_order_id"), "created_offset")
-    fb = valid.where(F.col("event_type") == "feedback_submitted")
+    creations = _creations(valid_events(raw, ("order_created",))).select(
+        F.col("order_id").alias("f_order_id"), "created_offset")
+    fb = valid_events(raw, ("feedback_submitted",))
     named = (fb.where(F.col("f_order_id").isNotNull()).join(creations, "f_order_id")
              .where(F.col("event_offset") > F.col("created_offset")).drop("created_offset"))
     kept = named.unionByName(fb.where(F.col("f_order_id").isNull()))
@@ -162,8 +162,8 @@ def rebuild_audit(raw: DataFrame) -> DataFrame:
     ids are ``offset * 3 + step``: unique and increasing in (offset, step)
     order, computed per row with no global numbering pass.
     """
-    valid = valid_events(raw, ("order_created", "payment_captured"))
-    creations = _creations(valid)
+    creations = _creations(valid_events(raw, ("order_created",)))
+    valid = valid_events(raw, ("payment_captured",))
     inserts = creations.select(
         "order_id", "visit_id", "service_type", "order_ts", "location_code",
         *[F.lit(None).cast("decimal(10,2)").alias(m) for m in MONEY],
