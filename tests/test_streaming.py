@@ -72,3 +72,33 @@ def test_streaming_payment_revenue_counts_first_capture(spark, work):
 def test_base_tables_helper(spark, work):
     root = write_base(spark, f"{work}/empty")
     assert spark.read.parquet(f"{root}/events_raw.parquet").count() == 0
+
+
+def test_streaming_event_type_counts_equal_batch(spark, work):
+    from tillflow.functions.time import utc_trunc
+    raw = raw_frame(spark, golden_envelopes())
+    raw.where("event_offset % 2 = 0").write.parquet(f"{work}/landing/a")
+    raw.where("event_offset % 2 = 1").write.parquet(f"{work}/landing/b")
+    q = sr.start_event_type_counts(spark, f"{work}/landing/*", f"{work}/t", f"{work}/ck")
+    q.awaitTermination()
+    batch = (raw.groupBy(utc_trunc("minute", "ts").alias("minute"), "event_type")
+             .agg(F.count("*").alias("events"),
+                  F.count_if(F.col("partition_key").isNull()).alias("null_partition_events")))
+    assert rows(sr.event_type_counts(spark, f"{work}/t")) == rows(batch)
+
+
+def test_streaming_capture_dedup_keeps_first_arrival(spark, work):
+    envs = golden_envelopes()[:3]
+    # Made-up capture: the same three frames landed twice, in two files.
+    lines = lines_frame(spark, capture_lines([dict(e, payload_reasons=set()) for e in envs], files=1)
+                        + [("landing/cap-0009.sse", n, line, ts) for _, n, line, ts in
+                           capture_lines([dict(e, payload_reasons=set()) for e in envs], files=1)])
+    lines.where(F.col("capture_file") == "landing/cap-0000.sse").coalesce(1).write.parquet(f"{work}/landing/0")
+    time.sleep(0.1)
+    lines.where(F.col("capture_file") == "landing/cap-0009.sse").coalesce(1).write.parquet(f"{work}/landing/1")
+    q = sr.start_capture_dedup(spark, f"{work}/landing/*", f"{work}/t", f"{work}/ck")
+    q.awaitTermination()
+    got = sr.capture_dedup(spark, f"{work}/t").collect()
+    assert len(got) == 3
+    assert {r["capture_file"] for r in got} == {"landing/cap-0000.sse"}
+    assert {r["arrivals"] for r in got} == {2}

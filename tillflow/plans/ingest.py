@@ -620,12 +620,13 @@ def events_per_run(events_processed: int, batch_size: int = BATCH_SIZE) -> int:
 def event_id_conflicts(events: DataFrame, raw: DataFrame) -> DataFrame:
     """Capture events reusing an event id stored or seen earlier under another offset.
 
+    Events without an offset are left out (the ingest rejects them anyway).
     ``first_offset`` is the stored offset of the id, else the offset of its
     earliest capture appearance.  The same id under the same offset again is
     a redelivery and is not reported.  Built from aggregates over
     (id, offset) pairs, so a much-repeated id never sorts as one group.
     """
-    ev = (events.where(F.col("event_id").isNotNull())
+    ev = (events.where(F.col("event_id").isNotNull() & F.col("offset").isNotNull())
           .withColumn("eid", F.lower("event_id"))
           .withColumn("_arr", F.struct("capture_file", "line_no")))
     pairs = (ev.where(F.col("offset").isNotNull()).groupBy("eid", F.col("offset").alias("off"))
@@ -644,3 +645,29 @@ def event_id_conflicts(events: DataFrame, raw: DataFrame) -> DataFrame:
     return (j.where(F.coalesce(conflict, F.lit(False)))
             .select("capture_file", "line_no", "offset", "event_id",
                     F.coalesce("_smin", "_o1").alias("first_offset")))
+
+
+EVENT_ID_CONFLICTS_SQL = """
+WITH l AS (
+  SELECT DISTINCT capture_file, line_no, substr(regexp_replace(line, '\r$', ''), 7) AS body
+  FROM sse_capture WHERE starts_with(regexp_replace(line, '\r$', ''), 'data: ')),
+e AS (
+  SELECT capture_file, line_no,
+         CASE WHEN json_type(body, '$.offset') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(body, '$.offset') AS BIGINT) END AS "offset",
+         json_extract_string(body, '$.event_id') AS event_id
+  FROM l WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND len(json_keys(body)) > 0),
+ev AS (SELECT *, lower(event_id) AS eid FROM e WHERE event_id IS NOT NULL AND "offset" IS NOT NULL),
+stored AS (SELECT lower(event_id) AS eid, min(event_offset) AS smin, max(event_offset) AS smax
+           FROM events_raw GROUP BY 1),
+firsts AS (SELECT eid, arg_min("offset", capture_file || chr(1) || lpad(CAST(line_no AS VARCHAR), 20, '0'))
+                  AS o1 FROM ev GROUP BY eid)
+SELECT ev.capture_file, ev.line_no, ev."offset", ev.event_id,
+       coalesce(s.smin, f.o1) AS first_offset
+FROM ev LEFT JOIN stored s ON s.eid = ev.eid LEFT JOIN firsts f ON f.eid = ev.eid
+WHERE (s.eid IS NOT NULL AND (s.smin <> ev."offset" OR s.smax <> ev."offset"))
+   OR EXISTS (SELECT 1 FROM ev e2 WHERE e2.eid = ev.eid AND e2."offset" <> ev."offset"
+              AND (e2.capture_file < ev.capture_file
+                   OR (e2.capture_file = ev.capture_file AND e2.line_no < ev.line_no)))
+"""
