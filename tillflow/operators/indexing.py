@@ -22,9 +22,12 @@ def with_sequence(df: DataFrame, order: list[Column | str], name: str, start: in
     deterministic.  Returns the numbered frame and the persisted intermediate
     (partition tags are read twice and must agree); unpersist it when done.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    tagged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # Without an explicit count adaptive execution may coalesce small range
+    # partitions; the tags are persisted, so both reads see the same layout.
+    ranged = (df.repartitionByRange(partitions, *cols) if partitions
+              else df.repartitionByRange(*cols))
+    tagged = (ranged.sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
