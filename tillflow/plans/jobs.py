@@ -161,8 +161,11 @@ def validate_consistency_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return checks.quality_report(_t(spark, root, "dining_orders"), _t(spark, root, "order_items"),
-                                 _t(spark, root, "payments"))
+    """The three-check quality report; failed checks are logged, never raised."""
+    report = checks.quality_report(_t(spark, root, "dining_orders"), _t(spark, root, "order_items"),
+                                   _t(spark, root, "payments"))
+    checks.log_failed_checks(report)
+    return report
 
 
 def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +185,10 @@ def latest_offset_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_health_job(spark: SparkSession, root: str,
                       as_of: dt.datetime = SAMPLE_AS_OF) -> DataFrame:
-    return monitoring.stream_health(_t(spark, root, "events_raw"), as_of)
+    """Ingestion health; a warning is logged when nothing arrived in the window."""
+    health = monitoring.stream_health(_t(spark, root, "events_raw"), as_of)
+    monitoring.log_health(health)
+    return health
 
 
 def ingest_rate_job(spark: SparkSession, root: str, as_of: dt.datetime = SAMPLE_AS_OF) -> DataFrame:
@@ -212,7 +218,10 @@ def partition_key_skew_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.route_events(_t(spark, root, "events_raw"))
+    """Events per type and target table; types only the raw log keeps are logged."""
+    routes = monitoring.route_events(_t(spark, root, "events_raw"))
+    monitoring.log_unknown_types(routes)
+    return routes
 
 
 def audit_trail_by_order_job(spark: SparkSession, root: str) -> DataFrame:
@@ -248,28 +257,43 @@ def payment_recaptures_job(spark: SparkSession, root: str) -> DataFrame:
     return events.payment_recaptures(_t(spark, root, "events_raw"))
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint root and read it back."""
+    from tillflow.session import new_work_dir
+    path = f"{new_work_dir(spark, name)}/{name}.parquet"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def rebuild_orders_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
-    return rebuild.rebuild_orders(_t(spark, root, "events_raw"))
+    """Replay the raw log into a new orders table (written, then read back)."""
+    return _written(spark, rebuild.rebuild_orders(_t(spark, root, "events_raw")), "dining_orders")
 
 
 def rebuild_items_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
-    return rebuild.rebuild_items(_t(spark, root, "events_raw"))
+    return _written(spark, rebuild.rebuild_items(_t(spark, root, "events_raw")), "order_items")
 
 
 def rebuild_payments_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
-    return rebuild.rebuild_payments(_t(spark, root, "events_raw"))
+    return _written(spark, rebuild.rebuild_payments(_t(spark, root, "events_raw")), "payments")
 
 
 def rebuild_feedback_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
-    return rebuild.rebuild_feedback(_t(spark, root, "events_raw"))
+    return _written(spark, rebuild.rebuild_feedback(_t(spark, root, "events_raw")), "feedback")
 
 
 def rebuild_audit_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
-    return rebuild.rebuild_audit(_t(spark, root, "events_raw"))
+    return _written(spark, rebuild.rebuild_audit(_t(spark, root, "events_raw")), "audit_log")
 
 
 def capture_decode_job(spark: SparkSession, root: str) -> DataFrame:
-    return sse.decode_capture(_t(spark, root, "sse_capture")).drop("landed_at")
+    """Decoded envelopes of the landed capture; non-object JSON lines are reported in the log."""
+    import logging
+    lines = _t(spark, root, "sse_capture")
+    bad = sse.capture_violations(lines).count()
+    if bad:
+        logging.getLogger(__name__).warning("%d capture data lines hold non-object JSON", bad)
+    return sse.decode_capture(lines).drop("landed_at")
 
 
 def capture_file_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +305,11 @@ def events_page_job(spark: SparkSession, root: str, since: int = 0, limit: int =
 
 
 def export_sse_frames_job(spark: SparkSession, root: str) -> DataFrame:
-    return sse.encode_frames(_t(spark, root, "events_raw"))
+    """Frames of the raw log; also written as text files in offset order."""
+    from tillflow.session import new_work_dir
+    frames = sse.encode_frames(_t(spark, root, "events_raw"))
+    sse.write_frames(frames, f"{new_work_dir(spark, 'frames')}/frames")
+    return frames
 
 
 # -- capture ingest ----------------------------------------------------------
