@@ -12,14 +12,21 @@ log = logging.getLogger(__name__)
 
 
 def build_session(master: str = "local[*]", app: str = "tillflow",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8,
+                  max_partition_bytes: str = "128m") -> SparkSession:
     """A session configured the way the jobs expect.
 
-    UTC session time, adaptive execution with skew-join splitting, and the UI
-    off.  On a cluster pass the cluster master and a larger partition count.
+    UTC session time, adaptive execution with partition coalescing and
+    skew-join splitting, and the UI off.  On a cluster pass the cluster master
+    and size ``shuffle_partitions`` so one shuffle partition holds about
+    128-256 MB of the largest shuffle (for 100 TB of raw log, tens of
+    thousands); adaptive execution merges the small ones.  Scan splits follow
+    ``max_partition_bytes``.
     """
     return (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
