@@ -245,3 +245,27 @@ def payment_recaptures(raw: DataFrame) -> DataFrame:
                       "captures", F.col("_f.amount").alias("first_amount"),
                       F.col("_l.amount").alias("last_amount"), F.col("_l.total").alias("last_total"),
                       F.col("_l.tip").alias("last_tip"), changed.alias("changed"))
+
+
+PAYMENT_RECAPTURES_SQL = """
+WITH q AS (
+  SELECT event_offset, lower(json_extract_string(payload, '$.payment_id')) AS pid, payload
+  FROM events_raw
+  WHERE event_type = 'payment_captured' AND json_valid(payload)
+    AND json_extract_string(payload, '$.payment_id') IS NOT NULL),
+g AS (
+  SELECT pid, count(*) AS captures,
+         arg_min({'p': payload}, event_offset).p AS fp, arg_max({'p': payload}, event_offset).p AS lp
+  FROM q GROUP BY pid HAVING count(*) >= 2)
+SELECT pid AS payment_id, lower(json_extract_string(fp, '$.order_id')) AS order_id, captures,
+       TRY_CAST(json_extract_string(fp, '$.amount') AS DECIMAL(10,2)) AS first_amount,
+       TRY_CAST(json_extract_string(lp, '$.amount') AS DECIMAL(10,2)) AS last_amount,
+       TRY_CAST(json_extract_string(lp, '$.total') AS DECIMAL(10,2)) AS last_total,
+       TRY_CAST(json_extract_string(lp, '$.tip') AS DECIMAL(10,2)) AS last_tip,
+       list_bool_or([
+         TRY_CAST(json_extract_string(fp, '$.' || f) AS DECIMAL(10,2))
+           IS DISTINCT FROM TRY_CAST(json_extract_string(lp, '$.' || f) AS DECIMAL(10,2))
+         OR (json_extract_string(fp, '$.' || f) IS NULL) <> (json_extract_string(lp, '$.' || f) IS NULL)
+         FOR f IN ['amount', 'subtotal', 'tax', 'tip', 'total']]) AS changed
+FROM g
+"""

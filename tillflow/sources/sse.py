@@ -181,3 +181,41 @@ def _whole():
     from pyspark.sql import Window
     return Window.partitionBy(F.lit(0)).rowsBetween(Window.unboundedPreceding,
                                                     Window.unboundedFollowing)
+
+
+CAPTURE_FILE_SUMMARY_SQL = """
+WITH l AS (
+  SELECT capture_file, line_no, line, landed_at, regexp_replace(line, '\r$', '') AS clean,
+         substr(regexp_replace(line, '\r$', ''), 7) AS body
+  FROM sse_capture),
+k AS (
+  SELECT *, starts_with(clean, 'data: ') AND json_valid(body)
+            AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'
+            AND (CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                      THEN len(json_keys(body)) END) > 0 AS is_event
+  FROM l),
+f AS (
+  SELECT capture_file, line_no,
+         bool_or(starts_with(clean, 'data:')) AS is_data,
+         bool_or(is_event) AS is_event,
+         bool_or(starts_with(clean, ':')) AS is_comment,
+         bool_or(ends_with(line, chr(13))) AS is_crlf,
+         max(CASE WHEN is_event AND json_type(body, '$.offset') IN ('UBIGINT', 'BIGINT')
+                  THEN CAST(json_extract(body, '$.offset') AS BIGINT) END) AS "offset",
+         min(landed_at) AS landed_at
+  FROM k GROUP BY 1, 2)
+SELECT capture_file, count(*) AS lines,
+       count(*) FILTER (WHERE is_data) AS data_lines,
+       count(*) FILTER (WHERE is_event) AS decoded_events,
+       count(*) FILTER (WHERE is_data) - count(*) FILTER (WHERE is_event) AS junk_lines,
+       count(*) FILTER (WHERE is_comment) AS comment_lines,
+       bool_or(is_crlf) AS crlf, min("offset") AS first_offset, max("offset") AS last_offset,
+       min(landed_at) AS landed_at
+FROM f GROUP BY 1
+"""
+
+EVENTS_PAGE_SQL = """
+WITH p AS (SELECT event_offset AS "offset", event_id, event_type, ts, partition_key, payload
+           FROM events_raw WHERE event_offset > 0 ORDER BY event_offset LIMIT 1000)
+SELECT *, max("offset") OVER () AS next_since FROM p
+"""
