@@ -54,9 +54,14 @@ def test_crlf_and_copies(spark):
 
 def test_wrong_types_are_null(spark):
     # A made-up envelope with wrongly typed fields.
-    rows = [("a", 1, 'data: {"offset":"7","event_id":"x","ts":"nope","payload":null}', None)]
-    r = decode_capture(spark.createDataFrame(rows, SSE_CAPTURE)).first()
+    rows = [("a", 1, 'data: {"offset":"7","event_id":"x","ts":"nope","payload":null}', None),
+            ("a", 2, 'data: {"offset":8,"event_id":7,"event_type":["x"],"partition_key":null}', None)]
+    got = {r["line_no"]: r for r in decode_capture(spark.createDataFrame(rows, SSE_CAPTURE)).collect()}
+    r = got[1]
     assert r["offset"] is None and r["ts"] is None and r["payload"] is None and r["event_id"] == "x"
+    r = got[2]
+    assert r["offset"] == 8 and r["event_id"] is None and r["event_type"] is None
+    assert r["partition_key"] is None
 
 
 def test_events_page(spark):

@@ -655,7 +655,8 @@ e AS (
   SELECT capture_file, line_no,
          CASE WHEN json_type(body, '$.offset') IN ('UBIGINT', 'BIGINT')
               THEN CAST(json_extract(body, '$.offset') AS BIGINT) END AS "offset",
-         json_extract_string(body, '$.event_id') AS event_id
+         CASE WHEN json_type(body, '$.event_id') = 'VARCHAR'
+              THEN json_extract_string(body, '$.event_id') END AS event_id
   FROM l WHERE json_valid(body) AND json_type(body) = 'OBJECT'
     AND len(json_keys(body)) > 0),
 ev AS (SELECT *, lower(event_id) AS eid FROM e WHERE event_id IS NOT NULL AND "offset" IS NOT NULL),

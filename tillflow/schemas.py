@@ -110,6 +110,17 @@ ENVELOPE = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+# The envelope with its text fields as variants, so a field of another JSON
+# type (a number where text belongs) can be told apart and read as NULL.
+ENVELOPE_TYPED = T.StructType([
+    T.StructField("offset", T.LongType()),
+    T.StructField("event_id", T.VariantType()),
+    T.StructField("event_type", T.VariantType()),
+    T.StructField("ts", T.VariantType()),
+    T.StructField("partition_key", T.VariantType()),
+    T.StructField("payload", T.StringType()),
+])
+
 # Payload fields per known event type.  Every field is read as text so a
 # missing value can be told from one that does not cast.
 PAYLOAD_FIELDS = {

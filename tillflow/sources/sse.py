@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.images import IMAGE_OPTIONS
 from tillflow.functions.values import parse_timestamp
-from tillflow.schemas import ENVELOPE
+from tillflow.schemas import ENVELOPE, ENVELOPE_TYPED
 
 DATA_PREFIX = "data: "
 # A whole JSON string or number, nothing after it.
@@ -64,23 +64,29 @@ def decode_capture(lines: DataFrame) -> DataFrame:
     Columns: capture_file, line_no, offset, event_id, event_type, ts,
     partition_key, payload (JSON text, NULL when absent or null), plus any
     extra input columns such as ``landed_at``.  A field of the wrong JSON
-    type is NULL; ``ts`` is parsed from ISO-8601 with its offset.
+    type is NULL (text fields are read as variants and kept only when they
+    hold a JSON string); ``ts`` is parsed from ISO-8601 with its offset.
     """
     tagged = (classify_lines(lines).where(F.col("kind") == "event")
               .dropDuplicates(["capture_file", "line_no"]))
-    env = F.from_json(F.col("_body"), ENVELOPE)
+    env = F.col("_env")
     extra = [c for c in lines.columns if c not in ("capture_file", "line_no", "line")]
-    return tagged.select(
+    return tagged.withColumn("_env", F.from_json(F.col("_body"), ENVELOPE_TYPED)).select(
         "capture_file", "line_no",
         env.getField("offset").alias("offset"),
-        env.getField("event_id").alias("event_id"),
-        env.getField("event_type").alias("event_type"),
-        parse_timestamp(env.getField("ts")).alias("ts"),
-        env.getField("partition_key").alias("partition_key"),
+        _json_text(env.getField("event_id")).alias("event_id"),
+        _json_text(env.getField("event_type")).alias("event_type"),
+        parse_timestamp(_json_text(env.getField("ts"))).alias("ts"),
+        _json_text(env.getField("partition_key")).alias("partition_key"),
         env.getField("payload").alias("payload"),
         *extra)
 
 
+def _json_text(v: Column) -> Column:
+    """A variant's value when it is a JSON string, else NULL (numbers, objects, null)."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def capture_violations(lines: DataFrame) -> DataFrame:
     """``data: `` lines holding non-object JSON such as ``[1]``; reported, not decoded."""
     return (classify_lines(lines).where(F.col("kind") == "violation")
