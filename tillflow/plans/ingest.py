@@ -272,7 +272,6 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
     ``order_created`` event of the raw log, nor an earlier accepted event.
     Events of ``custom_types`` are checked only on their envelope.
     """
-    ev = with_typed_payload(events).withColumn("_eid", F.lower("event_id"))
     env_rules = [
         F.when(F.col("offset").isNull(), F.lit("offset_not_integer")),
         F.when(F.col("event_id").isNull() | ~is_uuid(F.col("event_id")), F.lit("event_id_not_uuid")),
@@ -281,8 +280,16 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
     ]
     builtin = F.col("event_type").isin(*KNOWN_TYPES) & ~F.col("event_type").isin(*custom_types) \
         if custom_types else F.col("event_type").isin(*KNOWN_TYPES)
-    ev = ev.withColumn("_env", F.array_compact(F.array(*env_rules))).withColumn(
-        "_payload", F.when(builtin, payload_reasons()).otherwise(F.array().cast("array<string>")))
+    # Parse, type and check each event's own fields once, into a working table;
+    # the lookups below scan it instead of repeating the JSON work.
+    typed = with_typed_payload(events)
+    typed = typed.select("*", F.lower("event_id").alias("_eid"),
+                         F.array_compact(F.array(*env_rules)).alias("_env"),
+                         F.when(builtin, payload_reasons()).otherwise(
+                             F.array().cast("array<string>")).alias("_payload"))
+    typed_path = f"{store.path('work/typed')}/batch_id={batch_id}"
+    typed.write.mode("overwrite").parquet(typed_path)
+    ev = store.spark.read.parquet(typed_path)
 
     # Event ids: stored under another offset, or seen earlier under another one.
     pairs_now = (ev.where(F.col("_eid").isNotNull() & F.col("offset").isNotNull())
