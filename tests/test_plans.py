@@ -57,3 +57,11 @@ def test_scan_reads_only_needed_columns(spark, root):
     p = plan(reports.daily_sales(read_table(spark, root, "dining_orders")))
     scan = [line for line in p.split("\n") if "ReadSchema" in line][0]
     assert "visit_id" not in scan and "created_at" not in scan
+
+
+def test_payload_parsed_once(spark, root):
+    from tillflow.operators.events import raw_payload_violations
+    df = raw_payload_violations(read_table(spark, root, "events_raw"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    valid = rebuild.valid_events(read_table(spark, root, "events_raw"))
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

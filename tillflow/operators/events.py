@@ -174,6 +174,19 @@ def entity_key() -> Column:
     return expr
 
 
+def keep_if(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, evaluated on ``df``'s computed columns.
+
+    A plain ``where`` on a computed column is pushed below the projection
+    that computes it, inlining the expression (here the payload parse and
+    every rule) into the filter, so it runs twice per row.  Expressing the
+    filter as the explode of a one-element array filtered by ``cond`` keeps
+    it above that projection: the rules run once and the filter reads them.
+    """
+    keep = F.filter(F.array(F.lit(True)), lambda _: F.coalesce(cond, F.lit(False)))
+    return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")
+
+
 def first_wins(df: DataFrame, keys: list[str], order: Column | str) -> DataFrame:
     """The earliest row per key by ``order`` (insert-if-absent semantics).
 
@@ -199,9 +212,9 @@ def last_wins(df: DataFrame, keys: list[str], order: Column | str) -> DataFrame:
 
 def raw_payload_violations(raw: DataFrame) -> DataFrame:
     """Raw events of known types whose payload breaks the entity tables' rules."""
-    return (with_typed_payload(raw).where(F.col("event_type").isin(*KNOWN_TYPES))
-            .select("event_offset", "event_type", payload_reasons().alias("reasons"))
-            .where(F.size("reasons") > 0))
+    checked = (with_typed_payload(raw.where(F.col("event_type").isin(*KNOWN_TYPES)))
+               .select("event_offset", "event_type", payload_reasons().alias("reasons")))
+    return keep_if(checked, F.size("reasons") > 0)
 
 
 def duplicate_entity_events(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.images import ORDER_IMAGE_FIELDS, PAYMENT_IMAGE_FIELDS, row_image
-from tillflow.operators.events import payload_reasons, with_typed_payload
+from tillflow.operators.events import keep_if, payload_reasons, with_typed_payload
 from tillflow.schemas import ORDERS_TABLE, PAYMENTS_TABLE
 
 MONEY = ["subtotal", "tax", "tip", "total"]
@@ -34,8 +34,8 @@ def valid_events(raw: DataFrame, types: tuple[str, ...] = ALL_TYPES) -> DataFram
     The type filter reaches the Parquet scan, so only the needed events are parsed.
     """
     typed = with_typed_payload(raw.where(F.col("event_type").isin(*types)))
-    return (typed.withColumn("_reasons", payload_reasons())
-            .where(F.size("_reasons") == 0)
+    checked = typed.withColumn("_reasons", payload_reasons())
+    return (keep_if(checked, F.size("_reasons") == 0)
             .select("event_offset", "event_id", "event_type", "ingested_at", "ingested_by",
                     *[c for c in typed.columns if c.startswith("f_")]))
 
