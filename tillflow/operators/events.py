@@ -223,10 +223,10 @@ def duplicate_entity_events(raw: DataFrame) -> DataFrame:
     Distinct payloads are counted over the payload parsed and written back
     with its keys sorted, so key order and number spelling do not matter.
     """
-    keyed = (with_payload(raw).where(F.col("event_type").isin(*KNOWN_TYPES))
-             .withColumn("entity_key", entity_key())
-             .where(F.col("entity_key").isNotNull())
-             .withColumn("_canon", F.to_json(F.try_parse_json("payload"))))
+    keyed = keep_if(with_payload(raw.where(F.col("event_type").isin(*KNOWN_TYPES)))
+                    .withColumn("entity_key", entity_key()),
+                    F.col("entity_key").isNotNull())
+    keyed = keyed.withColumn("_canon", F.to_json(F.try_parse_json("payload")))
     return (keyed.groupBy("event_type", "entity_key")
             .agg(F.count("*").alias("events"),
                  F.min("event_offset").alias("first_offset"),
@@ -239,9 +239,9 @@ def duplicate_entity_events(raw: DataFrame) -> DataFrame:
 def payment_recaptures(raw: DataFrame) -> DataFrame:
     """Payment ids captured more than once: first stored amount, last money written."""
     money = ["amount", "subtotal", "tax", "tip", "total"]
-    pays = (with_payload(raw).where(F.col("event_type") == "payment_captured")
-            .withColumn("_pid", F.lower(_f("payment_id")))
-            .where(F.col("_pid").isNotNull()))
+    pays = keep_if(with_payload(raw.where(F.col("event_type") == "payment_captured"))
+                   .withColumn("_pid", F.lower(_f("payment_id"))),
+                   F.col("_pid").isNotNull())
     row = F.struct(F.lower(_f("order_id")).alias("order_id"),
                    *[parse_money(_f(m)).alias(m) for m in money],
                    *[_f(m).isNotNull().alias(f"has_{m}") for m in money])
