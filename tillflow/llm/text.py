@@ -9,6 +9,7 @@ memory of a task does not depend on how many rows a batch holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BYTE[SPACE] = 0
+RAW_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_WORD_BYTE = RAW_BYTE[_LOWER]
+_WORD_BYTE[SPACE] = 0
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -69,19 +71,42 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, np.searchsorted(at, offsets)
 
 
+@cache
+def _powers(base: int, count: int) -> np.ndarray:
+    out = np.full(count, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, out=out)
+
+
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2^64, for rolling hashes."""
+    size = max(SLICE_BYTES, 1 << max(0, count - 1).bit_length())
+    made = [_powers(b, size) if size == SLICE_BYTES else _powers.__wrapped__(b, count) for b in (_BASE, _INVERSE)]
+    return made[0][:count], made[1][:count]
+
+
+def run_hashes(data: np.ndarray, at: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Hash the bytes from each position in ``at`` up to the next; ``table`` gives each byte's value."""
+    if not len(at):
+        return np.zeros(0, np.uint64)
+    up, back = powers(len(data))
+    return mix(np.add.reduceat(up * table[data], at) * back[at])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each lower-cased word, and the index of each row's first word."""
     at, first = word_spans(data, offsets)
-    if not len(at):
-        return np.zeros(0, np.uint64), first
-    powers = np.full(len(data), _BASE, np.uint64)
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
-    back = np.full(len(data), _INVERSE, np.uint64)
-    back[0] = 1
-    np.cumprod(back, out=back)
-    powers *= _BYTE[_LOWER[data]]
-    return mix(np.add.reduceat(powers, at) * back[at]), first
+    return run_hashes(data, at, _WORD_BYTE), first
+
+
+def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
+    """Each row's first word, the distinct word hashes, those words in lower case, and every word's place among them."""
+    start, first = word_spans(data, offsets)
+    distinct, at, place = np.unique(run_hashes(data, start, _WORD_BYTE), return_index=True, return_inverse=True)
+    edge = np.flatnonzero(np.concatenate((SPACE[data], [True])))
+    stop = np.minimum(edge[np.searchsorted(edge, start[at])], offsets[np.searchsorted(offsets, start[at], "right")]) if len(at) else at
+    raw = _LOWER[data].tobytes()
+    return first, distinct, [raw[a:b] for a, b in zip(start[at].tolist(), stop.tolist())], place
 
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int = 5) -> Iterator[np.ndarray]:

@@ -10,7 +10,6 @@ is not compressed again.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillflow.llm.quality import labelled_sample, log_odds_line, with_score
-from tillflow.llm.text import mix, text_slices, word_hashes, word_spans
+from tillflow.llm.text import distinct_words, mix, text_slices
 
 SAMPLE = 8000
 LEVEL = 6
@@ -36,19 +35,6 @@ def _window(word: bytes) -> bytes:
     return b" " + _EDGES.sub(b"", word) + b"".join(PIECES)
 
 
-def distinct_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[bytes], np.ndarray]]:
-    """For runs of texts: first row, word bounds per row, distinct hashes, their words, and each word's place among them."""
-    for row, data, offsets in text_slices(column):
-        words, first = word_hashes(data, offsets)
-        start, _ = word_spans(data, offsets)
-        distinct, at, place = np.unique(words, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        # a word ends at white space, or where its text does
-        limit = offsets[np.searchsorted(offsets, start[at], "right")] if len(at) else at
-        spelled = [raw[a:min(b, a + 64)].split(None, 1)[0].lower() for a, b in zip(start[at].tolist(), limit.tolist())]
-        yield row, first, distinct, spelled, place
-
-
 @dataclass
 class CompressionModel:
     """The contents of the two dictionaries, and the log odds of a text's largest saving."""
@@ -85,7 +71,8 @@ class SavingScorer:
     def largest_savings(self, texts: pa.Array) -> np.ndarray:
         """The largest saving on any word of each text; 0 where there is none."""
         out = np.zeros(len(texts), np.int64)
-        for row, first, _, spelled, place in distinct_words(texts):
+        for row, data, offsets in text_slices(texts):
+            first, _, spelled, place = distinct_words(data, offsets)
             if spelled:
                 saved = np.array([self.saving(w) for w in spelled], np.int64)[place]
                 full = np.flatnonzero(np.diff(first))
@@ -107,7 +94,8 @@ def train_dictionaries(texts: pa.Array, toxic: np.ndarray) -> tuple[bytes, bytes
     """
     pairs: list[list[np.ndarray]] = [[], []]
     names: dict[int, bytes] = {}
-    for row, first, distinct, spelled, place in distinct_words(texts):
+    for row, data, offsets in text_slices(texts):
+        first, distinct, spelled, place = distinct_words(data, offsets)
         names.update(zip(distinct.tolist(), spelled))
         words = distinct[place]
         before = np.concatenate(([np.uint64(0)], words[:-1])) if len(words) else words
