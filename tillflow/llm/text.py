@@ -16,8 +16,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, *range(9, 14)]] = True
 
@@ -30,7 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 RAW_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_WORD_BYTE = RAW_BYTE[_LOWER]
+_WORD_BYTE = RAW_BYTE[LOWER]
 _WORD_BYTE[SPACE] = 0
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -105,7 +105,7 @@ def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     distinct, at, place = np.unique(run_hashes(data, start, _WORD_BYTE), return_index=True, return_inverse=True)
     edge = np.flatnonzero(np.concatenate((SPACE[data], [True])))
     stop = np.minimum(edge[np.searchsorted(edge, start[at])], offsets[np.searchsorted(offsets, start[at], "right")]) if len(at) else at
-    raw = _LOWER[data].tobytes()
+    raw = LOWER[data].tobytes()
     return first, distinct, [raw[a:b] for a, b in zip(start[at].tolist(), stop.tolist())], place
 
 
