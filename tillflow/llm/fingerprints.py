@@ -157,7 +157,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
              .select(guests["into"].alias("block"), docs.doc_id, "text", docs.tie, F.lit(True).alias("guest"))
              .dropDuplicates(["block"]))
     rows = docs.select("block", "doc_id", "text", "tie", F.lit(False).alias("guest")).unionByName(guest)
-    return (rows.repartition(max(len(first), 1), "block").sortWithinPartitions("block", "guest", "doc_id", "tie")
+    return (rows.repartition(4 * len(first), "block").sortWithinPartitions("block", "guest", "doc_id", "tie")
             .select("block", "doc_id", "text", "guest").mapInArrow(_compared(byte_information(documents)), _SCHEMA))
 
 
