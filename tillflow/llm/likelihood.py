@@ -25,6 +25,7 @@ from tillflow.llm.text import LOWER, SPACE, distinct_words, mix, text_slices
 ORDER = 5                   # bytes of context
 NODES = 1 << 20             # context and byte pairs that the broadcast trie holds at most
 PART_BYTES = 64 << 20       # text whose words one part of the vocabulary serves
+NO_ID = -(1 << 63)          # stands for a missing doc_id on the way
 REMEMBERED_BITS = 20        # size of a task's table of scored windows
 
 _BELOW = [np.uint64((1 << 8 * n) - 1) for n in range(9)]
@@ -169,9 +170,9 @@ def _dealt(parts: int, model):
         if not trie:
             trie.append(PartialMatches(*model.value))
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            train = batch.column(2).to_numpy(zero_copy_only=False)
-            for row, data, offsets in text_slices(batch.column(1)):
+            ids, docs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            train = batch.column(3).to_numpy(zero_copy_only=False)
+            for row, data, offsets in text_slices(batch.column(2)):
                 first, distinct, spelled, place = distinct_words(data, offsets)
                 text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
                 pair, times = np.unique(text * max(1, len(distinct)) + place, return_counts=True)
@@ -191,9 +192,9 @@ def _dealt(parts: int, model):
                         texts, at = np.arange(len(score)), text[mine]
                     if len(texts):
                         yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32())] + [pa.array([x.tobytes()], pa.binary()) for x in (
-                            ids[row + texts], score if not p else np.zeros(len(texts)), distinct[a:b], used[a:b],
+                            ids[row + texts], docs[row + texts], score if not p else np.zeros(len(texts)), distinct[a:b], used[a:b],
                             at.astype(np.uint32), (word[mine] - a).astype(np.uint32), times[mine].astype(np.uint32))],
-                            ["part", "rows", "score", "words", "used", "text", "word", "times"])
+                            ["part", "rows", "docs", "score", "words", "used", "text", "word", "times"])
     return run
 
 
@@ -202,15 +203,15 @@ def _summed(group: pa.Table) -> pa.Table:
     runs = group.to_pylist()
     words = [np.frombuffer(r["words"], np.uint64) for r in runs]
     distinct, count = _merged(np.concatenate(words), np.concatenate([np.frombuffer(r["used"], np.int64) for r in runs]))
-    out = [(np.array([-1]), *(np.array([float(x)]) for x in (count.sum(), (count > 0).sum(), 0, 0)))]
+    out = [(np.array([-1]), np.array([0]), *(np.array([float(x)]) for x in (count.sum(), (count > 0).sum(), 0, 0)))]
     for hashes, r in zip(words, runs):
         rows = np.frombuffer(r["rows"], np.int64)
         text, word, times = (np.frombuffer(r[k], np.uint32).astype(np.int64) for k in ("text", "word", "times"))
         seen = counts_of((distinct, count), hashes)[word] if len(word) else word
-        out.append((rows, *(np.bincount(text, times * v, len(rows)) for v in (1, seen > 0, np.log10(seen + 1))),
+        out.append((rows, np.frombuffer(r["docs"], np.int64), *(np.bincount(text, times * v, len(rows)) for v in (1, seen > 0, np.log10(seen + 1))),
                     np.frombuffer(r["score"], float)))
     columns = [np.concatenate(c) for c in zip(*out)]
-    return pa.table(dict(zip(("row", "tokens", "known", "base", "score"), columns)))
+    return pa.table(dict(zip(("row", "doc_id", "tokens", "known", "base", "score"), columns)))
 
 
 def text_likelihoods(docs: DataFrame, train: Column) -> DataFrame:
@@ -238,17 +239,18 @@ def text_likelihoods(docs: DataFrame, train: Column) -> DataFrame:
     trie = kept.where(F.col("count") >= least).toArrow()
     model = docs.sparkSession.sparkContext.broadcast((trie["key"].to_numpy().view(np.uint64), trie["count"].to_numpy()))
 
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    # ids tell rows apart within this one pass; nothing is joined back by them
+    numbered = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     parts = max(4, -(-size // PART_BYTES))
-    sums = stored(numbered.select("row", "text", "train").mapInArrow(
-        _dealt(parts, model), "part int, rows binary, score binary, words binary, used binary, text binary, word binary, times binary")
-        .groupBy("part").applyInArrow(_summed, "row long, tokens double, known double, base double, score double"), "sums")
+    sums = stored(numbered.select("row", "doc_id", "text", "train").mapInArrow(
+        _dealt(parts, model), "part int, rows binary, docs binary, score binary, words binary, used binary, text binary, word binary, times binary")
+        .groupBy("part").applyInArrow(_summed, "row long, doc_id long, tokens double, known double, base double, score double"), "sums")
     total = sums.where("row < 0").agg(F.sum("tokens"), F.sum("known")).first()
     tokens, words = int(total[0] or 0) + ends, int(total[1] or 0) + (ends > 0)
-    per_row = sums.where("row >= 0").groupBy("row").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
+    per_row = sums.where("row >= 0").groupBy("row", "doc_id").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
     n = F.col("tokens") + 1
-    return (numbered.select("row", "doc_id").join(per_row, "row").select(
-        "doc_id", n.cast("long").alias("n_tokens"), (F.col("known") + int(ends > 0)).cast("long").alias("n_known"),
+    return (per_row.select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), n.cast("long").alias("n_tokens"), (F.col("known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + float(np.log10(ends + 1)) - n * float(np.log10(tokens + words + 1))).alias("base_score"),
         "score"))

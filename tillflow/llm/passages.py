@@ -10,6 +10,7 @@ neighbours that agree longest on the left.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from tillflow.llm.text import mix, text_slices, word_hashes, word_spans
 
 WORDS = 50      # shortest passage
 RUN = 5         # words that kept suffixes are found by
+NEIGHBOURS = 4  # suffixes on either side that one is compared with
 
 _SCALE = mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -92,37 +94,52 @@ def _agreeing(a: bytes, b: bytes) -> int:
 
 
 def _neighbours(least: int):
-    """Compare each suffix with the one before it; rows come sorted.  Matching neighbours form a chain."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, chain, left, right = None, None, 0, 0
+    """Compare each suffix with the few before it; rows come sorted.  Matching ones form a chain.
 
-        def span() -> tuple[int, int, int, int, int]:
-            return chain, last["doc_id"], last["text_hash"], last["at"] - left, last["at"] + right
+    The nearest neighbour agrees longest on the side sorted by.  Farther ones are
+    looked at only while a suffix could extend more to either side.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: deque[dict] = deque()
+
+        def spans(keep: int) -> Iterator[tuple[int, int, int, int, int]]:
+            while len(held) > keep:
+                row = held.popleft()
+                if row["left"] + row["right"]:
+                    yield row["chain"], row["doc_id"], row["text_hash"], row["at"] - row["left"], row["at"] + row["right"]
+        out: list[tuple[int, int, int, int, int]] = []
         for batch in batches:
-            out = []
             for row in batch.to_pylist():
-                l = r = 0
-                if last and last["run"] == row["run"]:
-                    if all(last[k] == row[k] for k in ("doc_id", "text_hash", "at")):
-                        continue
-                    r, l = _agreeing(last["after"], row["after"]), _agreeing(last["before"], row["before"])
-                    if l + r < least:
-                        l = r = 0
-                if last and max(left + right, l + r) >= least:
-                    left, right = max(left, l), max(right, r)
-                    out.append(span())
-                if not r:
-                    chain = hash((row["run"], row["doc_id"], row["text_hash"], row["at"]))
-                last, left, right = row, l, r
+                if held and held[-1]["run"] != row["run"]:
+                    out += spans(0)
+                place = row["doc_id"], row["text_hash"], row["at"]
+                if held and place == (held[-1]["doc_id"], held[-1]["text_hash"], held[-1]["at"]):
+                    continue
+                row |= {"left": 0, "right": 0, "chain": hash((row["run"], *place))}
+                for other in reversed(held):
+                    right, left = _agreeing(other["after"], row["after"]), _agreeing(other["before"], row["before"])
+                    if left + right >= least:
+                        if not row["left"] + row["right"]:
+                            row["chain"] = other["chain"]
+                        for x in (row, other):
+                            x["left"], x["right"] = max(x["left"], left), max(x["right"], right)
+                    if 4 * row["left"] == len(row["before"]) and 4 * row["right"] == len(row["after"]):
+                        break
+                held.append(row)
+                out += spans(NEIGHBOURS)
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
-                                                 ["chain", "doc_id", "text_hash", "start", "stop"])
-        if last and left + right >= least:
-            yield pa.RecordBatch.from_arrays([pa.array([c], pa.int64()) for c in span()],
-                                             ["chain", "doc_id", "text_hash", "start", "stop"])
+                yield _span_batch(out)
+                out = []
+        if out := list(spans(0)):
+            yield _span_batch(out)
     return run
 
 
+def _span_batch(rows: list[tuple[int, int, int, int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                      ["chain", "doc_id", "text_hash", "start", "stop"])
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Overlapping spans of one text and kind become one."""
     for batch in batches:
