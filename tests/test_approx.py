@@ -50,13 +50,13 @@ def test_quantile_ranks_within_one_percent(spark, data_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= slack, (r["location_code"], q)
 
 
-def test_large_groups_use_the_sketch(spark):
+def test_one_sketch_serves_large_and_tiny_groups(spark):
     # Made-up rows: one large group of 5,000 distinct values and one tiny group.
     rows = spark.range(20000).select(
         F.when(F.col("id") < 19990, F.lit("big")).otherwise(F.lit("tiny")).alias("g"),
         (F.col("id") % 5000).cast("string").alias("v"))
     got = {r["g"]: (r["_rows"], r["_distinct"]) for r in
-           reports.distinct_estimate(rows, ["g"], "v", exact_limit=100).collect()}
+           reports.distinct_estimate(rows, ["g"], "v").collect()}
     assert got["tiny"] == (10, 10.0)
     assert got["big"][0] == 19990
     assert abs(got["big"][1] - 5000) <= 0.05 * 5000

@@ -212,3 +212,18 @@ def test_bounded_runs_continue_where_they_stopped(spark, base_root, work):
     assert len(runs) == 3
     assert observed(store)["orders"] == expected()["orders"]
     assert observed(store)["quarantine"] == sorted(sorted(r) for r in expected()["quarantine"].values())
+
+
+def test_run_stopped_before_its_commit_is_done_again(spark, base_root, work, monkeypatch):
+    from tests.golden import lines_frame
+    from tillflow.plans import ingest as plans
+    df = lines_frame(spark, capture_lines(capture_events()))
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(plans, "apply_batch", stopped)
+        with pytest.raises(RuntimeError):
+            plans.bounded_run(spark, base_root, f"{work}/store", df, max_events=7)
+    _, first = plans.bounded_run(spark, base_root, f"{work}/store", df, max_events=7)
+    assert first.events_processed == 7

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
 from tillflow.operators.checks import check_constraints_stored
 from tillflow.operators.events import raw_payload_violations
 from tillflow.schemas import EVENTS_RAW, FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS
@@ -88,3 +89,11 @@ def test_stored_constraints(spark):
         ("payments", uid("P")): ["amount_not_positive"],
         ("feedback", uid("F")): ["rating_out_of_range", "nps_out_of_range"],
     }
+
+
+def test_fractions_and_trailing_newlines_are_rejected(spark):
+    from tillflow.functions.values import is_uuid, parse_int
+    uuid = "0b8ebd6e-7dbd-46c5-af79-c48b28d2891b"
+    row = spark.range(1).select(*(parse_int(F.lit(x)) for x in ("3", "3.0", "2.5", "0.5", "x")),
+                                is_uuid(F.lit(uuid)), is_uuid(F.lit(uuid + "\n"))).first()
+    assert tuple(row) == (3, 3, None, None, None, True, False)

@@ -7,7 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from tillflow.schemas import SSE_CAPTURE
-from tillflow.sources.sse import capture_file_summary, decode_capture, encode_frames, events_page
+from tillflow.sources.sse import (
+    capture_file_summary, capture_violations, decode_capture, encode_frames, events_page, write_frames,
+)
 from tests.golden import golden_envelopes, raw_frame
 
 
@@ -70,3 +72,20 @@ def test_events_page(spark):
     assert [r["offset"] for r in page] == [11, 12, 13]
     assert {r["next_since"] for r in page} == {13}
     assert events_page(raw, since=14).count() == 0
+
+
+def test_only_one_strict_json_value_decodes(spark):
+    # Made-up lines: text after the value, joined objects, single quotes, and a very long string.
+    bad = ['{"offset":1} trailing', '{"offset":1}{"offset":2}', '{"offset":1}}', "{'offset':1}", '{"offset":1}] x [', '{"a":1},"b":2']
+    good = ['{"offset":7,"offset":8}', '{"offset":9}']
+    texts = ["data: " + x for x in [*bad, *good, '"' + "x" * 1_000_000 + '"', "[1]", "0", "null"]]
+    lines = spark.createDataFrame([("f", i, x, None) for i, x in enumerate(texts)], SSE_CAPTURE)
+    assert {r["line_no"] for r in decode_capture(lines).collect()} == {6, 7}
+    assert {r["line_no"] for r in capture_violations(lines).collect()} == {8, 9}
+
+
+def test_written_frames_end_in_a_blank_line(spark, work):
+    frames = encode_frames(raw_frame(spark, golden_envelopes()))
+    write_frames(frames, f"{work}/frames", 1)
+    text = "\n".join(r[0] for r in spark.read.text(f"{work}/frames").coalesce(1).collect()) + "\n"
+    assert text == "".join(r["frame"] for r in frames.orderBy("event_offset").collect())

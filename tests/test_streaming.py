@@ -102,3 +102,17 @@ def test_streaming_capture_dedup_keeps_first_arrival(spark, work):
     assert len(got) == 3
     assert {r["capture_file"] for r in got} == {"landing/cap-0000.sse"}
     assert {r["arrivals"] for r in got} == {2}
+
+
+def test_event_cap_leaves_the_rest_for_the_next_run(spark, work, base_root):
+    lines = capture_lines(capture_events(), files=2)
+    df = lines_frame(spark, lines)
+    for i, name in enumerate(sorted({r[0] for r in lines})):
+        df.where(F.col("capture_file") == name).coalesce(1).write.parquet(f"{work}/landing/{i:03d}")
+        time.sleep(0.1)
+    batch = IngestStore(spark, base_root, f"{work}/batch")
+    apply_batch(batch, decode_capture(df), 0, violations=capture_violations(df))
+    args = (spark, base_root, f"{work}/stream", f"{work}/landing/*", f"{work}/ck")
+    assert run_capture_ingest(*args, max_events=1).last_committed_batch() == 0
+    stream = run_capture_ingest(*args)
+    assert rows(stream.raw_log(), ["ingested_at", "ingested_by"]) == rows(batch.raw_log(), ["ingested_at", "ingested_by"])

@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A hyphenated UUID, 8-4-4-4-12 hexadecimal digits, in either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # The same, lower-case only, as stored.
-LOWER_UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+LOWER_UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # ISO-8601 date and time, optional fraction and zone designator.
 ISO_TS_PATTERN = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
-                  r"(Z|[+-]\d{2}(:?\d{2})?)?$")
+                  r"(Z|[+-]\d{2}(:?\d{2})?)?\z")
 
 
 def _c(col: Column | str) -> Column:
@@ -40,9 +40,9 @@ def parse_money(col: Column | str) -> Column:
 
 
 def parse_int(col: Column | str) -> Column:
-    """Text to ``int`` through a decimal rounded to a whole number, so 2.5 gives 3."""
+    """Text to ``int``; ``3.0`` is one, ``2.5`` is not and gives NULL."""
     dec = _try_cast(_c(col), "decimal(38,10)")
-    return _try_cast(F.round(dec, 0), "int")
+    return F.when(dec == F.round(dec, 0), _try_cast(dec, "int"))
 
 
 def parse_timestamp(col: Column | str) -> Column:

@@ -646,39 +646,25 @@ FROM dining_orders o JOIN per ON per.order_id = o.order_id
 """
 
 
-def distinct_estimate(rows: DataFrame, groups: list, value: str, rsd: float = 0.01,
-                      exact_limit: int = 2000) -> DataFrame:
+def distinct_estimate(rows: DataFrame, groups: list, value: str, log2_size: int = 14) -> DataFrame:
     """Per group: row count ``_rows`` and a distinct-count estimate ``_distinct``.
 
-    HyperLogLog++ (``approx_count_distinct``) estimates every group in one
-    aggregate.  Its error is small for large counts but a single register
-    collision already costs one value, which breaks a relative bound on
-    groups of a dozen values.  Groups estimated at ``exact_limit`` values or
-    fewer are therefore counted exactly over distinct (group, value) pairs;
-    only their rows take part, so the exact step stays bounded.
+    One aggregate over HyperLogLog sketches of 2^``log2_size`` registers (an error
+    of about 0.8 %).  A sketch lists its values while they are few, so small groups
+    come out exact or nearly so.
     """
-    keys = [c if isinstance(c, str) else c for c in groups]
-    sized = rows.groupBy(*keys).agg(F.count("*").alias("_rows"),
-                                    F.approx_count_distinct(value, rsd).alias("_approx"))
-    names = [c for c in sized.columns if c not in ("_rows", "_approx")]
-    small = sized.where(F.col("_approx") <= exact_limit).select(*names)
-    exact = (rows.where(F.col(value).isNotNull()).select(*names, value)
-             .join(small, names, "left_semi").distinct()
-             .groupBy(*names).agg(F.count("*").alias("_exact")))
-    return (sized.join(exact, names, "left")
-            .select(*names, "_rows",
-                    F.when(F.col("_approx") <= exact_limit, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_approx")).cast("double").alias("_distinct")))
-
-
-def approx_distinct_customers(feedback: DataFrame, orders: DataFrame,
-                              rsd: float = 0.01) -> DataFrame:
+    return rows.groupBy(*groups).agg(
+        F.count("*").alias("_rows"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_size)), F.lit(0)).cast("double").alias("_distinct"))
+
+
+def approx_distinct_customers(feedback: DataFrame, orders: DataFrame) -> DataFrame:
     """Estimated distinct guests giving feedback per location and order day (within 5%)."""
     fb = (feedback.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
           .select("order_id", F.lower("customer_id").alias("customer_id")))
     rows = (fb.join(orders.select("order_id", "location_code", "order_ts"), "order_id")
             .select("location_code", utc_trunc("day", "order_ts").alias("day"), "customer_id"))
-    return (distinct_estimate(rows, ["location_code", "day"], "customer_id", rsd)
+    return (distinct_estimate(rows, ["location_code", "day"], "customer_id")
             .select("location_code", "day", F.col("_rows").alias("exact_rows"),
                     F.col("_distinct").alias("approx_customers"))
             .orderBy("location_code", "day"))
@@ -698,10 +684,10 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def approx_distinct_visits(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_visits(orders: DataFrame) -> DataFrame:
     """Exact order count and estimated distinct visits per location and order day (within 5%)."""
     rows = orders.select("location_code", utc_trunc("day", "order_ts").alias("day"), "visit_id")
-    return (distinct_estimate(rows, ["location_code", "day"], "visit_id", rsd)
+    return (distinct_estimate(rows, ["location_code", "day"], "visit_id")
             .select("location_code", "day", F.col("_rows").alias("orders"),
                     F.col("_distinct").alias("approx_visits"))
             .orderBy("location_code", "day"))

@@ -37,6 +37,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -558,41 +559,31 @@ def bounded_run(spark: SparkSession, base_root: str, store_root: str, lines: Dat
     Where the previous run stopped is read from the store: the arrival of the
     last line its committed batches covered.  The run takes the next
     ``max_events`` decoded events in arrival order (a top-k on the arrival)
-    and applies every line up to the last of them as one batch, so the
-    partial last batch is flushed and non-object lines in that range are
-    reported with it.  A run stopped early loses or repeats nothing: the next
-    run starts after the last committed line.  Returns the store and the
-    batch result (None when nothing was left).
+    and applies every line up to the last of them as one batch, or every line
+    left when there are fewer events.  The position is written before the batch
+    and counts only once the batch has committed, so a run stopped at any point
+    loses or repeats nothing.  Returns the store and the batch result (None when
+    nothing was left).
     """
     store = IngestStore(spark, base_root, store_root)
     store.initialise()
-    progress = spark.read.schema(_PROGRESS).parquet(store.path("progress")) \
-        if _has(spark, store.path("progress")) else spark.createDataFrame([], _PROGRESS)
-    last = progress.agg(F.max(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
-    items = decode_capture(lines).select("capture_file", "line_no")
-    if last is not None:
-        items = items.where(F.struct("capture_file", "line_no") > _arr_lit(last))
-    window = (items.orderBy("capture_file", "line_no").limit(max_events)
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        bounds = window.agg(F.count("*").alias("n"),
-                            F.max(F.struct("capture_file", "line_no")).alias("end")).first()
-        if bounds["n"] == 0:
-            return store, None
-        end = bounds["end"]
-        here = F.struct("capture_file", "line_no")
-        in_range = here <= _arr_lit(end)
-        if last is not None:
-            in_range = in_range & (here > _arr_lit(last))
-        chunk = lines.where(in_range)
-        batch_id = store.last_committed_batch() + 1
-        result = apply_batch(store, decode_capture(chunk), batch_id,
-                             violations=capture_violations(chunk), **kwargs)
-        spark.createDataFrame([(end["capture_file"], int(end["line_no"]), batch_id)], _PROGRESS) \
-            .write.mode("overwrite").parquet(f"{store.path('progress')}/run={batch_id}")
-        return store, result
-    finally:
-        window.unpersist()
+    done = store.last_committed_batch()
+    last = None
+    if _has(spark, store.path("progress")):
+        progress = spark.read.schema(_PROGRESS).parquet(store.path("progress")).where(F.col("batch_id") <= done)
+        last = progress.agg(F.max(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
+    here = F.struct("capture_file", "line_no")
+    left = lines if last is None else lines.where(here > _arr_lit(last))
+    window = decode_capture(left).select("capture_file", "line_no").orderBy("capture_file", "line_no").limit(max_events)
+    bounds = window.agg(F.count("*").alias("n"), F.max(here).alias("end")).first()
+    end = bounds["end"] if bounds["n"] == max_events else left.agg(F.max(here).alias("end")).first()["end"]
+    if end is None:
+        return store, None
+    chunk = left.where(here <= _arr_lit(end))
+    batch_id = done + 1
+    spark.createDataFrame([(end["capture_file"], int(end["line_no"]), batch_id)], _PROGRESS) \
+        .write.mode("overwrite").parquet(f"{store.path('progress')}/run={batch_id}")
+    return store, apply_batch(store, decode_capture(chunk), batch_id, violations=capture_violations(chunk), **kwargs)
 
 
 def _arr_lit(row):
@@ -610,8 +601,10 @@ def _has(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def run_metrics(store: IngestStore, batch_size: int = BATCH_SIZE) -> DataFrame:

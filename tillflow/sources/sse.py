@@ -15,9 +15,6 @@ from tillflow.functions.values import parse_timestamp
 from tillflow.schemas import ENVELOPE, ENVELOPE_TYPED
 
 DATA_PREFIX = "data: "
-# A whole JSON string or number, nothing after it.
-_JSON_STRING = r'^"([^"\\]|\\.)*"$'
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A JSON number equal to zero, e.g. 0, -0, 0.0 or 0e5.
 _ZERO_NUMBER = r"^-?0+(\.0+)?([eE][+-]?[0-9]+)?$"
 
@@ -27,6 +24,18 @@ def _clean_line(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def _is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value other than null.
+
+    Spark's parser stops after the first value.  Inside an object it has to read on to
+    the end, and inside an array a second value shows.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict).getField("v")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    return F.coalesce(member.isNotNull() & (F.size(items) == 1), F.lit(False))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Tag each capture line: ``kind`` is event, violation, skipped or other.
 
@@ -46,14 +55,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     body = F.substring(clean, len(DATA_PREFIX) + 1, 1 << 30)
     keys = F.json_object_keys(body)
     text = F.trim(body)
-    valid = (text.rlike(_JSON_STRING) | text.rlike(_JSON_NUMBER) | text.isin("true", "false", "null")
-             | (text.startswith("[") & text.endswith("]") & F.json_array_length(text).isNotNull()))
+    valid = _is_one_value(body)
     falsy = (text.isin("[]", "null", "false", '""') | text.rlike(_ZERO_NUMBER)
              | (F.json_array_length(body) == 0))
     kind = (F.when(~clean.startswith(DATA_PREFIX), "other")
+            .when(~valid, "skipped")
             .when(keys.isNotNull() & (F.size(keys) > 0), "event")
             .when(keys.isNotNull(), "skipped")
-            .when(valid & ~F.coalesce(falsy, F.lit(False)), "violation")
+            .when( ~F.coalesce(falsy, F.lit(False)), "violation")
             .otherwise("skipped"))
     return lines.withColumn("_body", body).withColumn("kind", kind)
 
@@ -160,7 +169,7 @@ def write_frames(frames: DataFrame, path: str, partitions: int | None = None) ->
     """
     n = partitions or max(1, frames.rdd.getNumPartitions())
     (frames.repartitionByRange(n, "event_offset").sortWithinPartitions("event_offset")
-     .select(F.regexp_replace("frame", "\n$", "").alias("value"))
+     .select(F.regexp_replace("frame", r"\n\z", "").alias("value"))
      .write.mode("overwrite").text(path))
 
 
