@@ -225,5 +225,6 @@ def test_run_stopped_before_its_commit_is_done_again(spark, base_root, work, mon
         m.setattr(plans, "apply_batch", stopped)
         with pytest.raises(RuntimeError):
             plans.bounded_run(spark, base_root, f"{work}/store", df, max_events=7)
-    _, first = plans.bounded_run(spark, base_root, f"{work}/store", df, max_events=7)
-    assert first.events_processed == 7
+    _, again = plans.bounded_run(spark, base_root, f"{work}/store", df, max_events=7)
+    _, undisturbed = plans.bounded_run(spark, base_root, f"{work}/other", df, max_events=7)
+    assert (again.events_processed, again.raw_rows_added) == (undisturbed.events_processed, undisturbed.raw_rows_added)
