@@ -9,34 +9,63 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import monitoring
 from tillflow.plans import rebuild
-from tillflow.plans.maintenance import delete_orders, raw_reset, raw_retention
+from tillflow.plans.ingest import IngestStore
+from tillflow.plans.maintenance import append_audit, delete_orders, raw_reset, raw_retention
 from tillflow.plans.sql_views import register_sql
+from tillflow.session import new_work_dir
+from tillflow.sources.tables import read_table
 from tests.golden import INGESTED_AT, golden_envelopes, raw_frame, uid
 
 UTC = dt.timezone.utc
 
 
+STORED = {"events_raw": "raw", "dining_orders": "orders", "order_items": "items", "payments": "payments",
+          "feedback": "feedback", "audit_log": "audit"}
+
+
 @pytest.fixture(scope="module")
 def golden(spark):
-    raw = raw_frame(spark, golden_envelopes())
-    return {"raw": raw, "orders": rebuild.rebuild_orders(raw), "items": rebuild.rebuild_items(raw),
+    """The golden log and the tables replayed from it, each written once."""
+    raw, root = raw_frame(spark, golden_envelopes()), new_work_dir(spark, "golden")
+    made = {"raw": raw, "orders": rebuild.rebuild_orders(raw), "items": rebuild.rebuild_items(raw),
             "payments": rebuild.rebuild_payments(raw), "feedback": rebuild.rebuild_feedback(raw),
             "audit": rebuild.rebuild_audit(raw)}
+    for name, key in STORED.items():
+        made[key].write.parquet(f"{root}/{name}.parquet")
+    return {key: read_table(spark, root, name) for name, key in STORED.items()} | {"root": root}
+
+
+def golden_store(spark, golden, work):
+    """A new store over the golden tables."""
+    return IngestStore(spark, golden["root"], f"{work}/store")
 
 
 def test_retention_keeps_the_bound(spark, golden, work):
+    store = golden_store(spark, golden, work)
     as_of = INGESTED_AT + dt.timedelta(days=7)
-    report = raw_retention(golden["raw"], f"{work}/kept", as_of).first()
-    assert (report["deleted_events"], report["kept_events"]) == (0, 14)
-    later = raw_retention(golden["raw"], f"{work}/kept2", as_of + dt.timedelta(microseconds=1)).first()
-    assert (later["deleted_events"], later["kept_events"]) == (14, 0)
-    assert spark.read.parquet(f"{work}/kept2").count() == 0
+    assert tuple(raw_retention(store, as_of).first()) == (0, 14)
+    later = as_of + dt.timedelta(microseconds=1)
+    assert tuple(raw_retention(store, later).first()) == (14, 0)
+    assert store.raw_log().count() == 0
+    assert tuple(raw_retention(store, later).first()) == (0, 0)
 
 
 def test_reset_empties_raw_only(spark, golden, work):
-    row = raw_reset(spark, f"{work}/raw", golden["orders"], golden["payments"], golden["audit"]).first()
-    assert tuple(row) == (0, 0, 4, 2, 8)
-    assert monitoring.latest_offset(spark.read.parquet(f"{work}/raw")).first()[0] == 0
+    store = golden_store(spark, golden, work)
+    assert tuple(raw_reset(store).first()) == (0, 0, 4, 2, 8)
+    assert monitoring.latest_offset(store.raw_log()).first()[0] == 0
+    assert store.run() == (1, 0)
+
+
+def test_deletes_are_numbered_payments_first(spark, golden):
+    at = dt.datetime(2025, 10, 5, tzinfo=UTC)
+    deletes = delete_orders(golden["orders"], golden["items"], golden["payments"], golden["feedback"],
+                            golden["orders"].select("order_id"), at, "ops_admin").audit_rows
+    top = golden["audit"].agg(F.max("id")).first()[0]
+    shuffled = deletes.orderBy(F.col("_step").desc())
+    added = append_audit(golden["audit"], shuffled).where(F.col("id") > top).orderBy("id").collect()
+    assert [r["id"] for r in added] == list(range(top + 1, top + 7))
+    assert [r["table_name"] for r in added] == ["analytics.payments"] * 2 + ["analytics.orders"] * 4
 
 
 def test_delete_order_cascades(spark, golden):
@@ -60,7 +89,7 @@ def test_sql_surface(spark, golden):
                          "feedback": golden["feedback"]})
     assert spark.sql("SELECT get_latest_offset()").first()[0] == 14
     assert spark.sql("SELECT count(*) FROM daily_sales").first()[0] == 1
-    m = spark.sql(f"SELECT * FROM calculate_order_metrics('{uid('O4')}')").first()
+    m = spark.sql(f"SELECT * FROM metrics_of_order('{uid('O4')}')").first()
     assert (m["item_count"], m["total_items"], m["calculated_subtotal"]) == (0, None, None)
-    checks = {r["check_name"]: r["status"] for r in spark.sql("SELECT * FROM validate_data_consistency()").collect()}
-    assert checks == {"orders_without_items": "WARNING", "payment_amount_mismatches": "OK"}
+    checks = {r["check_name"]: r["status"] for r in spark.sql("SELECT * FROM failed_consistency_checks()").collect()}
+    assert checks == {"orders_without_items": "WARNING"}

@@ -187,29 +187,6 @@ def keep_if(df: DataFrame, cond: Column) -> DataFrame:
     return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")
 
 
-def first_wins(df: DataFrame, keys: list[str], order: Column | str) -> DataFrame:
-    """The earliest row per key by ``order`` (insert-if-absent semantics).
-
-    ``min_by`` over a struct of all columns is an aggregate with a map-side
-    partial step, so a key with a huge number of rows is combined before the
-    shuffle instead of being sorted whole in one window partition.
-    """
-    order_col = F.col(order) if isinstance(order, str) else order
-    cols = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in cols])
-    return (df.groupBy(*keys).agg(F.min_by(row, order_col).alias("_w"))
-            .select(*keys, *[F.col("_w").getField(c).alias(c) for c in cols]))
-
-
-def last_wins(df: DataFrame, keys: list[str], order: Column | str) -> DataFrame:
-    """The latest whole row per key by ``order``, NULL fields included (repeated update)."""
-    order_col = F.col(order) if isinstance(order, str) else order
-    cols = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in cols])
-    return (df.groupBy(*keys).agg(F.max_by(row, order_col).alias("_w"))
-            .select(*keys, *[F.col("_w").getField(c).alias(c) for c in cols]))
-
-
 def raw_payload_violations(raw: DataFrame) -> DataFrame:
     """Raw events of known types whose payload breaks the entity tables' rules."""
     checked = (with_typed_payload(raw.where(F.col("event_type").isin(*KNOWN_TYPES)))

@@ -31,7 +31,6 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
-import math
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -181,9 +180,39 @@ class IngestStore:
         return df.join(commits.select("batch_id").distinct(), "batch_id", "left_semi")
 
     def raw_log(self, before: int | None = None) -> DataFrame:
-        """The raw event log: base rows plus committed new rows."""
-        return self.base("events_raw").unionByName(
-            self.changes("raw", before).drop("batch_id"))
+        """The raw event log: the table it was last switched to (at first the base table) plus committed new rows."""
+        version = self._raw_version()
+        added = self.changes("raw", before)
+        if version is None:
+            return self.base("events_raw").unionByName(added.drop("batch_id"))
+        return (self.spark.read.schema(EVENTS_RAW).parquet(version["path"])
+                .unionByName(added.where(F.col("batch_id") > version["through_batch"]).drop("batch_id")))
+
+    def _raw_version(self):
+        if not _has(self.spark, self.path("raw_versions")):
+            return None
+        versions = self.spark.read.schema(_RAW_VERSION).parquet(self.path("raw_versions"))
+        return versions.orderBy(F.col("version").desc()).first()
+
+    def run(self) -> tuple[int, int]:
+        """Number of the current run, and its first batch id; a reset of the raw log starts a new run."""
+        version = self._raw_version()
+        return (0, 0) if version is None else (version["run"], version["run_start"])
+
+    def switch_raw_log(self, log_rows: DataFrame, new_run: bool = False) -> None:
+        """Write ``log_rows`` as the next version of the raw log and read the log from there on.
+
+        Earlier versions stay in place, so queries already reading them finish.
+        """
+        last, through = self._raw_version(), self.last_committed_batch()
+        version = 0 if last is None else last["version"] + 1
+        run, start = (0, 0) if last is None else (last["run"], last["run_start"])
+        if new_run:
+            run, start = run + 1, through + 1
+        path = f"{self.path('raw_log')}/version={version}"
+        log_rows.write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(version, path, through, run, start)], _RAW_VERSION) \
+            .write.mode("overwrite").parquet(f"{self.path('raw_versions')}/switch={version}")
 
     def order_attributes(self, before: int | None = None) -> DataFrame:
         """Orders present in the table (money as stored in the base snapshot)."""
@@ -251,6 +280,14 @@ class IngestStore:
         row = self.changes("commits").agg(F.max("batch_id").alias("m")).first()
         return -1 if row["m"] is None else int(row["m"])
 
+    def committed(self, batch_id: int) -> BatchResult | None:
+        """The recorded result of a batch that has committed."""
+        if not self.has_commits():
+            return None
+        row = self.changes("commits").where(F.col("batch_id") == batch_id).first()
+        return None if row is None else BatchResult(batch_id, row["events_processed"], row["events_rejected"],
+                                                    row["raw_rows_added"], row["execution_time_seconds"])
+
     # -- writes -----------------------------------------------------------
     def write_change(self, name: str, df: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in CHANGE_SCHEMAS[name].fields if f.name != "batch_id"]
@@ -261,6 +298,16 @@ def _arrival():
     return F.struct("_file", "_line")
 
 
+def _of_batch(stored: DataFrame, batch: DataFrame, key: str, batch_key: str | None = None) -> DataFrame:
+    """The ``stored`` rows whose ``key`` occurs in ``batch``.
+
+    The keys of a small batch travel to the stored rows, which need no shuffle;
+    only what they match takes part in later joins and aggregates.
+    """
+    keys = batch.select(F.col(batch_key or key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return stored.join(keys, key, "left_semi")
+
+
 def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
                     custom_types: tuple[str, ...] = ()) -> DataFrame:
     """Decoded events with typed fields and ``reasons`` (empty when accepted).
@@ -298,7 +345,7 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
                  .agg(F.min(_arrival()).alias("_a"))
                  .select("eid", "off", F.lit(batch_id).cast("bigint").alias("first_batch"),
                          F.col("_a._file").alias("_file"), F.col("_a._line").alias("_line")))
-    history = store.changes("seen_ids", batch_id).drop("batch_id")
+    history = _of_batch(store.changes("seen_ids", batch_id).drop("batch_id"), ev, "eid", "_eid")
     first_seen = F.struct("first_batch", "_file", "_line")
     pairs = (history.unionByName(pairs_now).groupBy("eid", "off")
              .agg(F.min(first_seen).alias("_first")))
@@ -306,8 +353,7 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
                                       F.min("_first").alias("_a1"))
     seconds = (pairs.join(firsts, "eid").where(F.col("off") != F.col("_o1"))
                .groupBy("eid").agg(F.min("_first").alias("_a2")))
-    stored = (store.raw_log(batch_id).select(F.lower("event_id").alias("eid"), "event_offset")
-              .join(ev.select(F.col("_eid").alias("eid")).distinct(), "eid", "left_semi")
+    stored = (_of_batch(store.raw_log(batch_id).select(F.lower("event_id").alias("eid"), "event_offset"), ev, "eid", "_eid")
               .groupBy("eid").agg(F.min("event_offset").alias("_smin"),
                                   F.max("event_offset").alias("_smax")))
     ids = firsts.join(seconds, "eid", "left").join(stored, "eid", "left") \
@@ -322,8 +368,9 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
     ev = ev.withColumn("_own", F.concat("_env", "_payload", "_idr"))
 
     # Foreign keys: known orders before the batch, or an earlier accepted creation.
-    known = (store.spark.read.parquet(store.path("base_order_index"))
-             .unionByName(store.changes("order_index", batch_id).drop("batch_id"))
+    known = (_of_batch(store.spark.read.parquet(store.path("base_order_index"))
+                       .unionByName(store.changes("order_index", batch_id).drop("batch_id")),
+                       ev, "order_id", "f_order_id")
              .select(F.col("order_id").alias("f_order_id"), F.lit(True).alias("_known"))
              .distinct())
     created_here = (ev.where((F.col("event_type") == "order_created") & (F.size("_own") == 0)
@@ -369,9 +416,12 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
     anything is written; in ``quarantine`` mode rejected events go whole to
     the quarantine table.  ``handlers`` replace the built-in normalisation of
     chosen event types; their output tables land under ``custom/<name>``.
+    A batch that has committed is left alone: its recorded result is returned.
     """
     if on_violation not in ("quarantine", "fail"):
         raise ValueError("on_violation must be 'quarantine' or 'fail'")
+    if (done := store.committed(batch_id)) is not None:
+        return done
     started = time.time()
     spark = store.spark
     store.initialise()
@@ -389,7 +439,11 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
     try:
         rejected = checked.where(F.size("reasons") > 0)
         counts = checked.agg(F.count("*").alias("n"),
-                             F.count_if(F.size("reasons") > 0).alias("bad")).first()
+                             F.count_if(F.size("reasons") > 0).alias("bad"),
+                             F.count_if((F.size("reasons") == 0) & ~F.col("event_type").isin(
+                                 *KNOWN_TYPES, *handlers)).alias("unknown")).first()
+        if counts["unknown"]:
+            log.warning("batch %s: %s events of unknown types go to the raw log only", batch_id, counts["unknown"])
         n_events, n_rejected = int(counts["n"]), int(counts["bad"])
         n_viol = violations.count() if violations is not None else 0
         if on_violation == "fail" and (n_rejected or n_viol):
@@ -401,7 +455,8 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
         raw_before = store.raw_log(batch_id)
         new_raw = (_first_by_arrival(acc, "offset", ["event_id", "event_type", "ts", "partition_key",
                                                      "payload"])
-                   .join(raw_before.select(F.col("event_offset").alias("offset")), "offset", "left_anti")
+                   .join(_of_batch(raw_before.select(F.col("event_offset").alias("offset")), acc, "offset"),
+                         "offset", "left_anti")
                    .select(F.col("offset").alias("event_offset"), "event_id", "event_type", "ts",
                            "partition_key", F.coalesce("payload", F.lit("{}")).alias("payload"),
                            ts.alias("ingested_at"), F.lit(user).alias("ingested_by"))
@@ -410,8 +465,9 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
 
         builtin = acc.where(~F.col("event_type").isin(*handlers)) if handlers else acc
         # Orders: first creation of an order id not yet present.
-        present = store.order_attributes(batch_id)
-        present_ids = present.select(F.lower("order_id").alias("f_order_id")).distinct()
+        present = _of_batch(store.order_attributes(batch_id).withColumn("f_order_id", F.lower("order_id")),
+                            builtin, "f_order_id")
+        present_ids = present.select("f_order_id").distinct()
         creations = builtin.where(F.col("event_type") == "order_created")
         new_orders = (_first_by_arrival(creations, "f_order_id",
                                         ["f_visit_id", "f_service_type", "f_order_ts", "f_location_code"])
@@ -426,7 +482,7 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
 
         # Money: payment events for an order present at that point.
         pays = builtin.where(F.col("event_type") == "payment_captured")
-        attrs_before = present.select(F.lower("order_id").alias("f_order_id"), "visit_id", "service_type",
+        attrs_before = present.select("f_order_id", "visit_id", "service_type",
                                       "order_ts", "location_code", "created_at",
                                       F.lit(None).cast("struct<_file:string,_line:bigint>").alias("_ins"))
         attrs_new = new_orders.select(F.col("order_id").alias("f_order_id"), "visit_id", "service_type",
@@ -442,7 +498,7 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
         def first_new(etype, key, cols, existing):
             rows = builtin.where(F.col("event_type") == etype)
             return (_first_by_arrival(rows, key, cols)
-                    .join(existing, key, "left_anti"))
+                    .join(_of_batch(existing, rows, key), key, "left_anti"))
 
         items = first_new("order_item_added", "f_order_item_id",
                           ["f_order_id", "f_menu_item_id", "f_category", "f_item_name", "f_unit_price",
@@ -570,7 +626,8 @@ def bounded_run(spark: SparkSession, base_root: str, store_root: str, lines: Dat
     done = store.last_committed_batch()
     last = None
     if _has(spark, store.path("progress")):
-        progress = spark.read.schema(_PROGRESS).parquet(store.path("progress")).where(F.col("batch_id") <= done)
+        progress = (spark.read.schema(_PROGRESS).parquet(store.path("progress"))
+                    .where(F.col("batch_id").between(store.run()[1], done)))
         last = progress.agg(F.max(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
     here = F.struct("capture_file", "line_no")
     left = lines if last is None else lines.where(here > _arr_lit(last))
@@ -592,6 +649,9 @@ def _arr_lit(row):
                     F.lit(row["line_no"]).cast("bigint").alias("line_no"))
 
 
+_RAW_VERSION = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType()),
+                             T.StructField("through_batch", T.LongType()), T.StructField("run", T.LongType()),
+                             T.StructField("run_start", T.LongType())])
 _PROGRESS = T.StructType([T.StructField("capture_file", T.StringType()),
                           T.StructField("line_no", T.LongType()),
                           T.StructField("batch_id", T.LongType())])
@@ -607,16 +667,6 @@ def _has(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def run_metrics(store: IngestStore, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Run metrics over the committed batches of ``store``."""
-    return store.metrics(batch_size)
-
-
-def events_per_run(events_processed: int, batch_size: int = BATCH_SIZE) -> int:
-    """Number of batches a run of ``events_processed`` events writes."""
-    return math.ceil(events_processed / batch_size)
-
-
 def event_id_conflicts(events: DataFrame, raw: DataFrame) -> DataFrame:
     """Capture events reusing an event id stored or seen earlier under another offset.
 

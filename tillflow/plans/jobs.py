@@ -374,8 +374,7 @@ def scheduled_ingest_cycle_job(spark: SparkSession, root: str,
     from tillflow.plans.maintenance import scheduled_cycle
     from tillflow.session import new_work_dir
     work = new_work_dir(spark, "cycle")
-    r = scheduled_cycle(spark, root, f"{work}/store", _t(spark, root, "sse_capture"),
-                        f"{work}/events_raw_kept", as_of)
+    r = scheduled_cycle(spark, root, f"{work}/store", _t(spark, root, "sse_capture"), as_of)
     return spark.createDataFrame(
         [(r.events_processed, r.checks_passed, r.health_status, r.deleted_events)],
         "events_processed bigint, checks_passed int, health_status string, deleted_events bigint")
@@ -383,18 +382,19 @@ def scheduled_ingest_cycle_job(spark: SparkSession, root: str,
 
 def raw_retention_job(spark: SparkSession, root: str, as_of: dt.datetime = SAMPLE_AS_OF,
                       days: int = 7) -> DataFrame:
+    """Drop raw events older than ``days`` from a store over the tables; one row of counts."""
+    from tillflow.plans.ingest import IngestStore
     from tillflow.plans.maintenance import raw_retention
     from tillflow.session import new_work_dir
-    return raw_retention(_t(spark, root, "events_raw"),
-                         f"{new_work_dir(spark, 'retention')}/events_raw", as_of, days)
+    return raw_retention(IngestStore(spark, root, new_work_dir(spark, "retention")), as_of, days)
 
 
 def raw_reset_job(spark: SparkSession, root: str) -> DataFrame:
+    """Empty the raw log of a store over the tables; one row describing what is left."""
+    from tillflow.plans.ingest import IngestStore
     from tillflow.plans.maintenance import raw_reset
     from tillflow.session import new_work_dir
-    return raw_reset(spark, f"{new_work_dir(spark, 'reset')}/events_raw",
-                     _t(spark, root, "dining_orders"), _t(spark, root, "payments"),
-                     _t(spark, root, "audit_log"))
+    return raw_reset(IngestStore(spark, root, new_work_dir(spark, "reset")))
 
 
 def delete_orders_job(spark: SparkSession, root: str, location_code: str = "LOC-ON-012",
@@ -416,7 +416,7 @@ def delete_orders_job(spark: SparkSession, root: str, location_code: str = "LOC-
                      ("payments", result.payments), ("feedback", result.feedback)):
         df.write.parquet(f"{work}/{name}.parquet")
     append_audit(_t(spark, root, "audit_log"), stored).write.parquet(f"{work}/audit_log.parquet")
-    return stored.orderBy(F.col("table_name").desc(), "record_id")
+    return stored.orderBy("_step", "record_id").drop("_step")
 
 
 def custom_event_handlers_job(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.images import ORDER_IMAGE_FIELDS, PAYMENT_IMAGE_FIELDS, row_image
 from tillflow.operators.events import keep_if, payload_reasons, with_typed_payload
 from tillflow.schemas import ORDERS_TABLE, PAYMENTS_TABLE
+from tillflow.session import new_work_dir
 
 MONEY = ["subtotal", "tax", "tip", "total"]
 
@@ -162,8 +163,13 @@ def rebuild_audit(raw: DataFrame) -> DataFrame:
     ids are ``offset * 3 + step``: unique and increasing in (offset, step)
     order, computed per row with no global numbering pass.
     """
-    creations = _creations(valid_events(raw, ("order_created",)))
-    valid = valid_events(raw, ("payment_captured",))
+    # Parsed and checked once: the steps below read this narrow table, not the log.
+    path = new_work_dir(raw.sparkSession, "replay")
+    events = valid_events(raw, ("order_created", "payment_captured"))
+    events.write.parquet(path)
+    events = raw.sparkSession.read.schema(events.schema).parquet(path)
+    creations = _creations(events.where(F.col("event_type") == "order_created"))
+    valid = events.where(F.col("event_type") == "payment_captured")
     inserts = creations.select(
         "order_id", "visit_id", "service_type", "order_ts", "location_code",
         *[F.lit(None).cast("decimal(10,2)").alias(m) for m in MONEY],

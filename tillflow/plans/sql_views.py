@@ -1,8 +1,8 @@
 """Expose the tables and reports to SQL analysts.
 
-Registers the stored tables and the four reports as temporary views, the
-latest offset as a scalar SQL function, and order metrics and the
-consistency check as SQL table functions.  The reports are the same
+Registers the stored tables and the reports as temporary views, the latest
+offset as a scalar SQL function, and one order's metrics and the failed
+consistency checks as SQL table functions.  The reports are the same
 DataFrame plans as the Python API, so SQL users get the same optimised plan.
 """
 
@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import reports
+from tillflow.operators import checks, reports
 
-REPORT_VIEWS = ["hourly_sales", "daily_sales", "menu_performance", "satisfaction_summary"]
+REPORT_VIEWS = ["hourly_sales", "daily_sales", "menu_performance", "satisfaction_summary", "order_metrics",
+                "consistency_checks"]
 
 
 def register_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
@@ -31,33 +32,15 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]
         CREATE OR REPLACE TEMPORARY FUNCTION get_latest_offset()
         RETURNS BIGINT
         RETURN (SELECT coalesce(max(event_offset), 0) FROM events_raw)""")
-    for name, expr, rtype in (("order_item_count", "count(*)", "INT"),
-                              ("order_item_units", "sum(qty)", "INT"),
-                              ("order_item_subtotal", "sum(extended_price)", "DECIMAL(20,2)")):
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {name}(p_order_id STRING)
-            RETURNS {rtype}
-            RETURN (SELECT CAST({expr} AS {rtype}) FROM order_items WHERE order_id = p_order_id)""")
+    reports.order_metrics(orders, items).createOrReplaceTempView("order_metrics")
+    checks.validate_consistency(orders, items, tables["payments"]).createOrReplaceTempView("consistency_checks")
     spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION calculate_order_metrics(p_order_id STRING)
-        RETURNS TABLE (order_id STRING, item_count INT, total_items INT,
-                       calculated_subtotal DECIMAL(20,2))
-        RETURN SELECT p_order_id, order_item_count(p_order_id), order_item_units(p_order_id),
-                      order_item_subtotal(p_order_id)""")
+        CREATE OR REPLACE TEMPORARY FUNCTION metrics_of_order(wanted STRING)
+        RETURNS TABLE (order_id STRING, item_count INT, total_items INT, calculated_subtotal DECIMAL(20,2))
+        RETURN SELECT order_id, item_count, total_items, calculated_subtotal
+               FROM order_metrics WHERE order_id = wanted""")
     spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION validate_data_consistency()
+        CREATE OR REPLACE TEMPORARY FUNCTION failed_consistency_checks()
         RETURNS TABLE (check_name STRING, status STRING, details STRING)
-        RETURN
-          SELECT 'orders_without_items',
-                 CASE WHEN count(*) > 0 THEN 'WARNING' ELSE 'OK' END,
-                 concat('Found ', count(*), ' orders without items')
-          FROM dining_orders o LEFT ANTI JOIN order_items i ON i.order_id = o.order_id
-          UNION ALL
-          SELECT 'payment_amount_mismatches',
-                 CASE WHEN count(*) > 0 THEN 'WARNING' ELSE 'OK' END,
-                 concat('Found ', count(*), ' orders where payment amount != order total')
-          FROM dining_orders o JOIN payments p ON p.order_id = o.order_id
-          WHERE abs(o.total - p.amount) > 0.01""")
-    return list(tables) + REPORT_VIEWS + ["get_latest_offset", "order_item_count", "order_item_units",
-                                          "order_item_subtotal", "calculate_order_metrics",
-                                          "validate_data_consistency"]
+        RETURN SELECT check_name, status, details FROM consistency_checks WHERE status <> 'OK'""")
+    return list(tables) + REPORT_VIEWS + ["get_latest_offset", "metrics_of_order", "failed_consistency_checks"]

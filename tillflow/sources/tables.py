@@ -24,13 +24,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     """Several stored tables keyed by name (all of them by default)."""
     return {n: read_table(spark, root, n) for n in (names or TABLES)}
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with the schema of stored table ``name``."""
-    return spark.createDataFrame([], TABLES[name])
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path``."""
-    df.write.mode(mode).parquet(path)
