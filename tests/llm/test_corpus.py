@@ -140,6 +140,18 @@ def test_byte_likelihoods_sum_to_one():
         assert (10 ** model.measure(np.array([key + b for b in range(256)], np.uint64))).sum() == pytest.approx(1, abs=0.02)
 
 
+def test_scores_use_the_counts_of_all_training_texts(spark):
+    rng = np.random.default_rng(6)          # random letters: over a million different windows
+    made = rng.integers(33, 65, (200, 10_000), np.uint8)
+    flat, start = likelihood.plain_bytes(made.ravel(), np.arange(0, made.size + 1, 10_000))
+    keys, learn = likelihood.windows(flat, start), np.repeat(np.arange(200) % 4 > 0, np.diff(start))
+    whole = likelihood.PartialMatches(*np.unique(keys[learn], return_counts=True))
+    want = np.add.reduceat(whole.measure(keys), start[:-1])
+    rows = spark.createDataFrame([(i, t.tobytes().decode()) for i, t in enumerate(made)], "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in likelihood.text_likelihoods(rows, F.col("doc_id") % 4 > 0).collect()}
+    assert [got[i] for i in range(200)] == pytest.approx(want.tolist())
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 32))

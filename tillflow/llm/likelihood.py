@@ -1,14 +1,17 @@
 """Language-model scores by prediction from partial matches.
 
-The model is a trie of byte contexts, counted over all training texts.  A byte's
+The model counts byte contexts of every length over all training texts.  A byte's
 likelihood comes from the longest context that it has followed; each longer context
 that it has not adds the cost of an escape, estimated from how many different bytes
 did follow, and those bytes are excluded below.  A text's score is the sum over its
 bytes and its end, next to a plain word-frequency score.
 
-Word counts grow with the corpus, so no task holds all of them: tokens are dealt
-out by word hash, each part counts its own words, and per-text partial sums are
-added up.
+The counts grow with the corpus, so no task holds all of them.  Texts are stored in
+bundles; each bundle lists its distinct words and windows of bytes once, these are
+counted and measured as rows of a table, and the results are joined back to the
+bundles that have them.  Windows that end in the same bytes are measured together,
+which brings all their longer contexts along; the shortest contexts are few enough
+for every task to know.
 """
 
 from __future__ import annotations
@@ -20,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillflow.llm.tables import stored
-from tillflow.llm.text import LOWER, SPACE, distinct_words, mix, text_slices
+from tillflow.llm.text import LOWER, SPACE, mix, text_slices, word_hashes
 
 ORDER = 5                   # bytes of context
-NODES = 1 << 20             # context and byte pairs that the broadcast trie holds at most
-PART_BYTES = 64 << 20       # text whose words one part of the vocabulary serves
+SHORT = 2                   # bytes of context that every task knows the counts of: 2^24 entries at the very most
+BUNDLE_BYTES = 16 << 20     # text that is summed up together
+MEASURED = 1 << 18          # windows that are measured together, at least
 NO_ID = -(1 << 63)          # stands for a missing doc_id on the way
-REMEMBERED_BITS = 20        # size of a task's table of scored windows
 
 _BELOW = [np.uint64((1 << 8 * n) - 1) for n in range(9)]
 
@@ -78,12 +81,16 @@ class PartialMatches:
     escape excludes is known per context, and whole arrays of windows are scored at once.
     """
 
-    def __init__(self, key: np.ndarray, count: np.ndarray, order: int = ORDER):
-        """``key`` holds windows of ``order`` context bytes and one more, sorted."""
+    def __init__(self, key: np.ndarray, count: np.ndarray, order: int = ORDER, short: PartialMatches | None = None):
+        """``key`` holds windows of ``order`` context bytes and one more.
+
+        With ``short``, a model of shorter contexts, it needs only the windows whose last
+        context bytes, one more than ``short`` looks at, are those of the windows to measure.
+        """
         self.order = order
-        self.levels = []
-        shorter = None
-        for n in range(order + 1):
+        self.levels = list(short.levels) if short else []
+        shorter = self.levels[-1][:2] if short else None
+        for n in range(len(self.levels), order + 1):
             keys, counts = _merged(key & _BELOW[n + 1], count)
             context, first = np.unique(keys >> np.uint64(8), return_index=True)
             size = np.diff(np.append(first, len(keys)))
@@ -94,8 +101,6 @@ class PartialMatches:
                 covered = np.add.reduceat(same, first)
             shorter = keys, counts
             self.levels.append((keys, counts, context, size.astype(float), total.astype(float), covered.astype(float)))
-        self.tag = np.full(1 << REMEMBERED_BITS, ~np.uint64(0))
-        self.value = np.zeros(1 << REMEMBERED_BITS)
 
     def measure(self, key: np.ndarray) -> np.ndarray:
         """log10 of the likelihood of each window's last byte."""
@@ -123,21 +128,6 @@ class PartialMatches:
         out[open_] -= np.log10(np.maximum(1, 256 - less_size[open_]))
         return out
 
-    def scores(self, key: np.ndarray) -> np.ndarray:
-        """Like ``measure``, remembering windows that come again."""
-        slot = (mix(key) >> np.uint64(64 - REMEMBERED_BITS)).astype(np.int64)
-        out = self.value[slot]
-        new = np.flatnonzero(self.tag[slot] != key)
-        if len(new):
-            distinct, first, place = np.unique(key[new], return_index=True, return_inverse=True)
-            value = self.measure(distinct)
-            out[new] = value[place]
-            at = slot[new[first]]
-            last = np.unique(at[::-1], return_index=True)[1]        # one window a slot
-            pick = len(at) - 1 - last
-            self.tag[at[pick]], self.value[at[pick]] = distinct[pick], value[pick]
-        return out
-
 
 def counts_of(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
     """The counts of ``keys`` in sorted keys and their counts; 0 for others."""
@@ -145,73 +135,109 @@ def counts_of(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndar
     return np.where(table[0][at] == keys, table[1][at], 0)
 
 
-def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts, size, ends = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, 0
+def _values_of(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The values of ``asked``, all of which are among the sorted ``keys``."""
+    shift = np.uint64(62 - len(keys).bit_length())
+    slot = np.zeros(1 << 64 - int(shift), np.int32)
+    slot[mix(keys) >> shift] = np.arange(len(keys))
+    at = slot[mix(asked) >> shift]
+    other = np.flatnonzero(keys[at] != asked)       # another key has their slot
+    at[other] = np.searchsorted(keys, asked[other])
+    return values[at]
+
+
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of texts as one row each: their ids, which ones to learn from, their plain bytes and the size of each."""
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def row() -> pa.RecordBatch:
+        docs, train, flat, size = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array([int(train.sum())]), *(pa.array([x.tobytes()], pa.binary()) for x in (docs, train, size, flat))],
+            ["trained", "docs", "train", "size", "flat"])
+
     for batch in batches:
-        train = batch.column(1).to_numpy(zero_copy_only=False)
-        ends += int(train.sum())
-        size += batch.column(0).nbytes
-        for _, data, offsets in text_slices(batch.column(0).filter(batch.column(1))):
-            new = np.unique(windows(*plain_bytes(data, offsets)), return_counts=True)
-            keys, counts = _merged(np.concatenate((keys, new[0])), np.concatenate((counts, new[1])))
-            if len(keys) > 4 * NODES:
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
-                keys, counts = keys[:0], counts[:0]
-    # two entries that are no windows: training texts, and bytes of text
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.append(keys.view(np.int64), [-1, -2])), pa.array(np.append(counts, [ends, size]))], ["key", "count"])
-
-
-def _dealt(parts: int, model):
-    """Per run of texts and part: its distinct words, and how often each text has each; the first part has all texts' model scores."""
-    trie: list[PartialMatches] = []
+        docs, train = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+        for at, data, offsets in text_slices(batch.column(1)):
+            flat, start = plain_bytes(data, offsets)
+            held.append((docs[at:at + len(offsets) - 1], train[at:at + len(offsets) - 1], flat, np.diff(start)))
+            if sum(len(h[2]) for h in held) >= BUNDLE_BYTES:
+                yield row()
+    if held:
+        yield row()
 
+
+def _slices(size: np.ndarray, flat: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts of a bundle a few megabytes at a time: first text, bytes, and where each text starts."""
+    start = np.concatenate(([0], np.cumsum(size)))
+    return text_slices(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(start), pa.py_buffer(flat)]))
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bundle's distinct words and windows, and how often its training texts have them."""
+    for batch in batches:
+        for bundle, train, size, flat in zip(*(c.to_pylist() for c in batch.columns)):
+            train = np.frombuffer(train, bool)
+            found: tuple[list, list] = [], []
+            for at, data, start in _slices(np.frombuffer(size, np.int64), np.frombuffer(flat, np.uint8)):
+                learn = train[at:at + len(start) - 1]
+                words, first = word_hashes(data, start)
+                for kind, keys, sizes in ((0, windows(data, start), np.diff(start)), (1, words, np.diff(first))):
+                    used = np.repeat(learn, sizes)
+                    found[kind].append(np.unique(keys[used], return_counts=True))
+                    other = np.unique(keys[~used])
+                    found[kind].append((other, np.zeros(len(other), np.int64)))
+            for kind in (0, 1):
+                keys, used = _merged(*(np.concatenate(c) for c in zip(*found[kind])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), bundle)), pa.array(np.full(len(keys), bool(kind))), pa.array(keys.view(np.int64)), pa.array(used)],
+                    ["bundle", "word", "key", "used"])
+
+
+def _measured(short):
+    """Log likelihoods of windows, which come sorted by their last ``SHORT + 1`` context bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not trie:
-            trie.append(PartialMatches(*model.value))
+        few = PartialMatches(*short.value, SHORT)
+
+        def values(key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+            model = PartialMatches(key[count > 0], count[count > 0], short=few)
+            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(model.measure(key))], ["key", "value"])
+
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            ids, docs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            train = batch.column(3).to_numpy(zero_copy_only=False)
-            for row, data, offsets in text_slices(batch.column(2)):
-                first, distinct, spelled, place = distinct_words(data, offsets)
-                text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-                pair, times = np.unique(text * max(1, len(distinct)) + place, return_counts=True)
-                text, word = np.divmod(pair, max(1, len(distinct)))
-                used = np.bincount(word, times * train[row + text], len(distinct)).astype(np.int64)
-                part = (distinct >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-                cut = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))    # hashes are sorted
-                of = part[word].astype(np.int64) if len(word) else word
-                order = np.argsort(of, kind="stable")
-                ends = np.searchsorted(of[order], np.arange(parts + 1))
-                flat, start = plain_bytes(data, offsets)
-                score = np.add.reduceat(trie[0].scores(windows(flat, start)), start[:-1])
-                for p in range(parts):
-                    a, b, mine = cut[p], cut[p + 1], order[ends[p]:ends[p + 1]]
-                    texts, at = np.unique(text[mine], return_inverse=True)
-                    if not p:
-                        texts, at = np.arange(len(score)), text[mine]
-                    if len(texts):
-                        yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32())] + [pa.array([x.tobytes()], pa.binary()) for x in (
-                            ids[row + texts], docs[row + texts], score if not p else np.zeros(len(texts)), distinct[a:b], used[a:b],
-                            at.astype(np.uint32), (word[mine] - a).astype(np.uint32), times[mine].astype(np.uint32))],
-                            ["part", "rows", "docs", "score", "words", "used", "text", "word", "times"])
+            held.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+            if sum(len(k) for k, _ in held) < MEASURED:
+                continue
+            key, count = (np.concatenate(c) for c in zip(*held))
+            near = key >> np.uint64(8) & _BELOW[SHORT + 1]
+            cut = len(key) - int((near[::-1] != near[-1]).argmax()) if near[0] != near[-1] else 0
+            if cut:
+                yield values(key[:cut], count[:cut])
+            held = [(key[cut:], count[cut:])]
+        if held:
+            yield values(*(np.concatenate(c) for c in zip(*held)))
     return run
 
 
-def _summed(group: pa.Table) -> pa.Table:
-    """Sums of one part's words over the texts, and a row with the part's token and word counts."""
-    runs = group.to_pylist()
-    words = [np.frombuffer(r["words"], np.uint64) for r in runs]
-    distinct, count = _merged(np.concatenate(words), np.concatenate([np.frombuffer(r["used"], np.int64) for r in runs]))
-    out = [(np.array([-1]), np.array([0]), *(np.array([float(x)]) for x in (count.sum(), (count > 0).sum(), 0, 0)))]
-    for hashes, r in zip(words, runs):
-        rows = np.frombuffer(r["rows"], np.int64)
-        text, word, times = (np.frombuffer(r[k], np.uint32).astype(np.int64) for k in ("text", "word", "times"))
-        seen = counts_of((distinct, count), hashes)[word] if len(word) else word
-        out.append((rows, np.frombuffer(r["docs"], np.int64), *(np.bincount(text, times * v, len(rows)) for v in (1, seen > 0, np.log10(seen + 1))),
-                    np.frombuffer(r["score"], float)))
-    columns = [np.concatenate(c) for c in zip(*out)]
-    return pa.table(dict(zip(("row", "doc_id", "tokens", "known", "base", "score"), columns)))
+def _summed(bundle: pa.Table, found: pa.Table) -> pa.Table:
+    """Sums over the words and windows of each text in a bundle."""
+    row = {k: v[0] for k, v in bundle.to_pydict().items()}
+    docs, size = (np.frombuffer(row[k], np.int64) for k in ("docs", "size"))
+    is_word, key, value = (found[k].to_numpy() for k in ("word", "key", "value"))
+    tables = []
+    for mine in (~is_word, is_word):
+        keys = key[mine].view(np.uint64)
+        order = np.argsort(keys)
+        tables.append((keys[order], value[mine][order]))
+    out = []
+    for _, data, start in _slices(size, np.frombuffer(row["flat"], np.uint8)):
+        words, first = word_hashes(data, start)
+        seen = _values_of(*tables[1], words) if len(words) else np.zeros(0)
+        text = np.repeat(np.arange(len(start) - 1), np.diff(first))
+        out.append((np.diff(first), *(np.bincount(text, v, len(start) - 1) for v in (seen > 0, np.log10(seen + 1))),
+                    np.add.reduceat(_values_of(*tables[0], windows(data, start)), start[:-1])))
+    return pa.table(dict(zip(("doc_id", "tokens", "known", "base", "score"), (docs, *(np.concatenate(c).astype(float) for c in zip(*out))))))
 
 
 def text_likelihoods(docs: DataFrame, train: Column) -> DataFrame:
@@ -220,40 +246,35 @@ def text_likelihoods(docs: DataFrame, train: Column) -> DataFrame:
     Returns, per input row, ``doc_id``, ``n_tokens`` (words and the text's end),
     ``n_known`` (those that training texts have), ``train_tokens``, ``base_score`` (log10
     likelihood by word frequencies with one added to each count) and ``score`` (log10
-    likelihood by the trie).  Letters A-Z are lower-cased.  A null text is an empty one.
-    If the trie outgrows its bound, its rarest entries are left to shorter contexts.
+    likelihood by the byte contexts).  Letters A-Z are lower-cased.  A null text is an empty one.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-    counted = stored(rows.select("text", "train").mapInArrow(_training_windows, "key long, count long")
-                     .groupBy("key").agg(F.sum("count").alias("count")), "windows")
-    facts = dict(counted.where("key < 0").collect())
-    ends, size = facts.get(-1) or 0, facts.get(-2) or 0
-    kept = counted.where("key >= 0")
-    # the largest whole class of counts that keeps the trie in its bounds
-    least, held = 0, 0
-    for level, n in sorted(kept.groupBy(F.floor(F.log2("count")).alias("level")).count().collect(), reverse=True):
-        held += n
-        if held > NODES:
-            least = 2 ** (level + 1)
-            break
-    trie = kept.where(F.col("count") >= least).toArrow()
-    model = docs.sparkSession.sparkContext.broadcast((trie["key"].to_numpy().view(np.uint64), trie["count"].to_numpy()))
-
-    # ids tell rows apart within this one pass; nothing is joined back by them
-    numbered = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    parts = max(4, -(-size // PART_BYTES))
-    sums = stored(numbered.select("row", "doc_id", "text", "train").mapInArrow(
-        _dealt(parts, model), "part int, rows binary, docs binary, score binary, words binary, used binary, text binary, word binary, times binary")
-        .groupBy("part").applyInArrow(_summed, "row long, doc_id long, tokens double, known double, base double, score double"), "sums")
-    total = sums.where("row < 0").agg(F.sum("tokens"), F.sum("known")).first()
-    tokens, words = int(total[0] or 0) + ends, int(total[1] or 0) + (ends > 0)
-    per_row = sums.where("row >= 0").groupBy("row", "doc_id").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
+    bundles = stored(rows.mapInArrow(_bundled, "trained long, docs binary, train binary, size binary, flat binary")
+                     .withColumn("bundle", F.monotonically_increasing_id()), "bundles")
+    entries = stored(bundles.select("bundle", "train", "size", "flat").mapInArrow(
+        _entries, "bundle long, word boolean, key long, used long"), "entries")
+    counted = stored(entries.groupBy("word", "key").agg(F.sum("used").alias("count")), "counts")
+    seen = counted.where("count > 0")
+    ends = bundles.agg(F.sum("trained")).first()[0] or 0
+    total = seen.where("word").agg(F.sum("count"), F.count("*")).first()
+    tokens, words = int(total[0] or 0) + ends, total[1] + (ends > 0)
+
+    few = (seen.where("not word").groupBy(F.col("key").bitwiseAND(F.lit(int(_BELOW[SHORT + 1]))).alias("key"))
+           .agg(F.sum("count").alias("count")).toArrow())
+    short = docs.sparkSession.sparkContext.broadcast((few["key"].to_numpy().view(np.uint64), few["count"].to_numpy()))
+    near = F.shiftright("key", 8).bitwiseAND(F.lit(int(_BELOW[SHORT + 1])))
+    values = (counted.where("not word").select("key", "count", near.alias("near")).repartition("near").sortWithinPartitions("near")
+              .select("key", "count").mapInArrow(_measured(short), "key long, value double").select(F.lit(False).alias("word"), "key", "value")
+              .unionByName(counted.where("word").select("word", "key", F.col("count").cast("double").alias("value"))))
+    found = entries.join(values, ["word", "key"]).select("bundle", "word", "key", "value")
+    sums = (bundles.select("bundle", "docs", "size", "flat").groupBy("bundle").cogroup(found.groupBy("bundle"))
+            .applyInArrow(_summed, "doc_id long, tokens double, known double, base double, score double"))
     n = F.col("tokens") + 1
-    return (per_row.select(
+    return sums.select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), n.cast("long").alias("n_tokens"), (F.col("known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + float(np.log10(ends + 1)) - n * float(np.log10(tokens + words + 1))).alias("base_score"),
-        "score"))
+        "score")
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
