@@ -120,6 +120,16 @@ def test_passages_are_found_and_one_copy_stays(docs, texts):
     assert left[len(texts) - 1] != spelled(texts[-1])
 
 
+def test_passages_are_found_among_many_partial_copies(spark):
+    rng = np.random.default_rng(7)
+    lines = [" ".join(f"a{n}{i}" for i in range(20)) for n in "wxy"]        # the suffix kept starts in the middle line
+    rows = [" ".join((words(rng, 9, 10**6), *part, words(rng, 9, 10**6))) for part in [lines] * 2 + [lines[:2]] * 500 + [lines[1:]] * 500]
+    order = rng.permutation(len(rows)).tolist()
+    made = spark.createDataFrame([(i, rows[k]) for i, k in enumerate(order)], "doc_id long, text string")
+    found = {(r["doc_id"], r["start"], r["stop"]) for r in passages.repeated_passages(made).collect()}
+    assert found == {(order.index(k), 9, 69) for k in (0, 1)}
+
+
 def test_base_scores_equal_word_counts(docs, texts):
     rows = likelihood.text_likelihoods(docs.where("doc_id != 1"), F.col("doc_id") % 3 != 0).collect()
     train = [w for i, t in enumerate(texts) if i % 3 and i != 1 for w in [*spelled(t), None]]

@@ -2,15 +2,14 @@
 
 Of all suffixes only those are kept that start where the text itself says so: at the
 word run whose hash is least among its neighbours.  Any two copies of a passage
-choose the same places in it.  The kept suffixes that share their first words are
-sorted by what follows, and each is compared with its neighbours only, extending the
-match to the right and to the left.  A second sort by what comes before finds the
-neighbours that agree longest on the left.
+choose the same places in it.  A copy has more than half its words on one side of such
+a place, so places whose surroundings recur on neither side are left out.  Around the
+others, every stretch of the least length that holds the place is hashed, and equal
+stretches meet by their hash, however many texts have them.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.llm.tables import stored
-from tillflow.llm.text import mix, text_slices, word_hashes, word_spans
+from tillflow.llm.text import mix, powers, text_slices, word_hashes, word_spans
 
 WORDS = 50      # shortest passage
 RUN = 5         # words that kept suffixes are found by
-NEIGHBOURS = 4  # suffixes on either side that one is compared with
 
 _SCALE = mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -34,129 +32,82 @@ def _row_words(texts: pa.Array) -> Iterator[np.ndarray]:
             yield words[a:b]
 
 
-def chosen_places(words: np.ndarray, least: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions at which a passage of ``least`` words keeps a suffix, and the hash of the run there."""
+def chosen_places(words: np.ndarray, least: int = WORDS) -> np.ndarray:
+    """For each stretch of ``least`` words, the position in it at which a suffix is kept."""
     count = len(words) - RUN + 1
     width = least - RUN + 1
     if count < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64)
     runs = np.zeros(count, np.uint64)
     for k in range(RUN):
         runs += words[k:k + count] * _SCALE[k]
-    runs = mix(runs)
-    lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(axis=1) + np.arange(count - width + 1)
-    at = np.unique(lowest)
-    return at, runs[at]
+    return np.lib.stride_tricks.sliding_window_view(mix(runs), width).argmin(axis=1) + np.arange(count - width + 1)
 
 
-def _suffixes(least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [chosen_places(w, least) for w in _row_words(batch.column(2))]
-            size = [len(at) for at, _ in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([h for _, h in found]).view(np.int64)),
-                 *(pa.array(np.repeat(batch.column(k).to_numpy(), size)) for k in (0, 1)),
-                 pa.array(np.concatenate([at for at, _ in found]).astype(np.int32))], ["run", "doc_id", "text_hash", "at"])
-    return run
+def stretch_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive words."""
+    up, back = powers(len(words) + 1)
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[:-1])))
+    return mix((total[size:] - total[:-size]) * back[:len(total) - size])
 
 
-def _with_surroundings(least: int):
-    """The words on either side of each place, nearest first, as bytes that sort and compare word by word."""
+def _placed(key: list[np.ndarray], batch: pa.RecordBatch, at: list[np.ndarray]) -> pa.RecordBatch:
+    size = [len(x) for x in at]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([np.zeros(0, np.uint64), *key]).view(np.int64)),
+         *(pa.array(np.repeat(batch.column(k).to_numpy(), size)) for k in (0, 1)),
+         pa.array(np.concatenate([np.zeros(0, np.int64), *at]).astype(np.int32))], ["key", "doc_id", "text_hash", "at"])
+
+
+def _suffixes(least: int):
+    """Each kept place with the hashes of what follows and of what leads up to it."""
+    half = (least + RUN) // 2
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs, ids, hashes, places, after, before = [], [], [], [], [], []
-            for doc, text, kept, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                              batch.column(3).to_pylist(), _row_words(batch.column(2))):
-                short = (words >> np.uint64(32)).astype(">u4")
-                for place in kept:
-                    at = place["at"]
-                    runs.append(place["run"])
-                    ids.append(doc)
-                    hashes.append(text)
+            keys, places = [], []
+            for words in _row_words(batch.column(2)):
+                at = np.unique(chosen_places(words, least))
+                if len(at):
+                    near = stretch_hashes(words, half)
+                    after, before = at[at < len(near)], at[at >= half - RUN]
+                    keys.append(np.concatenate((near[after], ~near[before + RUN - half])))
+                    places.append(np.concatenate((after, before)))
+                else:
+                    keys.append(np.zeros(0, np.uint64))
                     places.append(at)
-                    after.append(short[at:at + least].tobytes())
-                    before.append(short[max(0, at - least):at][::-1].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs, pa.int64()), pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()),
-                 pa.array(places, pa.int32()), pa.array(after, pa.binary()), pa.array(before, pa.binary())],
-                ["run", "doc_id", "text_hash", "at", "after", "before"])
+            yield _placed(keys, batch, places)
     return run
 
 
-def _agreeing(a: bytes, b: bytes) -> int:
-    """Leading words that two surroundings have in common."""
-    if a == b:
-        return len(a) // 4
-    n = min(len(a), len(b)) // 4
-    differ = np.frombuffer(a, np.uint32, n) != np.frombuffer(b, np.uint32, n)
-    return int(differ.argmax()) if differ.any() else n
-
-
-def _neighbours(least: int):
-    """Compare each suffix with the few before it; rows come sorted.  Matching ones form a chain.
-
-    The nearest neighbour agrees longest on the side sorted by.  Farther ones are
-    looked at only while a suffix could extend more to either side.
-    """
+def _stretches(least: int):
+    """The stretches of ``least`` words around the places that a text comes with."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: deque[dict] = deque()
-
-        def spans(keep: int) -> Iterator[tuple[int, int, int, int, int]]:
-            while len(held) > keep:
-                row = held.popleft()
-                if row["left"] + row["right"]:
-                    yield row["chain"], row["doc_id"], row["text_hash"], row["at"] - row["left"], row["at"] + row["right"]
-        out: list[tuple[int, int, int, int, int]] = []
         for batch in batches:
-            for row in batch.to_pylist():
-                if held and held[-1]["run"] != row["run"]:
-                    out += spans(0)
-                place = row["doc_id"], row["text_hash"], row["at"]
-                if held and place == (held[-1]["doc_id"], held[-1]["text_hash"], held[-1]["at"]):
-                    continue
-                row |= {"left": 0, "right": 0, "chain": hash((row["run"], *place))}
-                for other in reversed(held):
-                    right, left = _agreeing(other["after"], row["after"]), _agreeing(other["before"], row["before"])
-                    if left + right >= least:
-                        if not row["left"] + row["right"]:
-                            row["chain"] = other["chain"]
-                        for x in (row, other):
-                            x["left"], x["right"] = max(x["left"], left), max(x["right"], right)
-                    if 4 * row["left"] == len(row["before"]) and 4 * row["right"] == len(row["after"]):
-                        break
-                held.append(row)
-                out += spans(NEIGHBOURS)
-            if out:
-                yield _span_batch(out)
-                out = []
-        if out := list(spans(0)):
-            yield _span_batch(out)
+            keys, places = [], []
+            for words, kept in zip(_row_words(batch.column(2)), batch.column(3)):
+                at = np.flatnonzero(np.isin(chosen_places(words, least), kept.values.to_numpy()))
+                keys.append(stretch_hashes(words, least)[at])
+                places.append(at)
+            yield _placed(keys, batch, places)
     return run
 
 
-def _span_batch(rows: list[tuple[int, int, int, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                      ["chain", "doc_id", "text_hash", "start", "stop"])
-
-
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Overlapping spans of one text and kind become one."""
-    for batch in batches:
-        out = []
-        for doc, text, first, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            begin = end = None
-            for s in sorted((s["start"], s["stop"]) for s in spans):
-                if end is None or s[0] > end:
-                    if end is not None:
-                        out.append((doc, text, first, begin, end))
-                    begin, end = s
-                end = max(end, s[1])
-            out.append((doc, text, first, begin, end))
-        if out:
+def _joined(least: int):
+    """Overlapping stretches of one text and kind become one span."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(3)
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            at = lists.flatten().to_numpy().astype(np.int64)
+            order = np.lexsort((at, row))
+            row, at = row[order], at[order]
+            new = np.append(True, (np.diff(row) > 0) | (np.diff(at) > least))[:len(at)]
+            of = pa.array(row[new])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()))],
+                [*(batch.column(k).take(of) for k in range(3)), pa.array(at[new]), pa.array(at[np.append(new[1:], True)[:len(at)]] + least)],
                 ["doc_id", "text_hash", "first", "start", "stop"])
+    return run
 
 
 def repeated_passages(documents: DataFrame, least: int = WORDS) -> DataFrame:
@@ -170,24 +121,19 @@ def repeated_passages(documents: DataFrame, least: int = WORDS) -> DataFrame:
     """
     docs = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
             .where("doc_id is not null and text is not null"))
-    suffixes = stored(docs.mapInArrow(_suffixes(least), "run long, doc_id long, text_hash long, at int"), "suffixes")
+    row = "key long, doc_id long, text_hash long, at int"
     place = F.struct("doc_id", "text_hash", "at")
-    again = suffixes.groupBy("run").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x < y").select("run")
-    kept = (suffixes.join(again, "run").groupBy("doc_id", "text_hash")
-            .agg(F.collect_set(F.struct("run", "at")).alias("kept")))
-    around = stored(docs.join(kept, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "kept").mapInArrow(
-        _with_surroundings(least), "run long, doc_id long, text_hash long, at int, after binary, before binary"), "around")
-    dealt = around.repartition("run")
-    ties = ["doc_id", "text_hash", "at"]
-    spans = [dealt.sortWithinPartitions("run", *order, *ties).mapInArrow(
-        _neighbours(least), "chain long, doc_id long, text_hash long, start long, stop long")
-        for order in (["after", "before"], ["before", "after"])]
-    found = stored(spans[0].withColumn("side", F.lit(0)).unionByName(spans[1].withColumn("side", F.lit(1))), "spans")
-    place = F.struct("doc_id", "text_hash", "start")
-    keeper = found.groupBy("side", "chain").agg(F.min(place).alias("keeper"))
-    return (found.join(keeper, ["side", "chain"]).withColumn("first", F.col("keeper") == place)
-            .groupBy("doc_id", "text_hash", "first").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-            .mapInArrow(_joined, "doc_id long, text_hash long, first boolean, start long, stop long"))
+
+    def again(places: DataFrame) -> DataFrame:
+        return places.groupBy("key").agg(F.min(place).alias("keeper"), F.max(place).alias("last")).where("keeper < last").select("key", "keeper")
+
+    suffixes = stored(docs.mapInArrow(_suffixes(least), row), "suffixes")
+    kept = suffixes.join(again(suffixes), "key").groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("kept"))
+    stretches = stored(docs.join(kept, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "kept")
+                       .mapInArrow(_stretches(least), row), "stretches")
+    return (stretches.join(again(stretches), "key").withColumn("first", F.col("keeper") == place)
+            .groupBy("doc_id", "text_hash", "first").agg(F.collect_list("at").alias("at"))
+            .mapInArrow(_joined(least), "doc_id long, text_hash long, first boolean, start long, stop long"))
 
 
 def _cut(text: str, spans: list[dict]) -> str:
