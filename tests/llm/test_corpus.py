@@ -130,6 +130,21 @@ def test_passages_are_found_among_many_partial_copies(spark):
     assert found == {(order.index(k), 9, 69) for k in (0, 1)}
 
 
+def test_each_repeated_passage_stays_whole_somewhere(spark):
+    rng = np.random.default_rng(8)
+    one, more = words(rng, 50, 10**6), words(rng, 60, 10**6)
+    long = words(rng, 80, 10**6).split()
+    made = [one, f"{one} {more}", f"{one} {more}", *(" ".join(long[i:i + 60]) for i in range(0, 20, 4))]
+
+    def stretches(texts):
+        return [tuple(t.split()[p:p + 50]) for t in texts for p in range(len(t.split()) - 49)]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in passages.without_repeats(rows).collect()}
+    every = stretches(made)
+    assert {s for s in every if every.count(s) > 1} <= set(stretches(left.values()))
+    assert 2 not in left and len(left[1].split()) < 110
+
+
 def test_base_scores_equal_word_counts(docs, texts):
     rows = likelihood.text_likelihoods(docs.where("doc_id != 1"), F.col("doc_id") % 3 != 0).collect()
     train = [w for i, t in enumerate(texts) if i % 3 and i != 1 for w in [*spelled(t), None]]

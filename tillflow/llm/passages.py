@@ -139,20 +139,23 @@ def repeated_passages(documents: DataFrame, least: int = WORDS) -> DataFrame:
 def _cut(text: str, spans: list[dict]) -> str:
     data = np.frombuffer(text.encode(), np.uint8)
     at = np.append(word_spans(data, np.array([0, len(data)]))[0], len(data))
-    keep = np.ones(len(data), bool)
-    for s in spans:
-        keep[at[s["start"]]:at[min(s["stop"], len(at) - 1)]] = False
-    return data[keep].tobytes().decode("utf-8", "replace")
+    keep = np.ones(len(at) - 1, bool)
+    for s in sorted(spans, key=lambda s: s["first"]):       # copies to keep have the last say
+        keep[s["start"]:s["stop"]] = s["first"]
+    return data[np.append(np.ones(at[0], bool), np.repeat(keep, np.diff(at)))].tobytes().decode("utf-8", "replace")
 
 
 def without_repeats(documents: DataFrame, least: int = WORDS) -> DataFrame:
     """``documents`` with every repeated passage left in its first place only.
 
+    Each stretch of ``least`` words that is cut somewhere stays whole in its first place.  So
+    words of a later copy stay where they also belong to the first copy of another passage.
     Columns and other texts stay as they are; a text of which nothing is left goes.
     """
-    drop = (repeated_passages(documents, least).where(~F.col("first"))
+    drop = (repeated_passages(documents, least)
             .groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__hash"))
-            .agg(F.collect_list(F.struct("start", "stop")).alias("__spans")))
+            .agg(F.collect_list(F.struct("first", "start", "stop")).alias("__spans"))
+            .where(F.exists("__spans", lambda s: ~s["first"])))
     columns, at = documents.columns, documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
