@@ -35,7 +35,8 @@ def folded(leaf: Column, path: Column) -> Column:
 def _climbed(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
     """``nodes`` with their ``path`` through the next ``levels`` levels; ``top`` is the last level's node, on its first row."""
     over = "OVER (PARTITION BY tree, block ORDER BY at"
-    rows = nodes.selectExpr("*", f"at div {fanout ** levels} AS block", "digest AS top")
+    # A join before may have left each tree in one partition, which would do for the windows.
+    rows = nodes.selectExpr("*", f"at div {fanout ** levels} AS block", "digest AS top").repartition("tree", "block")
     for level in range(levels):
         apart = fanout ** level
         slot = f"at div {apart} % {fanout}"
