@@ -38,7 +38,7 @@ def run(base_raw, base_orders, base_items, base_payments, base_feedback, events)
         eid = ev["event_id"].lower() if ev.get("event_id") else None
         off = ev.get("offset")
         if eid is not None and off is not None:
-            if any(o != off for o in stored_ids.get(eid, ())) or any(o != off for o in seen.get(eid, ())):
+            if min(stored_ids[eid]) != off if eid in stored_ids else seen.setdefault(eid, off) != off:
                 reasons.add("event_id_reused")
         p = ev.get("payload") or {}
         et = ev["event_type"]
@@ -46,8 +46,6 @@ def run(base_raw, base_orders, base_items, base_payments, base_feedback, events)
         if et in ("order_item_added", "payment_captured") or (et == "feedback_submitted" and oid):
             if oid is not None and oid not in known and "order_id_not_uuid" not in reasons:
                 reasons.add("order_missing")
-        if eid is not None and off is not None:
-            seen.setdefault(eid, set()).add(off)
         if reasons:
             quarantine[i] = reasons
             continue

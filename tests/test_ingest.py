@@ -52,6 +52,7 @@ def capture_events():
     add(envelope(29, *feedback("FB7", None, 3, 7, t(10, 3, 1))))    # feedback without order
     add(envelope(30, *order("O9", "takeout", "LOC-ON-005", t(10, 3, 2)), event_id=uid("E30")))
     add(envelope(31, *order("O10", "takeout", "LOC-ON-005", t(10, 3, 2)), event_id=uid("E30")))
+    add(envelope(30, *order("O9", "takeout", "LOC-ON-005", t(10, 3, 2)), event_id=uid("E30")))   # first offset again
     unknown = envelope(32, "kitchen_ticket_printed", {"station": "grill"})
     unknown["partition_key"] = None
     add(unknown)

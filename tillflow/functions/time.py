@@ -23,6 +23,12 @@ def utc_trunc(unit: str, col: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
+def utc_date(col: Column | str) -> Column:
+    """The UTC date of ``col``."""
+    micros = F.unix_micros(F.col(col) if isinstance(col, str) else col)
+    return F.date_from_unix_date(F.floor(micros / F.lit(_UNIT_MICROS["day"])).cast("int"))
+
+
 def utc_hour(col: Column | str) -> Column:
     """Hour of day (0-23) of ``col`` in UTC."""
     micros = F.unix_micros(F.col(col) if isinstance(col, str) else col)

@@ -32,16 +32,18 @@ import dataclasses
 import datetime as dt
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.images import ORDER_IMAGE_FIELDS, PAYMENT_IMAGE_FIELDS, row_image
+from tillflow.functions.time import utc_date
 from tillflow.functions.values import is_uuid
 from tillflow.operators.events import KNOWN_TYPES, payload_reasons, with_typed_payload
 from tillflow.operators.indexing import with_sequence
@@ -49,6 +51,7 @@ from tillflow.operators.joins import left_join_keyed
 from tillflow.schemas import (
     AUDIT_LOG, EVENTS_RAW, FEEDBACK, ORDER_ITEMS, ORDERS, ORDERS_TABLE, PAYMENTS, PAYMENTS_TABLE,
 )
+from tillflow.session import remove_work_dir
 from tillflow.sources.sse import capture_violations, decode_capture
 from tillflow.sources.tables import read_table
 
@@ -106,18 +109,29 @@ CHANGE_SCHEMAS = {
         T.StructField("raw_rows_added", T.LongType()),
         T.StructField("execution_time_seconds", T.DoubleType()),
         T.StructField("started_at", T.TimestampType()),
-        T.StructField("audit_max_id", T.LongType())])),
+        T.StructField("audit_max_id", T.LongType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("unknown_type_events", T.LongType()),
+        T.StructField("last_file", T.StringType()),
+        T.StructField("last_line_no", T.LongType())])),
 }
 
 
 @dataclasses.dataclass
 class BatchResult:
-    """Counts of one applied batch."""
+    """Counts of one applied batch, or of the batches of one run, and the place of its last event.
+
+    ``events_processed`` also counts the reported non-object data lines, ``events`` does not.
+    """
     batch_id: int
     events_processed: int
     events_rejected: int
     raw_rows_added: int
     execution_time_seconds: float
+    events: int = 0
+    unknown_type_events: int = 0
+    last_file: str | None = None
+    last_line_no: int | None = None
 
 
 class IngestStore:
@@ -155,19 +169,23 @@ class IngestStore:
         return _has(self.spark, self.path(name))
 
     def _base_order_index(self) -> DataFrame:
-        """Order ids known before any batch: stored orders and raw order_created events."""
-        orders = self.base("dining_orders").select(F.lower("order_id").alias("order_id"))
+        """Order ids known before any batch: ``stored`` orders, and those of raw order_created events with their last ``logged_at``."""
+        never = F.lit(None).cast("timestamp")
+        orders = self.base("dining_orders").select(F.lower("order_id").alias("order_id"), F.lit(True).alias("stored"),
+                                                   never.alias("logged_at"))
         raw_created = (self.base("events_raw").where(F.col("event_type") == "order_created")
-                       .select(F.lower(F.get_json_object("payload", "$.order_id")).alias("order_id"))
+                       .select(F.lower(F.get_json_object("payload", "$.order_id")).alias("order_id"), F.lit(False).alias("stored"),
+                               F.coalesce("ingested_at", F.lit(_NO_EXPIRY)).alias("logged_at"))
                        .where(F.col("order_id").isNotNull()))
-        return orders.unionByName(raw_created).distinct()
+        return (orders.unionByName(raw_created).groupBy("order_id")
+                .agg(F.max("stored").alias("stored"), F.max("logged_at").alias("logged_at")))
 
     # -- reads ------------------------------------------------------------
     def base(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_root, name)
 
-    def changes(self, name: str, before: int | None = None) -> DataFrame:
-        """Committed rows of change table ``name`` (of batches below ``before``)."""
+    def changes(self, name: str, before: int | None = None, of: Column | None = None) -> DataFrame:
+        """Committed rows of change table ``name``: of batches below ``before`` and whose commit row fits ``of``."""
         if not self.has_commits():
             return self.spark.createDataFrame([], CHANGE_SCHEMAS[name])
         df = self.spark.read.schema(CHANGE_SCHEMAS[name]).parquet(self.path(name))
@@ -175,44 +193,118 @@ class IngestStore:
         if before is not None:
             df = df.where(F.col("batch_id") < before)
             commits = commits.where(F.col("batch_id") < before)
+        if of is not None:
+            commits = commits.where(of)
         if name == "commits":
             return df
         return df.join(commits.select("batch_id").distinct(), "batch_id", "left_semi")
 
+    def custom_table(self, name: str) -> DataFrame:
+        """Rows that custom handlers gave for table ``name``, of committed batches only."""
+        rows = self.spark.read.parquet(f"{self.path('custom')}/{name}")
+        return rows.join(self.changes("commits").select("batch_id"), "batch_id", "left_semi").drop("batch_id")
+
+    # The raw log is the base table as delivered, or after the first retention that deletes
+    # something a list of live partitions, one per ingestion day; and the live batches.  All
+    # rows of a batch were ingested at once, so a batch expires whole and is never rewritten.
     def raw_log(self, before: int | None = None) -> DataFrame:
-        """The raw event log: the table it was last switched to (at first the base table) plus committed new rows."""
+        """The raw event log as it stands: what retention and resets have left, and the rows of later batches."""
         version = self._raw_version()
-        added = self.changes("raw", before)
-        if version is None:
-            return self.base("events_raw").unionByName(added.drop("batch_id"))
-        return (self.spark.read.schema(EVENTS_RAW).parquet(version["path"])
-                .unionByName(added.where(F.col("batch_id") > version["through_batch"]).drop("batch_id")))
+        added = self.changes("raw", before, _live(version)).drop("batch_id")
+        return self._stored_raw(version).unionByName(added)
 
-    def _raw_version(self):
+    def _stored_raw(self, version: Row | None) -> DataFrame:
+        if version is None or version["partitions"] is None:
+            return self.base("events_raw")
+        if not version["partitions"]:
+            return self.spark.createDataFrame([], EVENTS_RAW)
+        return self.spark.read.schema(EVENTS_RAW).parquet(*(p["path"] for p in version["partitions"]))
+
+    def _raw_version(self) -> Row | None:
         if not _has(self.spark, self.path("raw_versions")):
             return None
         versions = self.spark.read.schema(_RAW_VERSION).parquet(self.path("raw_versions"))
         return versions.orderBy(F.col("version").desc()).first()
 
+    def _switch(self, last: Row | None, **changed) -> None:
+        """Write the next version row of the raw log.  Earlier partitions stay, so queries reading them finish."""
+        row = last.asDict() if last else {"version": -1, "through_batch": -1, "run": 0, "run_start": 0}
+        row |= changed | {"version": row["version"] + 1}
+        self.spark.createDataFrame([tuple(row.get(f) for f in _RAW_VERSION.names)], _RAW_VERSION) \
+            .write.mode("overwrite").parquet(f"{self.path('raw_versions')}/switch={row['version']}")
+
     def run(self) -> tuple[int, int]:
         """Number of the current run, and its first batch id; a reset of the raw log starts a new run."""
         version = self._raw_version()
         return (0, 0) if version is None else (version["run"], version["run_start"])
 
-    def switch_raw_log(self, log_rows: DataFrame, new_run: bool = False) -> None:
-        """Write ``log_rows`` as the next version of the raw log and read the log from there on.
+    def reset_raw_log(self) -> None:
+        """Empty the raw log and start a new run; batches that commit from now on belong to it."""
+        last, through = self._raw_version(), self.last_committed_batch()
+        self._switch(last, partitions=[], through_batch=through, deleted_before=None,
+                     run=(last["run"] if last else 0) + 1, run_start=through + 1)
 
-        Earlier versions stay in place, so queries already reading them finish.
+    def expire_raw_log(self, bound: dt.datetime) -> tuple[int, int]:
+        """Delete the raw rows ingested before ``bound``; returns how many went and how many are left.
+
+        Days and batches that lie wholly before the bound leave the list of live ones, and only the
+        day that the bound cuts is written anew.  When nothing is old enough, nothing is written.
+        A batch that commits meanwhile stays: only batches up to the last one committed at the
+        start are judged.
         """
         last, through = self._raw_version(), self.last_committed_batch()
-        version = 0 if last is None else last["version"] + 1
-        run, start = (0, 0) if last is None else (last["run"], last["run_start"])
-        if new_run:
-            run, start = run + 1, through + 1
+        old = F.col("started_at") < F.lit(bound)
+        batches = self.changes("commits", through + 1).where(F.lit(True) if last is None else _live(last)).agg(
+            F.coalesce(F.sum(F.when(old, F.col("raw_rows_added"))), F.lit(0)).alias("gone"),
+            F.coalesce(F.sum("raw_rows_added"), F.lit(0)).alias("all")).first()
+        parts, gone, kept = self._expired_days(last, bound)
+        gone, kept = gone + batches["gone"], kept + batches["all"] - batches["gone"]
+        if gone:
+            before = last["deleted_before"] if last else None
+            self._switch(last, partitions=parts, through_batch=through, deleted_before=max(bound, _utc(before)) if before else bound)
+        return int(gone), int(kept)
+
+    def _expired_days(self, last: Row | None, bound: dt.datetime) -> tuple[list | None, int, int]:
+        """The live partitions after ``bound``, and the rows that went and stayed."""
+        stays = ~F.coalesce(F.col("ingested_at") < F.lit(bound), F.lit(False))
+        version = last["version"] + 1 if last else 0
+        if last is None or last["partitions"] is None:
+            raw = self.base("events_raw")
+            row = raw.agg(F.count_if(~stays).alias("gone"), F.count_if(stays).alias("kept")).first()
+            return (self._write_days(raw.where(stays), version) if row["gone"] else None), row["gone"], row["kept"]
+        days, cut = [], []
+        for day in last["partitions"]:
+            if day["last"] is None or _utc(day["first"]) >= bound:
+                days.append(tuple(day))
+            elif _utc(day["last"]) >= bound:
+                cut.append(day["path"])
+        if cut:
+            days += self._write_days(self.spark.read.schema(EVENTS_RAW).parquet(*cut).where(stays), version)
+        kept = sum(day[3] for day in days)
+        return days, sum(day["rows"] for day in last["partitions"]) - kept, kept
+
+    def _write_days(self, rows: DataFrame, version: int) -> list[tuple]:
+        """Write raw rows by ingestion day; (path, first and last time, rows) of each day."""
         path = f"{self.path('raw_log')}/version={version}"
-        log_rows.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(version, path, through, run, start)], _RAW_VERSION) \
-            .write.mode("overwrite").parquet(f"{self.path('raw_versions')}/switch={version}")
+        (rows.withColumn("day", F.coalesce(utc_date("ingested_at").cast("string"), F.lit("none")))
+         .repartitionByRange("ingested_at", "event_offset").sortWithinPartitions("day", "ingested_at", "event_offset")
+         .write.mode("overwrite").partitionBy("day").parquet(path))
+        schema = T.StructType([*EVENTS_RAW.fields, T.StructField("day", T.StringType())])
+        days = (self.spark.read.schema(schema).parquet(path).groupBy("day")
+                .agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"), F.count("*").alias("rows")).collect())
+        return [(f"{path}/day={d['day']}", d["first"], d["last"], d["rows"]) for d in days]
+
+    def known_orders(self, before: int) -> DataFrame:
+        """Ids of the orders that an event of batch ``before`` may name: in the orders table, or created in the raw log."""
+        version = self._raw_version()
+        index = self.spark.read.parquet(self.path("base_order_index"))
+        if version is not None:
+            logged = F.lit(not version["run"])
+            if version["deleted_before"]:
+                logged = logged & (F.col("logged_at") >= F.lit(_utc(version["deleted_before"])))
+            index = index.where(F.col("stored") | logged)
+        return (index.select("order_id").unionByName(self.changes("order_inserts", before).select("order_id"))
+                .unionByName(self.changes("order_index", before, _live(version)).select("order_id")))
 
     def order_attributes(self, before: int | None = None) -> DataFrame:
         """Orders present in the table (money as stored in the base snapshot)."""
@@ -285,8 +377,7 @@ class IngestStore:
         if not self.has_commits():
             return None
         row = self.changes("commits").where(F.col("batch_id") == batch_id).first()
-        return None if row is None else BatchResult(batch_id, row["events_processed"], row["events_rejected"],
-                                                    row["raw_rows_added"], row["execution_time_seconds"])
+        return None if row is None else BatchResult(**{f.name: row[f.name] for f in dataclasses.fields(BatchResult)})
 
     # -- writes -----------------------------------------------------------
     def write_change(self, name: str, df: DataFrame, batch_id: int) -> None:
@@ -294,6 +385,21 @@ class IngestStore:
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
 
 
+def _utc(time: dt.datetime) -> dt.datetime:
+    """A collected timestamp, which comes in the machine's time zone, with its zone."""
+    return time.astimezone(UTC)
+
+
+def _live(version: Row | None) -> Column | None:
+    """Which commit rows belong to batches whose raw rows are in that version of the log."""
+    if version is None:
+        return None
+    live = F.col("batch_id") >= version["run_start"]
+    if version["deleted_before"]:
+        live = live & ((F.col("batch_id") > version["through_batch"]) | (F.col("started_at") >= F.lit(_utc(version["deleted_before"]))))
+    return live
+
+
 def _arrival():
     return F.struct("_file", "_line")
 
@@ -308,17 +414,18 @@ def _of_batch(stored: DataFrame, batch: DataFrame, key: str, batch_key: str | No
     return stored.join(keys, key, "left_semi")
 
 
-def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
+def validate_events(events: DataFrame, store: IngestStore, batch_id: int, work: str,
                     custom_types: tuple[str, ...] = ()) -> DataFrame:
     """Decoded events with typed fields and ``reasons`` (empty when accepted).
 
     Reasons: ``offset_not_integer``, ``event_id_not_uuid``,
     ``event_type_missing``, ``ts_invalid``, ``event_id_reused`` (the id was
-    stored or seen earlier under another offset), the payload rules of
+    first seen under another offset, in the raw log or else in this run), the payload rules of
     :func:`payload_reasons`, and ``order_missing`` for a line, payment or
     named feedback whose order is in neither the orders table, an
     ``order_created`` event of the raw log, nor an earlier accepted event.
-    Events of ``custom_types`` are checked only on their envelope.
+    Events of ``custom_types`` are checked only on their envelope.  The folder
+    ``work`` takes a table that the result reads.
     """
     env_rules = [
         F.when(F.col("offset").isNull(), F.lit("offset_not_integer")),
@@ -335,42 +442,24 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
                          F.array_compact(F.array(*env_rules)).alias("_env"),
                          F.when(builtin, payload_reasons()).otherwise(
                              F.array().cast("array<string>")).alias("_payload"))
-    typed_path = f"{store.path('work/typed')}/batch_id={batch_id}"
-    typed.write.mode("overwrite").parquet(typed_path)
-    ev = store.spark.read.parquet(typed_path)
-
-    # Event ids: stored under another offset, or seen earlier under another one.
-    pairs_now = (ev.where(F.col("_eid").isNotNull() & F.col("offset").isNotNull())
-                 .groupBy(F.col("_eid").alias("eid"), F.col("offset").alias("off"))
-                 .agg(F.min(_arrival()).alias("_a"))
-                 .select("eid", "off", F.lit(batch_id).cast("bigint").alias("first_batch"),
-                         F.col("_a._file").alias("_file"), F.col("_a._line").alias("_line")))
-    history = _of_batch(store.changes("seen_ids", batch_id).drop("batch_id"), ev, "eid", "_eid")
-    first_seen = F.struct("first_batch", "_file", "_line")
-    pairs = (history.unionByName(pairs_now).groupBy("eid", "off")
-             .agg(F.min(first_seen).alias("_first")))
-    firsts = pairs.groupBy("eid").agg(F.min_by("off", "_first").alias("_o1"),
-                                      F.min("_first").alias("_a1"))
-    seconds = (pairs.join(firsts, "eid").where(F.col("off") != F.col("_o1"))
-               .groupBy("eid").agg(F.min("_first").alias("_a2")))
+    typed.write.parquet(f"{work}/typed")
+    ev = store.spark.read.parquet(f"{work}/typed")
+
+    # Event ids: the offset an id had first holds, in the raw log or else in this run.
+    history = _of_batch(store.changes("seen_ids", batch_id, F.col("batch_id") >= store.run()[1]).drop("batch_id"), ev, "eid", "_eid")
+    seen = (history.unionByName(_seen_pairs(ev, batch_id)).groupBy("eid")
+            .agg(F.min_by("off", F.struct("first_batch", "_file", "_line")).alias("_seen")))
     stored = (_of_batch(store.raw_log(batch_id).select(F.lower("event_id").alias("eid"), "event_offset"), ev, "eid", "_eid")
-              .groupBy("eid").agg(F.min("event_offset").alias("_smin"),
-                                  F.max("event_offset").alias("_smax")))
-    ids = firsts.join(seconds, "eid", "left").join(stored, "eid", "left") \
-        .withColumnRenamed("eid", "_eid")
+              .groupBy("eid").agg(F.min("event_offset").alias("_stored")))
+    ids = seen.join(stored, "eid", "left").select(F.col("eid").alias("_eid"), F.coalesce("_stored", "_seen").alias("_first"))
     ev = left_join_keyed(ev, ids, "_eid")
-    here = F.struct(F.lit(batch_id).cast("bigint").alias("first_batch"), "_file", "_line")
-    reused = (F.col("_smin").isNotNull() & ((F.col("_smin") != F.col("offset"))
-                                            | (F.col("_smax") != F.col("offset")))) \
-        | (F.col("_o1") != F.col("offset")) | (F.col("_a2") < here)
+    reused = F.col("_first") != F.col("offset")
     ev = ev.withColumn("_idr", F.when(F.coalesce(reused, F.lit(False)), F.array(F.lit("event_id_reused")))
                        .otherwise(F.array().cast("array<string>")))
     ev = ev.withColumn("_own", F.concat("_env", "_payload", "_idr"))
 
     # Foreign keys: known orders before the batch, or an earlier accepted creation.
-    known = (_of_batch(store.spark.read.parquet(store.path("base_order_index"))
-                       .unionByName(store.changes("order_index", batch_id).drop("batch_id")),
-                       ev, "order_id", "f_order_id")
+    known = (_of_batch(store.known_orders(batch_id), ev, "order_id", "f_order_id")
              .select(F.col("order_id").alias("f_order_id"), F.lit(True).alias("_known"))
              .distinct())
     created_here = (ev.where((F.col("event_type") == "order_created") & (F.size("_own") == 0)
@@ -385,8 +474,7 @@ def validate_events(events: DataFrame, store: IngestStore, batch_id: int,
     missing = needs_order & F.col("f_order_id").isNotNull() & ~fk_ok
     ev = ev.withColumn("reasons", F.concat(
         "_own", F.when(missing, F.array(F.lit("order_missing"))).otherwise(F.array().cast("array<string>"))))
-    return ev.drop("_env", "_payload", "_idr", "_own", "_o1", "_a1", "_a2", "_smin", "_smax",
-                   "_known", "_created_at_arr")
+    return ev.drop("_env", "_payload", "_idr", "_own", "_first", "_known", "_created_at_arr")
 
 
 def _seen_pairs(ev: DataFrame, batch_id: int) -> DataFrame:
@@ -432,16 +520,18 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
     ev = ev.withColumn("capture_file", F.col("_file")).withColumn("line_no", F.col("_line"))
     # The validated batch is written once and read back: later steps start from a
     # Parquet scan instead of the validation lineage, which also survives lost executors.
-    validated_path = f"{store.path('work/validated')}/batch_id={batch_id}"
-    validate_events(ev, store, batch_id, tuple(handlers)).write.mode("overwrite").parquet(validated_path)
-    checked = spark.read.parquet(validated_path)
+    # Both working tables go once the batch is done.
+    work = f"{store.path('work')}/{uuid.uuid4().hex}"
     handles = []
     try:
+        validate_events(ev, store, batch_id, work, tuple(handlers)).write.parquet(f"{work}/validated")
+        checked = spark.read.parquet(f"{work}/validated")
         rejected = checked.where(F.size("reasons") > 0)
         counts = checked.agg(F.count("*").alias("n"),
                              F.count_if(F.size("reasons") > 0).alias("bad"),
                              F.count_if((F.size("reasons") == 0) & ~F.col("event_type").isin(
-                                 *KNOWN_TYPES, *handlers)).alias("unknown")).first()
+                                 *KNOWN_TYPES, *handlers)).alias("unknown"),
+                             F.max(_arrival()).alias("last")).first()
         if counts["unknown"]:
             log.warning("batch %s: %s events of unknown types go to the raw log only", batch_id, counts["unknown"])
         n_events, n_rejected = int(counts["n"]), int(counts["bad"])
@@ -582,76 +672,131 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
             for f in futures:
                 f.result()
         elapsed = time.time() - started
-        commit = spark.createDataFrame(
-            [(n_events + n_viol, n_rejected, n_raw, elapsed, now, max_id + n_audit)],
-            T.StructType(CHANGE_SCHEMAS["commits"].fields[:-1]))
+        last = counts["last"] or (None, None)
+        result = BatchResult(batch_id, n_events + n_viol, n_rejected, n_raw, elapsed, n_events, int(counts["unknown"]), *last)
+        row = dataclasses.asdict(result) | {"started_at": now, "audit_max_id": max_id + n_audit}
+        fields = CHANGE_SCHEMAS["commits"].fields[:-1]
+        commit = spark.createDataFrame([tuple(row[f.name] for f in fields)], T.StructType(fields))
         store.write_change("commits", commit, batch_id)
         store._committed = True
         if n_rejected:
             log.warning("batch %s: %s events quarantined", batch_id, n_rejected)
-        return BatchResult(batch_id, n_events + n_viol, n_rejected, n_raw, elapsed)
+        return result
     finally:
         for h in handles:
             h.unpersist()
+        remove_work_dir(spark, work)
 
 
 def ingest_capture(spark: SparkSession, base_root: str, store_root: str, lines: DataFrame | None = None,
                    **kwargs) -> IngestStore:
     """Batch ingest of the whole landed capture as one batch after the last committed one."""
     store = IngestStore(spark, base_root, store_root)
-    store.initialise()
-    if lines is None:
-        lines = store.base("sse_capture")
-    batch_id = store.last_committed_batch() + 1
-    apply_batch(store, decode_capture(lines), batch_id, violations=capture_violations(lines), **kwargs)
+    ingest_lines(store, store.base("sse_capture") if lines is None else lines, **kwargs)
     return store
 
 
+def ingest_lines(store: IngestStore, lines: DataFrame, **kwargs) -> BatchResult:
+    """Ingest all ``lines`` as one batch after the last committed one."""
+    return apply_batch(store, decode_capture(lines), store.last_committed_batch() + 1,
+                       violations=capture_violations(lines), **kwargs)
+
+
 def bounded_run(spark: SparkSession, base_root: str, store_root: str, lines: DataFrame,
-                max_events: int = 5000, batch_size: int = BATCH_SIZE,
-                **kwargs) -> tuple[IngestStore, BatchResult | None]:
-    """One scheduled run: ingest at most ``max_events`` decoded capture events after the last run.
-
-    Where the previous run stopped is read from the store: the arrival of the
-    last line its committed batches covered.  The run takes the next
-    ``max_events`` decoded events in arrival order (a top-k on the arrival)
-    and applies every line up to the last of them as one batch, or every line
-    left when there are fewer events.  The position is written before the batch
-    and counts only once the batch has committed, so a run stopped at any point
-    loses or repeats nothing.  Returns the store and the batch result (None when
-    nothing was left).
+                max_events: int = 5000, batch_size: int = BATCH_SIZE, time_limit_s: float | None = None,
+                slice_events: int = 1000, **kwargs) -> tuple[IngestStore, BatchResult | None]:
+    """One scheduled run: ingest at most ``max_events`` decoded capture events that no run has taken yet.
+
+    A ledger in the store holds up to which line each capture file was taken, so
+    a file that lands late under an earlier name is read as well.  The run takes the
+    next events in arrival order and every line before the last of them, or every
+    line left when there are no more events.  With ``time_limit_s`` it works in slices
+    of ``slice_events``, each a batch of its own, and starts none after that many
+    seconds; the first is always done.  A slice's ledger rows are written before it and
+    count only once it has committed, so a run stopped at any point loses or repeats
+    nothing.  Returns the store and the counts of the run (None when nothing was left).
     """
     store = IngestStore(spark, base_root, store_root)
     store.initialise()
+    began, results, taken = time.monotonic(), [], 0
+    while taken < max_events:
+        size = max_events if time_limit_s is None else min(slice_events, max_events - taken)
+        result = _ingest_next(store, lines, size, **kwargs)
+        if result is None:
+            break
+        results.append(result)
+        taken += result.events
+        if time_limit_s is None or time.monotonic() - began >= time_limit_s:
+            break
+    return store, _total(results)
+
+
+def _total(results: list[BatchResult]) -> BatchResult | None:
+    if not results:
+        return None
+    last = next((r for r in reversed(results) if r.last_file is not None), results[-1])
+    summed = ("events_processed", "events_rejected", "raw_rows_added", "execution_time_seconds", "events", "unknown_type_events")
+    return dataclasses.replace(last, batch_id=results[-1].batch_id, **{f: sum(getattr(r, f) for r in results) for f in summed})
+
+
+def _ingest_next(store: IngestStore, lines: DataFrame, max_events: int, **kwargs) -> BatchResult | None:
+    """Ingest the next ``max_events`` events that the ledger does not hold as one batch."""
     done = store.last_committed_batch()
-    last = None
-    if _has(spark, store.path("progress")):
-        progress = (spark.read.schema(_PROGRESS).parquet(store.path("progress"))
-                    .where(F.col("batch_id").between(store.run()[1], done)))
-        last = progress.agg(F.max(F.struct("capture_file", "line_no")).alias("m")).first()["m"]
-    here = F.struct("capture_file", "line_no")
-    left = lines if last is None else lines.where(here > _arr_lit(last))
-    window = decode_capture(left).select("capture_file", "line_no").orderBy("capture_file", "line_no").limit(max_events)
-    bounds = window.agg(F.count("*").alias("n"), F.max(here).alias("end")).first()
-    end = bounds["end"] if bounds["n"] == max_events else left.agg(F.max(here).alias("end")).first()["end"]
-    if end is None:
-        return store, None
-    chunk = left.where(here <= _arr_lit(end))
-    batch_id = done + 1
-    spark.createDataFrame([(end["capture_file"], int(end["line_no"]), batch_id)], _PROGRESS) \
-        .write.mode("overwrite").parquet(f"{store.path('progress')}/run={batch_id}")
-    return store, apply_batch(store, decode_capture(chunk), batch_id, violations=capture_violations(chunk), **kwargs)
-
-
-def _arr_lit(row):
-    """An arrival (capture_file, line_no) literal comparable with the line columns."""
-    return F.struct(F.lit(row["capture_file"]).alias("capture_file"),
-                    F.lit(row["line_no"]).cast("bigint").alias("line_no"))
-
-
-_RAW_VERSION = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType()),
-                             T.StructField("through_batch", T.LongType()), T.StructField("run", T.LongType()),
-                             T.StructField("run_start", T.LongType())])
+    left = _lines_left(store, lines, done)
+    if left is None:
+        return None
+    order = ["capture_file", "line_no"]
+    # The last event to take, and one more if there are others after it.
+    ends = decode_capture(left).select(*order).orderBy(*order).limit(max_events + 1).offset(max_events - 1).collect()
+    if len(ends) == 2:
+        left = left.where(F.struct(*order) <= F.struct(F.lit(ends[0]["capture_file"]).alias("capture_file"),
+                                                       F.lit(ends[0]["line_no"]).cast("bigint").alias("line_no")))
+    left.groupBy("capture_file").agg(F.max("line_no").alias("line_no")).write.mode("overwrite").parquet(
+        f"{store.path('progress')}/batch_id={done + 1}")
+    return apply_batch(store, decode_capture(left), done + 1, violations=capture_violations(left), **kwargs)
+
+
+def _lines_left(store: IngestStore, lines: DataFrame, done: int) -> DataFrame | None:
+    """The lines of this run's capture that no committed batch has taken, or None.
+
+    Which files are open is read from the file and line columns alone.  Files before the
+    first open one are skipped by the scan, as names sort in landing order but for late ones.
+    """
+    if not _has(store.spark, store.path("progress")):
+        return None if lines.isEmpty() else lines
+    taken = (store.spark.read.schema(_PROGRESS).parquet(store.path("progress"))
+             .where(F.col("batch_id").between(store.run()[1], done))
+             .groupBy("capture_file").agg(F.max("line_no").alias("_taken")))
+    new = F.col("_taken").isNull() | (F.col("line_no") > F.col("_taken"))
+    first = (lines.groupBy("capture_file").agg(F.max("line_no").alias("line_no")).join(taken, "capture_file", "left")
+             .where(new).agg(F.min("capture_file").alias("first")).first()["first"])
+    if first is None:
+        return None
+    return (lines.where(F.col("capture_file") >= first).join(taken, "capture_file", "left").where(new)
+            .select(*lines.columns))
+
+
+def catch_up(spark: SparkSession, base_root: str, store_root: str, lines: DataFrame,
+             max_events: int = 1000, **kwargs) -> tuple[IngestStore, DataFrame]:
+    """Consecutive bounded runs until no line of the capture is left; the store, and one row per run that had events."""
+    runs, more = [], True
+    while more:
+        store, result = bounded_run(spark, base_root, store_root, lines, max_events, **kwargs)
+        more = result is not None
+        if more and result.events:
+            runs.append((len(runs) + 1, result.events, result.events_rejected, result.raw_rows_added,
+                         result.unknown_type_events, result.last_file, result.last_line_no))
+    return store, spark.createDataFrame(runs, "run_no int, events bigint, rejected bigint, raw_rows_added bigint, "
+                                              "unknown_type_events bigint, last_file string, last_line_no bigint")
+
+
+# Stands for the time at which a raw row without an ingestion time would expire.
+_NO_EXPIRY = dt.datetime(9999, 1, 1, tzinfo=UTC)
+_DAY = T.StructType([T.StructField("path", T.StringType()), T.StructField("first", T.TimestampType()),
+                     T.StructField("last", T.TimestampType()), T.StructField("rows", T.LongType())])
+_RAW_VERSION = T.StructType([T.StructField("version", T.LongType()), T.StructField("partitions", T.ArrayType(_DAY)),
+                             T.StructField("through_batch", T.LongType()), T.StructField("deleted_before", T.TimestampType()),
+                             T.StructField("run", T.LongType()), T.StructField("run_start", T.LongType())])
 _PROGRESS = T.StructType([T.StructField("capture_file", T.StringType()),
                           T.StructField("line_no", T.LongType()),
                           T.StructField("batch_id", T.LongType())])

@@ -380,6 +380,22 @@ def scheduled_ingest_cycle_job(spark: SparkSession, root: str,
         "events_processed bigint, checks_passed int, health_status string, deleted_events bigint")
 
 
+def catch_up_runs_job(spark: SparkSession, root: str, max_events: int = 1000) -> DataFrame:
+    """Work off the segmented capture in consecutive bounded runs; one row per run."""
+    from tillflow.plans.ingest import catch_up
+    from tillflow.session import new_work_dir
+    return catch_up(spark, root, new_work_dir(spark, "catch-up"), _t(spark, root, "sse_segments"), max_events)[1]
+
+
+def raw_log_maintenance_job(spark: SparkSession, root: str, as_of: dt.datetime = SAMPLE_AS_OF) -> DataFrame:
+    """Retention, ingest, reset and replay of the raw log in sequence; one row per step."""
+    from tillflow.plans.ingest import IngestStore
+    from tillflow.plans.maintenance import maintain_raw_log
+    from tillflow.session import new_work_dir
+    store = IngestStore(spark, root, new_work_dir(spark, "raw-log"))
+    return maintain_raw_log(store, _t(spark, root, "sse_capture"), as_of)
+
+
 def raw_retention_job(spark: SparkSession, root: str, as_of: dt.datetime = SAMPLE_AS_OF,
                       days: int = 7) -> DataFrame:
     """Drop raw events older than ``days`` from a store over the tables; one row of counts."""
@@ -431,7 +447,7 @@ def custom_event_handlers_job(spark: SparkSession, root: str) -> DataFrame:
             F.lower(F.get_json_object("payload", "$.customer_id")).alias("customer_id"),
             F.get_json_object("payload", "$.points").try_cast("int").alias("points"))}
     store = _ingested_store(spark, root, "custom", handlers={"loyalty_points_earned": loyalty})
-    return spark.read.parquet(f"{store.path('custom')}/loyalty_points").drop("batch_id")
+    return store.custom_table("loyalty_points")
 
 
 def register_sql_views_job(spark: SparkSession, root: str) -> DataFrame:

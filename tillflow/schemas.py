@@ -88,6 +88,9 @@ AUDIT_LOG = T.StructType([
     T.StructField("details", T.StringType()),
 ])
 
+# Tables that only some deployments have: the capture in smaller files, and a reporting copy of the orders.
+OPTIONAL_TABLES = {"sse_segments": SSE_CAPTURE, "orders_replica": ORDERS}
+
 # Stored table name -> schema.  The file of table NAME is NAME.parquet.
 TABLES = {
     "events_raw": EVENTS_RAW,

@@ -60,3 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tillflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself, wherever Spark keeps it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.schemas import TABLES
+from tillflow.schemas import OPTIONAL_TABLES, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     A declared schema means no inference pass over the files, and Catalyst
     prunes the scan to the columns a job uses and pushes filters into it.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema((TABLES | OPTIONAL_TABLES)[name]).parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
