@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.time import utc_trunc
+from tillflow.functions.time import utc_date, utc_trunc
 from tillflow.schemas import TARGET_TABLE
 
 log = logging.getLogger(__name__)
@@ -53,6 +53,44 @@ WHERE ingested_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00' - INTERVAL 5 MINUTE
 """
 
 
+def ingest_outages(raw: DataFrame, minutes: int = 5) -> DataFrame:
+    """Gaps of over ``minutes`` between consecutive ingestion times, and the events produced meanwhile but stored later.
+
+    Consecutive times are found day by day; a day's first time follows the last one of the
+    day before, which a window over one row per day supplies.  Events meet an outage
+    through the hours that it covers, an equi-join instead of a search of all outages.
+    """
+    times = (raw.select("ingested_at").where(F.col("ingested_at").isNotNull()).distinct()
+             .withColumn("day", utc_date("ingested_at")))
+    before = (times.groupBy("day").agg(F.max("ingested_at").alias("last"))
+              .select("day", F.lag("last").over(Window.orderBy("day")).alias("before")))
+    in_day = F.lag("ingested_at").over(Window.partitionBy("day").orderBy("ingested_at"))
+    gap = F.unix_micros("outage_end") - F.unix_micros("outage_start")
+    outages = (times.withColumn("previous", in_day).join(before, "day")
+               .select(F.coalesce("previous", "before").alias("outage_start"), F.col("ingested_at").alias("outage_end"))
+               .where(gap > minutes * 60_000_000))
+    hours = F.sequence(utc_trunc("hour", "outage_start"), utc_trunc("hour", "outage_end"), F.expr("INTERVAL 1 HOUR"))
+    late = (raw.where(F.col("ingested_at") > F.col("ts")).select("ts", "ingested_at", utc_trunc("hour", "ts").alias("hour"))
+            .join(outages.withColumn("hour", F.explode(hours)), "hour")
+            .where((F.col("ts") > F.col("outage_start")) & (F.col("ts") < F.col("outage_end"))
+                   & (F.col("ingested_at") >= F.col("outage_end")))
+            .groupBy("outage_start").agg(F.count("*").alias("delayed_events")))
+    return (outages.join(late, "outage_start", "left")
+            .select("outage_start", "outage_end", (gap / 60_000_000).alias("minutes"),
+                    F.coalesce("delayed_events", F.lit(0)).cast("bigint").alias("delayed_events"))
+            .orderBy("outage_start"))
+
+
+INGEST_OUTAGES_SQL = """
+WITH t AS (SELECT DISTINCT ingested_at FROM events_raw WHERE ingested_at IS NOT NULL),
+g AS (SELECT lag(ingested_at) OVER (ORDER BY ingested_at) AS outage_start, ingested_at AS outage_end FROM t)
+SELECT outage_start, outage_end, (epoch_us(outage_end) - epoch_us(outage_start)) / 60000000.0 AS minutes,
+       (SELECT count(*) FROM events_raw e
+        WHERE e.ts > g.outage_start AND e.ts < g.outage_end AND e.ingested_at >= g.outage_end) AS delayed_events
+FROM g WHERE outage_end - outage_start > INTERVAL 5 MINUTE
+"""
+
+
 def log_health(health: DataFrame) -> dict:
     """Collect the one-row health report and log a warning when nothing arrived."""
     row = health.first().asDict()

@@ -131,6 +131,54 @@ GROUP BY 1, 2
 """
 
 
+# Baskets with more different items than this are split over tasks before their pairs are counted.
+WIDE_BASKET = 200
+
+
+def menu_pairs(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Pairs of menu items found in one paid order, with the lift of each pair.
+
+    An item is a (category, item_name).  Equal baskets are counted before their pairs are
+    written out, so the work follows the number of different baskets, not that of orders.
+    """
+    baskets = (paid_order_items(items, orders).groupBy("order_id")
+               .agg(F.sort_array(F.collect_set(F.struct("category", "item_name"))).alias("items"))
+               .groupBy("items").agg(F.count("*").alias("orders")))
+    single = baskets.select("orders", F.explode("items").alias("item")).groupBy("item").agg(F.sum("orders").alias("orders"))
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.select("orders", "items", F.posexplode("items").alias("at", "a"))
+    wide = F.size("items") > WIDE_BASKET
+    apart = firsts(baskets.where(wide)).repartition("items", "at").unionByName(firsts(baskets.where(~wide)))
+    others = F.slice("items", F.col("at") + 2, F.size("items"))
+    pairs = apart.select("orders", "a", F.explode(others).alias("b")).groupBy("a", "b").agg(F.sum("orders").alias("orders"))
+    total = baskets.agg(F.sum("orders").cast("double").alias("total"))
+    return (pairs.join(single.select(F.col("item").alias("a"), F.col("orders").alias("orders_a")), "a")
+            .join(single.select(F.col("item").alias("b"), F.col("orders").alias("orders_b")), "b")
+            .crossJoin(total)
+            .select(F.col("a.category").alias("category_a"), F.col("a.item_name").alias("item_a"),
+                    F.col("b.category").alias("category_b"), F.col("b.item_name").alias("item_b"),
+                    "orders", "orders_a", "orders_b",
+                    (F.col("orders") * F.col("total") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+            .orderBy(F.desc("lift"), "category_a", "item_a", "category_b", "item_b"))
+
+
+MENU_PAIRS_SQL = """
+WITH x AS (SELECT DISTINCT i.order_id, i.category, i.item_name FROM order_items i
+           WHERE i.order_id IN (SELECT order_id FROM dining_orders WHERE total IS NOT NULL)),
+n AS (SELECT category, item_name, count(*) AS orders FROM x GROUP BY 1, 2),
+p AS (SELECT a.category AS category_a, a.item_name AS item_a, b.category AS category_b, b.item_name AS item_b,
+             count(*) AS orders
+      FROM x a JOIN x b ON a.order_id = b.order_id AND (a.category, a.item_name) < (b.category, b.item_name)
+      GROUP BY 1, 2, 3, 4)
+SELECT p.*, na.orders AS orders_a, nb.orders AS orders_b,
+       CAST(p.orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM x)
+         / (CAST(na.orders AS DOUBLE) * nb.orders) AS lift
+FROM p JOIN n na ON (na.category, na.item_name) = (p.category_a, p.item_a)
+       JOIN n nb ON (nb.category, nb.item_name) = (p.category_b, p.item_b)
+"""
+
+
 def satisfaction_summary(feedback: DataFrame) -> DataFrame:
     """Daily satisfaction from feedback having both scores, newest day first."""
     rated = feedback.where(F.col("rating").isNotNull() & F.col("nps").isNotNull())

@@ -166,7 +166,7 @@ class IngestStore:
         return self._committed
 
     def _exists_marker(self, name: str) -> bool:
-        return _has(self.spark, self.path(name))
+        return table_exists(self.spark, self.path(name))
 
     def _base_order_index(self) -> DataFrame:
         """Order ids known before any batch: ``stored`` orders, and those of raw order_created events with their last ``logged_at``."""
@@ -221,7 +221,7 @@ class IngestStore:
         return self.spark.read.schema(EVENTS_RAW).parquet(*(p["path"] for p in version["partitions"]))
 
     def _raw_version(self) -> Row | None:
-        if not _has(self.spark, self.path("raw_versions")):
+        if not table_exists(self.spark, self.path("raw_versions")):
             return None
         versions = self.spark.read.schema(_RAW_VERSION).parquet(self.path("raw_versions"))
         return versions.orderBy(F.col("version").desc()).first()
@@ -762,7 +762,7 @@ def _lines_left(store: IngestStore, lines: DataFrame, done: int) -> DataFrame |
     Which files are open is read from the file and line columns alone.  Files before the
     first open one are skipped by the scan, as names sort in landing order but for late ones.
     """
-    if not _has(store.spark, store.path("progress")):
+    if not table_exists(store.spark, store.path("progress")):
         return None if lines.isEmpty() else lines
     taken = (store.spark.read.schema(_PROGRESS).parquet(store.path("progress"))
              .where(F.col("batch_id").between(store.run()[1], done))
@@ -802,7 +802,8 @@ _PROGRESS = T.StructType([T.StructField("capture_file", T.StringType()),
                           T.StructField("batch_id", T.LongType())])
 
 
-def _has(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet files lie at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True

@@ -387,6 +387,41 @@ def catch_up_runs_job(spark: SparkSession, root: str, max_events: int = 1000) ->
     return catch_up(spark, root, new_work_dir(spark, "catch-up"), _t(spark, root, "sse_segments"), max_events)[1]
 
 
+def refresh_daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily sales report, ingest the landed capture, refresh the report and list what changed."""
+    from tillflow.plans.ingest import IngestStore, ingest_lines
+    from tillflow.plans.refresh import refresh_daily_sales, stored_daily_sales
+    from tillflow.session import new_work_dir
+    store = IngestStore(spark, root, new_work_dir(spark, "refresh"))
+    stored_daily_sales(store)
+    ingest_lines(store, _t(spark, root, "sse_capture"))
+    return refresh_daily_sales(store)
+
+
+def restore_missing_orders_job(spark: SparkSession, root: str, user: str = "tillflow",
+                               at: dt.datetime | None = None) -> DataFrame:
+    """Restore lost orders into a new copy of the reporting orders and a new change log; one row per missing order."""
+    from tillflow.plans.maintenance import append_audit
+    from tillflow.plans.restore import RESTORED, find_orders, restore_orders
+    from tillflow.session import new_work_dir
+    orders = _t(spark, root, "orders_replica")
+    found = _written(spark, find_orders(orders, _t(spark, root, "events_raw"), _t(spark, root, "order_items"),
+                                        _t(spark, root, "payments"), _t(spark, root, "feedback")), "missing_orders")
+    complete, audit_rows = restore_orders(orders, found, at or dt.datetime.now(UTC), user)
+    work = new_work_dir(spark, "restore")
+    complete.write.parquet(f"{work}/orders_replica.parquet")
+    append_audit(_t(spark, root, "audit_log"), audit_rows).write.parquet(f"{work}/audit_log.parquet")
+    return found.select("order_id", "status", *RESTORED, "lines", "payments", "feedbacks")
+
+
+def ingest_outages_job(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.ingest_outages(_t(spark, root, "events_raw"))
+
+
+def menu_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.menu_pairs(_t(spark, root, "order_items"), _t(spark, root, "dining_orders"))
+
+
 def raw_log_maintenance_job(spark: SparkSession, root: str, as_of: dt.datetime = SAMPLE_AS_OF) -> DataFrame:
     """Retention, ingest, reset and replay of the raw log in sequence; one row per step."""
     from tillflow.plans.ingest import IngestStore

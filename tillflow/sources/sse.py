@@ -149,12 +149,16 @@ def encode_frames(raw: DataFrame) -> DataFrame:
 
     The envelope is written by ``to_json`` over a struct whose payload is the
     stored JSON parsed to a variant, so it is embedded as an object and not
-    as a quoted string; NULL fields are written as ``null``.
+    as a quoted string; NULL fields are written as ``null``.  An object
+    with a repeated key is no variant; its text is put in the place of the ``null``.
     """
     envelope = F.to_json(
         F.struct(F.col("event_offset").alias("offset"), "event_id", "event_type", "ts",
                  "partition_key", F.try_parse_json("payload").alias("payload")),
         IMAGE_OPTIONS)
+    text = F.get_json_object("payload", "$")
+    by_text = F.try_parse_json("payload").isNull() & text.isNotNull()
+    envelope = F.when(by_text, F.concat(F.regexp_replace(envelope, r"null\}\z", ""), text, F.lit("}"))).otherwise(envelope)
     frame = F.concat(F.lit("id: "), F.col("event_offset").cast("string"), F.lit("\n"),
                      F.lit("event: "), F.col("event_type"), F.lit("\n"),
                      F.lit(DATA_PREFIX), envelope, F.lit("\n\n"))
