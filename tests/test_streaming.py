@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import reports
 from tillflow.plans import rebuild
-from tillflow.plans.ingest import IngestStore, apply_batch
+from tillflow.plans.ingest import IngestStore, apply_batch, delivery_audit
 from tillflow.sources.sse import capture_violations, decode_capture
 from tillflow.streaming import reports as sr
 from tillflow.streaming.ingest import run_capture_ingest
@@ -58,6 +58,12 @@ def test_capture_stream_resumes_and_equals_batch(spark, work, base_root):
     img = F.get_json_object("new_values", "$.total")
     assert rows(stream.audit_added().select("operation", "record_id", img)) == rows(
         batch.audit_added().select("operation", "record_id", img))
+    audit = delivery_audit(stream).collect()
+    assert [(r["capture_file"], r["batch_no"]) for r in audit] == [(names[0], 1), (names[1], 2)]
+    assert audit[0]["committed_at"] < audit[1]["committed_at"] and audit[0]["last_id"] < audit[1]["first_id"]
+    assert sum(r["audit_rows"] for r in audit) == batch.audit_added().count()
+    assert all(r["audit_rows"] == r["order_inserts"] + r["order_updates"] + r["payment_inserts"]
+               == r["last_id"] - r["first_id"] + 1 for r in audit)
 
 
 def test_streaming_payment_revenue_counts_first_capture(spark, work):

@@ -38,7 +38,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,7 +89,7 @@ CHANGE_SCHEMAS = {
     "order_items": _with_batch(ORDER_ITEMS),
     "payments": _with_batch(PAYMENTS),
     "feedback": _with_batch(FEEDBACK),
-    "audit": _with_batch(AUDIT_LOG),
+    "audit": _with_batch(AUDIT_LOG, _ARR[0]),
     "quarantine": _with_batch(T.StructType([
         T.StructField("capture_file", T.StringType()), T.StructField("line_no", T.LongType()),
         T.StructField("offset", T.LongType()), T.StructField("event_id", T.StringType()),
@@ -113,7 +113,8 @@ CHANGE_SCHEMAS = {
         T.StructField("events", T.LongType()),
         T.StructField("unknown_type_events", T.LongType()),
         T.StructField("last_file", T.StringType()),
-        T.StructField("last_line_no", T.LongType())])),
+        T.StructField("last_line_no", T.LongType()),
+        T.StructField("committed_at", T.TimestampType())])),
 }
 
 
@@ -335,7 +336,7 @@ class IngestStore:
         return self.base(base_name).unionByName(self.changes(name, before).drop("batch_id"))
 
     def audit_added(self) -> DataFrame:
-        return self.changes("audit").drop("batch_id")
+        return self.changes("audit").drop("batch_id", "_file")
 
     def quarantine(self) -> DataFrame:
         return self.changes("quarantine").drop("batch_id")
@@ -674,7 +675,7 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
         elapsed = time.time() - started
         last = counts["last"] or (None, None)
         result = BatchResult(batch_id, n_events + n_viol, n_rejected, n_raw, elapsed, n_events, int(counts["unknown"]), *last)
-        row = dataclasses.asdict(result) | {"started_at": now, "audit_max_id": max_id + n_audit}
+        row = dataclasses.asdict(result) | {"started_at": now, "audit_max_id": max_id + n_audit, "committed_at": dt.datetime.now(UTC)}
         fields = CHANGE_SCHEMAS["commits"].fields[:-1]
         commit = spark.createDataFrame([tuple(row[f.name] for f in fields)], T.StructType(fields))
         store.write_change("commits", commit, batch_id)
@@ -751,11 +752,36 @@ def _ingest_next(store: IngestStore, lines: DataFrame, max_events: int, **kwargs
     if len(ends) == 2:
         left = left.where(F.struct(*order) <= F.struct(F.lit(ends[0]["capture_file"]).alias("capture_file"),
                                                        F.lit(ends[0]["line_no"]).cast("bigint").alias("line_no")))
-    left.groupBy("capture_file").agg(F.max("line_no").alias("line_no")).write.mode("overwrite").parquet(
-        f"{store.path('progress')}/batch_id={done + 1}")
+    enter_files(store, left, done + 1)
     return apply_batch(store, decode_capture(left), done + 1, violations=capture_violations(left), **kwargs)
 
 
+def enter_files(store: IngestStore, lines: DataFrame, batch_id: int) -> None:
+    """Write the ledger rows of a batch: its capture files, each with the last line taken.  They count once it has committed."""
+    (lines.groupBy("capture_file").agg(F.max("line_no").alias("line_no"))
+     .write.mode("overwrite").parquet(f"{store.path('progress')}/batch_id={batch_id}"))
+
+
+def delivery_audit(store: IngestStore) -> DataFrame:
+    """Per capture file and the committed batch that held it: the change-log rows written for the file's events.
+
+    Files without such rows are listed with counts of 0.  ``batch_no`` numbers the batches from 1.
+    """
+    batches = store.changes("commits").select(
+        "batch_id", "committed_at", F.row_number().over(Window.orderBy("batch_id")).alias("batch_no"))
+    files = store.spark.read.schema(_PROGRESS).parquet(store.path("progress")).select("capture_file", "batch_id")
+    kinds = {"order_inserts": ("INSERT", ORDERS_TABLE), "order_updates": ("UPDATE", ORDERS_TABLE),
+             "payment_inserts": ("INSERT", PAYMENTS_TABLE)}
+    written = store.changes("audit").groupBy("batch_id", F.col("_file").alias("capture_file")).agg(
+        F.count("*").alias("audit_rows"),
+        *(F.count_if((F.col("operation") == op) & (F.col("table_name") == table)).alias(n) for n, (op, table) in kinds.items()),
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    counts = [F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("audit_rows", *kinds)]
+    return (files.join(batches, "batch_id").join(written, ["batch_id", "capture_file"], "left")
+            .select("capture_file", "batch_no", "committed_at", *counts, "first_id", "last_id")
+            .orderBy("batch_no", "capture_file"))
+
+
 def _lines_left(store: IngestStore, lines: DataFrame, done: int) -> DataFrame | None:
     """The lines of this run's capture that no committed batch has taken, or None.
 
