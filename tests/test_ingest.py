@@ -140,7 +140,10 @@ def observed(store):
 @pytest.mark.parametrize("files,batches", [(1, 1), (2, 2)])
 def test_ingest_matches_model(spark, base_root, work, files, batches):
     exp = expected()
-    got = observed(ingest(spark, base_root, work, capture_lines(capture_events(), files), batches))
+    store = ingest(spark, base_root, work, capture_lines(capture_events(), files), batches)
+    got, metrics = observed(store), store.metrics().first()
+    assert (metrics["events_processed"], metrics["events_rejected"], metrics["raw_rows_added"]) == (
+        len(capture_events()) + 1, len(exp["quarantine"]), len(exp["new_raw"]))      # and one non-object line
     assert got["raw"] == 14 + len(exp["new_raw"])
     assert got["orders"] == exp["orders"]
     assert got["items"] == exp["items"]

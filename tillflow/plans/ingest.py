@@ -37,8 +37,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -525,19 +524,22 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
     work = f"{store.path('work')}/{uuid.uuid4().hex}"
     handles = []
     try:
-        validate_events(ev, store, batch_id, work, tuple(handlers)).write.parquet(f"{work}/validated")
+        # Counts are taken while the tables are written, not by jobs of their own.
+        seen, added, changed, reported = (Observation() for _ in range(4))
+        (validate_events(ev, store, batch_id, work, tuple(handlers))
+         .observe(seen, F.count("*").alias("n"), F.count_if(F.size("reasons") > 0).alias("bad"),
+                  F.count_if((F.size("reasons") == 0) & ~F.col("event_type").isin(*KNOWN_TYPES, *handlers)).alias("unknown"),
+                  F.max("_file").alias("last_file"), F.max_by("_line", _arrival()).alias("last_line"))
+         .write.parquet(f"{work}/validated"))
         checked = spark.read.parquet(f"{work}/validated")
         rejected = checked.where(F.size("reasons") > 0)
-        counts = checked.agg(F.count("*").alias("n"),
-                             F.count_if(F.size("reasons") > 0).alias("bad"),
-                             F.count_if((F.size("reasons") == 0) & ~F.col("event_type").isin(
-                                 *KNOWN_TYPES, *handlers)).alias("unknown"),
-                             F.max(_arrival()).alias("last")).first()
+        counts = seen.get
         if counts["unknown"]:
             log.warning("batch %s: %s events of unknown types go to the raw log only", batch_id, counts["unknown"])
         n_events, n_rejected = int(counts["n"]), int(counts["bad"])
-        n_viol = violations.count() if violations is not None else 0
-        if on_violation == "fail" and (n_rejected or n_viol):
+        if violations is None:
+            violations = spark.createDataFrame([], CHANGE_SCHEMAS["violations"])
+        if on_violation == "fail" and (n_viol := violations.count()) + n_rejected:
             raise IngestRejected(f"batch {batch_id}: {n_rejected} rejected events, "
                                  f"{n_viol} non-object data lines; nothing written")
         acc = checked.where(F.size("reasons") == 0)
@@ -550,9 +552,7 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
                          "offset", "left_anti")
                    .select(F.col("offset").alias("event_offset"), "event_id", "event_type", "ts",
                            "partition_key", F.coalesce("payload", F.lit("{}")).alias("payload"),
-                           ts.alias("ingested_at"), F.lit(user).alias("ingested_by"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        handles.append(new_raw)
+                           ts.alias("ingested_at"), F.lit(user).alias("ingested_by")))
 
         builtin = acc.where(~F.col("event_type").isin(*handlers)) if handlers else acc
         # Orders: first creation of an order id not yet present.
@@ -645,7 +645,6 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
         max_id = store.audit_max_id(batch_id)
         numbered, tagged = with_sequence(changes, ["_file", "_line", "_step"], "id", start=max_id + 1)
         handles.append(tagged)
-        n_audit = tagged.count()
 
         quarantine = rejected.select("capture_file", "line_no", "offset", "event_id", "event_type",
                                      "reasons")
@@ -654,13 +653,12 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
                        .where(F.col("order_id").isNotNull()).distinct())
 
         # Write every change table (independent jobs, run concurrently), then the commit row.
-        n_raw = new_raw.count()
+        rows = F.count(F.lit(1)).alias("n")
         writes = {
-            "raw": new_raw, "order_inserts": new_orders, "order_money": money,
-            "order_items": items, "payments": payments, "feedback": feedback, "audit": numbered,
+            "raw": new_raw.observe(added, rows), "order_inserts": new_orders, "order_money": money,
+            "order_items": items, "payments": payments, "feedback": feedback, "audit": numbered.observe(changed, rows),
             "quarantine": quarantine,
-            "violations": violations if violations is not None else
-            spark.createDataFrame([], CHANGE_SCHEMAS["violations"]),
+            "violations": violations.observe(reported, rows),
             "seen_ids": _seen_pairs(checked, batch_id), "order_index": order_index,
         }
         custom = [(f"{store.path('custom')}/{name}/batch_id={batch_id}", out)
@@ -673,9 +671,9 @@ def apply_batch(store: IngestStore, events: DataFrame, batch_id: int, *,
             for f in futures:
                 f.result()
         elapsed = time.time() - started
-        last = counts["last"] or (None, None)
-        result = BatchResult(batch_id, n_events + n_viol, n_rejected, n_raw, elapsed, n_events, int(counts["unknown"]), *last)
-        row = dataclasses.asdict(result) | {"started_at": now, "audit_max_id": max_id + n_audit, "committed_at": dt.datetime.now(UTC)}
+        result = BatchResult(batch_id, n_events + reported.get["n"], n_rejected, added.get["n"], elapsed, n_events,
+                             int(counts["unknown"]), counts["last_file"], counts["last_line"])
+        row = dataclasses.asdict(result) | {"started_at": now, "audit_max_id": max_id + changed.get["n"], "committed_at": dt.datetime.now(UTC)}
         fields = CHANGE_SCHEMAS["commits"].fields[:-1]
         commit = spark.createDataFrame([tuple(row[f.name] for f in fields)], T.StructType(fields))
         store.write_change("commits", commit, batch_id)
@@ -829,14 +827,15 @@ _PROGRESS = T.StructType([T.StructField("capture_file", T.StringType()),
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Parquet files lie at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+    """Whether a finished Parquet file lies at or below ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.listFiles(folder, True) if fs.exists(folder) else None
+    while files is not None and files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith("part-") and "/_temporary/" not in file.toString():
+            return True
+    return False
 
 
 def event_id_conflicts(events: DataFrame, raw: DataFrame) -> DataFrame:
