@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillflow.llm.tables import stored
+from tillflow.llm.tables import forget, stored
 from tillflow.llm.text import mix, powers, text_slices, word_hashes, word_spans
 
 WORDS = 50      # shortest passage
@@ -131,6 +131,7 @@ def repeated_passages(documents: DataFrame, least: int = WORDS) -> DataFrame:
     kept = suffixes.join(again(suffixes), "key").groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("kept"))
     stretches = stored(docs.join(kept, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "kept")
                        .mapInArrow(_stretches(least), row), "stretches")
+    forget(suffixes)
     return (stretches.join(again(stretches), "key").withColumn("first", F.col("keeper") == place)
             .groupBy("doc_id", "text_hash", "first").agg(F.collect_list("at").alias("at"))
             .mapInArrow(_joined(least), "doc_id long, text_hash long, first boolean, start long, stop long"))

@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tillflow.llm.tables import connected_components, stored
+from tillflow.llm.tables import connected_components, forget, stored
 from tillflow.llm.text import mix, shingle_sets
 
 PERCENT = 80
@@ -225,7 +225,9 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     met = (docs.where("doc_id is not null").mapInArrow(_keyed(percent), "key long, doc_id long")
            .select("key", "doc_id", F.min("doc_id").over(by_key).alias("least"), F.max("doc_id").over(by_key).alias("most"))
            .where("least < most").select("key", "doc_id"))
-    groups = stored(stored(met, "met").join(member, "doc_id").select("key", "node").distinct(), "groups")
+    met = stored(met, "met")
+    groups = stored(met.join(member, "doc_id").select("key", "node").distinct(), "groups")
+    forget(met)
     centre = groups.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("members")).where("members > 1")
     stars = groups.join(centre, "key").select("a", F.col("node").alias("b")).where("a < b").distinct()
     links = stored(_links(stars, docs, sets, percent), "star-links")

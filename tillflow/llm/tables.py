@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tillflow.session import new_work_dir
+from tillflow.session import new_work_dir, remove_work_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -15,7 +15,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def forget(*tables: DataFrame) -> None:
+    """Remove the folders of :func:`stored` tables that nothing will read any more."""
+    for table in tables:
+        remove_work_dir(table.sparkSession, table.stored_at)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,8 +48,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = hooked(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").distinct()
         small = hooked(large)
-        edges = stored(small.select(F.col("v").alias("u"), F.col("m").alias("v"))
+        last, edges = edges, stored(small.select(F.col("v").alias("u"), F.col("m").alias("v"))
                        .unionByName(small.select("u", F.col("m").alias("v"))).where("u > v").distinct(), "links")
+        forget(last)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break
