@@ -59,7 +59,7 @@ def add_batch(store, batch_id, at, *event_offsets):
     rows = [(o, uid(f"B{o}"), "kitchen_ticket_printed", at, None, "{}", at, "svc") for o in event_offsets]
     store.write_change("raw", store.spark.createDataFrame(rows, EVENTS_RAW), batch_id)
     counts = BatchResult(batch_id, len(rows), 0, len(rows), 1.0, len(rows))
-    fields = vars(counts) | {"started_at": at, "audit_max_id": 0}
+    fields = vars(counts) | {"started_at": at, "committed_at": at, "audit_max_id": 0}
     from tillflow.plans.ingest import CHANGE_SCHEMAS, T
     schema = T.StructType(CHANGE_SCHEMAS["commits"].fields[:-1])
     store.write_change("commits", store.spark.createDataFrame([tuple(fields[n] for n in schema.names)], schema), batch_id)
