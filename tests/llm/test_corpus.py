@@ -86,6 +86,40 @@ def test_encoding_equals_the_tokenizer(texts):
         assert own.decode(ids) == known.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def fewest(pieces, capacity):
+    """The fewest sequences for a few pieces, by trying every place for each."""
+    def tried(at, rooms):
+        if at == len(pieces):
+            return len(rooms)
+        found = [tried(at + 1, [*rooms, capacity - pieces[at]])]
+        for room in set(rooms):
+            if room >= pieces[at]:
+                rest = list(rooms)
+                rest.remove(room)
+                found.append(tried(at + 1, [*rest, room - pieces[at]]))
+        return min(found)
+    return tried(0, [])
+
+
+def test_fixed_sets_lose_no_sequence():
+    rng = np.random.default_rng(7)
+    cases = [[90, 46, 46, 8, 3, 3, 3]] + [rng.integers(1, rng.choice([30, 60, 100]), 7).tolist() for _ in range(300)]
+    some = 0
+    for pieces in cases:
+        fixed, left = packing.dominant_pairs({s: pieces.count(s) for s in set(pieces)}, 100)
+        rest = [s for s, n in left.items() for _ in range(n)]
+        assert sum(n for n, _ in fixed) + fewest(rest, 100) == fewest(pieces, 100), pieces
+        some += bool(fixed)
+    assert some > 100
+    assert sum(n for n, _ in packing.plan_sequences({90: 1, 46: 2, 8: 1, 3: 3}, 100)) == 2
+
+
+def test_placed_rows_are_whole(docs):
+    placed = sharding.place_on_shards(docs.withColumn("shard", F.lit(1)), "doc_id", ["a", "b"], 101)
+    assert placed.columns == [*docs.columns, "shard", "shard_"]
+    assert placed.drop("shard", "shard_").exceptAll(docs).isEmpty() and placed.count() == docs.count()
+
+
 def test_packing_is_gapless_and_small(spark, docs):
     rng = np.random.default_rng(3)
     for _ in range(30):

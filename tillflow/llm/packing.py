@@ -33,44 +33,50 @@ NUMBERED_BY = 64    # parts in which the pieces of one length are numbered
 Sequences = tuple[int, list[tuple[int, int]]]   # how many alike; (length, pieces of it) in each
 
 
+def _fullest_pair(sizes: list[int], left: dict[int, int], space: int) -> int:
+    """The most that two pieces fill of ``space``."""
+    low, high, most = 0, len(sizes) - 1, 0
+    while low <= high:
+        both = sizes[low] + sizes[high]
+        if both > space or not left[sizes[high]]:
+            high -= 1
+            continue
+        if left[sizes[low]] > (low == high):
+            most = max(most, both)
+        low += 1
+    return most
+
+
+def _three_fit(sizes: list[int], left: dict[int, int], space: int) -> bool:
+    small = [s for s in sizes[:4] for _ in range(min(left[s], 3))][:3]
+    return len(small) == 3 and sum(small) <= space
+
+
 def dominant_pairs(counts: dict[int, int], capacity: int) -> tuple[list[Sequences], dict[int, int]]:
-    """Fix sets that dominate all others with the longest piece; also return the counts left."""
+    """Fix sets that no other set with the same piece beats; also return the counts left.
+
+    A piece and its largest fitting partner are such a set if they fill the sequence, or if no
+    other pieces could take the partner's place and fill more: no three fit there, and no two
+    exceed the partner.  Some best packing then has the set, so fixing it loses nothing.
+    A piece for which that is not certain is left, and the next one is tried.
+    """
     left, fixed = dict(counts), []
     sizes = sorted(s for s, n in left.items() if n)
-    while sizes:
-        top = sizes[-1]
+    for top in reversed(sizes):
         space = capacity - top
-        left[top] -= 1                      # the piece itself
-        fits = bisect_right(sizes, space)
-        while fits and not left[sizes[fits - 1]]:
-            fits -= 1
-        best = sizes[fits - 1] if fits else 0
-        left[top] += 1
-        small = sizes[0]
-        pair = 0
-        if best and best < space:
-            # the fullest two that fit beside the longest piece
-            low, high = 0, fits - 1
-            while low <= high:
-                both = sizes[low] + sizes[high]
-                if both > space:
-                    high -= 1
-                else:
-                    if low < high or left[sizes[low]] > 1:
-                        pair = max(pair, both)
-                    low += 1
-        if pair > best and best < space:
-            break
-        times = left[top] if not best else left[top] // 2 if best == top else min(left[top], left[best])
-        if best == top and not times:
-            break
-        fixed.append((times, [(top, 2)] if best == top else [(top, 1)] + ([(best, 1)] if best else [])))
-        left[top] -= times * (1 + (best == top))
-        if best and best != top:
-            left[best] -= times
-        for s in {top, best, small} & set(sizes):
-            if not left[s]:
-                sizes.remove(s)
+        while left[top]:
+            left[top] -= 1                      # the piece itself; the others are its partners
+            best = next((s for s in reversed(sizes[:bisect_right(sizes, space)]) if left[s]), 0)
+            certain = best in (0, space) or not _three_fit(sizes, left, space) and _fullest_pair(sizes, left, space) <= best
+            left[top] += 1
+            if not certain:
+                break
+            times = left[top] if not best else left[top] // 2 if best == top else min(left[top], left[best])
+            fixed.append((times, [(top, 2)] if best == top else [(top, 1)] + ([(best, 1)] if best else [])))
+            left[top] -= times * (1 + (best == top))
+            if best and best != top:
+                left[best] -= times
+            sizes = [s for s in sizes if left[s]]
     return fixed, {s: n for s, n in left.items() if n}
 
 

@@ -61,5 +61,5 @@ def write_shards(rows: DataFrame, key: str, path: str, shards: Sequence[str] = S
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document, by its id."""
-    return place_on_shards(spark.read.parquet(f"{root}/documents.parquet").select("doc_id"), "doc_id")
+    """All documents, whole, each with its shard by its id."""
+    return place_on_shards(spark.read.parquet(f"{root}/documents.parquet"), "doc_id")
