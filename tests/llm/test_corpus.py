@@ -63,6 +63,20 @@ def test_similar_groups_equal_brute_force(docs, texts):
     assert len(set(group)) < len(group) - 5
 
 
+def test_repeated_ids_keep_their_own_texts(spark):
+    rng = np.random.default_rng(8)
+    a, b, c = (words(rng, 60) for _ in range(3))
+    near = a + " and more"
+    rows = [(1, a), (1, b), (1, b), (2, near), (3, c), (3, near), (4, b.upper()), (5, ""), (5, None), (None, a)]
+    table = spark.createDataFrame([(*r, 7, "x") for r in rows], "doc_id int, text string, node int, `text.hash` string")
+    groups = {(r["doc_id"], r["component_id"]) for r in similar.similar_groups(table).collect()}
+    assert groups == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (None, None)}
+    left = similar.without_similar(table)
+    assert left.columns == table.columns
+    kept = sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=repr)
+    assert kept == sorted([(1, a), (1, b), (3, c), (5, ""), (5, None), (None, a)], key=repr)
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(1)
     for _ in range(1500):

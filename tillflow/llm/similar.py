@@ -12,8 +12,11 @@ global order of the shingles, and the join cuts it into fragments twice:
 * **To count overlaps.**  Each candidate pair's overlap is counted fragment by
   fragment and the partial counts are summed per pair.
 
-Large groups of copies never expand into all their pairs.  Equal sets are merged
-first.  Then every member of a key's group is compared with the group's smallest
+A set is known by the sum of its shingle hashes, so equal sets are one node from the
+start, whatever ids their documents have.  Two different sets share a sum by chance
+once in 2^64 pairs, as two shingles share a hash.
+
+Large groups of copies never expand into all their pairs.  Every member of a key's group is compared with the group's smallest
 member only, and the links found are joined into components.  What is left are
 members of one group in different components; these are compared with each other
 in blocks of bounded size, behind a bitmap bound that rules out nearly all pairs.
@@ -94,41 +97,43 @@ def _may_link(n: np.ndarray, m: int, unequal: np.ndarray, percent: int) -> np.nd
     return ((100 + percent) * unequal <= (100 - percent) * total) & (percent * np.maximum(n, m) <= 100 * np.minimum(n, m))
 
 
+def _node(shingles: np.ndarray) -> int:
+    """The number by which a shingle set is known."""
+    return int(shingles.sum(dtype=np.uint64).view(np.int64))
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(len(s), int(s.sum(dtype=np.uint64).view(np.int64)),
-                 int(mix(s).sum(dtype=np.uint64).view(np.int64)), parity_bits(s))
-                for s in shingle_sets(batch.column(1))]
-        n, low, high, bits = zip(*rows) if rows else ((), (), (), ())
+        rows = [(len(s), _node(s), parity_bits(s)) for s in shingle_sets(batch.column(1))]
+        n, node, bits = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n, pa.int64()), pa.array(low, pa.int64()),
-             pa.array(high, pa.int64()), pa.array(bits, pa.binary())],
-            ["doc_id", "n_shingles", "low", "high", "bits"])
+            [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(bits, pa.binary())],
+            ["doc_id", "text_hash", "n_shingles", "node", "bits"])
 
 
 def _keyed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[tuple[int, int]] = set()      # a copy within the same split adds nothing
+        seen: set[int] = set()      # a copy within the same split adds nothing
         for batch in batches:
-            ids, keys = [], []
-            for doc, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
-                same = (len(s), int(s.sum(dtype=np.uint64)))
-                if same not in seen:
-                    seen.add(same)
+            nodes, keys = [], []
+            for s in shingle_sets(batch.column(0)):
+                node = _node(s)
+                if node not in seen:
+                    seen.add(node)
                     keys.append(signatures(s, percent))
-                    ids.append(np.full(len(keys[-1]), doc, np.int64))
+                    nodes.append(np.full(len(keys[-1]), node, np.int64))
             if keys:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"])
     return run
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
+        for s in shingle_sets(batch.column(0)):
             cuts = np.searchsorted(s >> np.uint64(61), np.arange(FRAGMENTS + 1, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(FRAGMENTS, doc, np.int64)), pa.array(np.arange(FRAGMENTS, dtype=np.int32)),
+                [pa.array(np.full(FRAGMENTS, _node(s), np.int64)), pa.array(np.arange(FRAGMENTS, dtype=np.int32)),
                  pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(s.view(np.int64)))],
                 ["node", "fragment", "shingles"])
 
@@ -192,9 +197,10 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) ->
     pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b")
                    .select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
                    .mapInArrow(_bounded_pairs(percent), "a long, b long"), "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    segments = stored(docs.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                      .mapInArrow(_segments, "node long, fragment int, shingles array<long>"), "segments")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    one_text = sets.join(nodes, "node", "left_semi").select("text.*")       # one document of each set
+    segments = stored(docs.join(one_text, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+                      .select("text").mapInArrow(_segments, "node long, fragment int, shingles array<long>"), "segments")
     one, two = (segments.select(F.col("node").alias(k), "fragment", F.col("shingles").alias(f"of_{k}")) for k in "ab")
     overlap = (pairs.join(one, "a").join(two, ["b", "fragment"])
                .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("shared")))
@@ -203,31 +209,18 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) ->
             .where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
 
 
-def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Group documents whose five-word shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
-    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set) and
-    ``component_id``, the smallest ``doc_id`` that links lead to.  A null or
-    wordless text has no shingles and stands alone; a text under five words is one
-    shingle.  Rows that repeat a ``doc_id`` with other texts group with whatever
-    any of them links to.  A row without a ``doc_id`` has no component.
-    """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    made = stored(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, low long, high long, bits binary"), "sets")
-    same = ["n_shingles", "low", "high"]
+def _linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's set, the distinct sets with their first document, and the links between sets."""
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    made = stored(docs.mapInArrow(_summaries, "doc_id long, text_hash long, n_shingles long, node long, bits binary"), "sets")
     known = made.where("doc_id is not null and n_shingles > 0")
-    least = known.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bits").alias("bits"))
-    sets = stored(least, "distinct-sets")
-    member = known.select("doc_id", *same).join(sets.select("node", *same), same).select("doc_id", "node")
+    sets = stored(known.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("text"),
+                                            F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")), "distinct-sets")
 
     by_key = Window.partitionBy("key")
-    met = (docs.where("doc_id is not null").mapInArrow(_keyed(percent), "key long, doc_id long")
-           .select("key", "doc_id", F.min("doc_id").over(by_key).alias("least"), F.max("doc_id").over(by_key).alias("most"))
-           .where("least < most").select("key", "doc_id"))
-    met = stored(met, "met")
-    groups = stored(met.join(member, "doc_id").select("key", "node").distinct(), "groups")
-    forget(met)
+    groups = stored(docs.where("doc_id is not null").select("text").mapInArrow(_keyed(percent), "key long, node long")
+                    .select("key", "node", F.min("node").over(by_key).alias("least"), F.max("node").over(by_key).alias("most"))
+                    .where("least < most").select("key", "node").distinct(), "groups")
     centre = groups.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("members")).where("members > 1")
     stars = groups.join(centre, "key").select("a", F.col("node").alias("b")).where("a < b").distinct()
     links = stored(_links(stars, docs, sets, percent), "star-links")
@@ -248,14 +241,55 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
             .mapInArrow(_across(percent), "a long, b long").distinct())
     more = _links(stored(rest, "rest").join(stars, ["a", "b"], "left_anti"), docs, sets, percent)
 
-    known_links = links.unionByName(more)
-    shared_ids = member.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-    repeated = member.join(shared_ids.select("doc_id", "a"), "doc_id").select("a", F.col("node").alias("b")).where("a < b")
-    component = connected_components(known_links.unionByName(repeated))
-    placed = (member.join(component, "node", "left").groupBy("doc_id")
-              .agg(F.min(F.coalesce("component", "node")).alias("component_id")))
-    return (made.select("doc_id", "n_shingles").join(placed, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return made, sets, links.unionByName(more)
+
+
+def _first_of_linked(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``node`` of every set with the ``first`` document (``doc_id``, ``text_hash``) that links lead to."""
+    own = sets.select("node", "text")
+    linked = connected_components(links).join(own, "node")
+    least = linked.groupBy("component").agg(F.min("text").alias("first"))
+    return (own.join(linked.join(least, "component").select("node", "first"), "node", "left")
+            .select("node", F.coalesce("first", "text").alias("first")))
+
+
+def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Group documents whose five-word shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
+    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set),
+    and ``component_id``, the smallest ``doc_id`` that links lead to.  A null or
+    wordless text has no shingles and stands alone; a text under five words is one
+    shingle.  Rows that repeat a ``doc_id`` with other texts group with whatever
+    any of them links to.  A row without a ``doc_id`` has no component.
+    """
+    made, sets, links = _linked_sets(documents, percent)
+    member = made.where("doc_id is not null and n_shingles > 0").select("doc_id", "node").distinct()
+    repeated = member.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("doc_id", "a")
+    same_id = member.join(repeated, "doc_id").select("a", F.col("node").alias("b")).where("a < b")
+    first = _first_of_linked(sets, links.unionByName(same_id))
+    return (made.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node"))).join(first, "node", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id")).alias("component_id")))
+
+
+def without_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicate texts, that with the smallest ``doc_id``.
+
+    Texts are told apart by what they say, not by their ``doc_id``: of rows that share one,
+    only those with a near-duplicate that stays are dropped.  Texts without words, and rows
+    without a ``doc_id``, are all kept.  Columns stay as they are.
+    """
+    made, sets, links = _linked_sets(documents, percent)
+    key = ["__doc_id", "__text_hash"]
+    texts = (made.where("doc_id is not null and n_shingles > 0")
+             .groupBy(F.col("doc_id").alias(key[0]), F.col("text_hash").alias(key[1])).agg(F.count("*").alias("rows")))
+    kept = _first_of_linked(sets, links).select(F.col("first.doc_id").alias(key[0]), F.col("first.text_hash").alias(key[1])).distinct()
+    dropped = texts.join(kept, key, "left_anti").select(*key)
+    repeated = stored(texts.where("rows > 1").join(kept, key, "left_semi").select(*key), "repeated")
+    rest = (documents.withColumns({key[0]: F.col("doc_id").cast("long"), key[1]: F.xxhash64("text")})
+            .join(stored(dropped, "dropped"), key, "left_anti"))
+    return (rest.join(repeated, key, "left_anti")
+            .unionByName(rest.join(repeated, key, "left_semi").dropDuplicates(key)).drop(*key))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
