@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillflow.llm.packing import pack_texts
 from tillflow.llm.passages import without_repeats
 from tillflow.llm.quality import fit_quality, quality_scores
-from tillflow.llm.similar import similar_groups
+from tillflow.llm.similar import without_similar
 from tillflow.llm.tables import stored
 from tillflow.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -34,8 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
-    copies = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return without_similar(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
