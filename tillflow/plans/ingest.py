@@ -162,7 +162,7 @@ class IngestStore:
     def has_commits(self) -> bool:
         """True once any batch has committed (checked on disk until it is)."""
         if not getattr(self, "_committed", False):
-            self._committed = self._exists_marker("commits")
+            self._committed = self._exists_marker("commits") or self._exists_marker("merged")
         return self._committed
 
     def _exists_marker(self, name: str) -> bool:
@@ -188,8 +188,7 @@ class IngestStore:
         """Committed rows of change table ``name``: of batches below ``before`` and whose commit row fits ``of``."""
         if not self.has_commits():
             return self.spark.createDataFrame([], CHANGE_SCHEMAS[name])
-        df = self.spark.read.schema(CHANGE_SCHEMAS[name]).parquet(self.path(name))
-        commits = self.spark.read.schema(CHANGE_SCHEMAS["commits"]).parquet(self.path("commits"))
+        df, commits = self._written(name), self._written("commits")
         if before is not None:
             df = df.where(F.col("batch_id") < before)
             commits = commits.where(F.col("batch_id") < before)
@@ -199,6 +198,33 @@ class IngestStore:
             return df
         return df.join(commits.select("batch_id").distinct(), "batch_id", "left_semi")
 
+    def merged_path(self, first: int, last: int) -> str:
+        """Where the change tables of the batches ``first`` to ``last`` lie once they are merged."""
+        return f"{self.path('merged')}/{first}-{last}"
+
+    def merged_ranges(self) -> list[tuple[int, int]]:
+        """First and last batch of the merged ranges that readers use, latest first; they adjoin and start at batch 0."""
+        done = [tuple(map(int, name.split("-"))) for name in _subfolders(self.spark, self.path("merged"))
+                if table_exists(self.spark, f"{self.path('merged')}/{name}/commits")]
+        ranges, last = [], max((b for _, b in done), default=-1)
+        while last >= 0:
+            ranges.append(min(r for r in done if r[1] == last))
+            last = ranges[-1][0] - 1
+        return ranges
+
+    def _written(self, name: str) -> DataFrame:
+        """All rows of a change table: of merged batches from their merged files, of later ones from a folder each."""
+        read = self.spark.read.schema(CHANGE_SCHEMAS[name])
+        ranges = self.merged_ranges()
+        if not ranges:
+            return read.parquet(self.path(name))
+        rows = read.parquet(*(f"{self.merged_path(*r)}/{name}" for r in ranges))
+        later = [f"{self.path(name)}/{folder}" for folder in _subfolders(self.spark, self.path(name))
+                 if int(folder.removeprefix("batch_id=")) > ranges[0][1]]
+        if not later:
+            return rows
+        return rows.unionByName(self.spark.read.schema(CHANGE_SCHEMAS[name]).option("basePath", self.path(name)).parquet(*later))
+
     def custom_table(self, name: str) -> DataFrame:
         """Rows that custom handlers gave for table ``name``, of committed batches only."""
         rows = self.spark.read.parquet(f"{self.path('custom')}/{name}")
@@ -838,6 +864,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none when it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()] if fs.exists(folder) else []
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def event_id_conflicts(events: DataFrame, raw: DataFrame) -> DataFrame:
     """Capture events reusing an event id stored or seen earlier under another offset.
 
