@@ -67,3 +67,15 @@ def test_replay_matches_loop(spark, data_dir, scale):
     got_audit = sorted((r["id"], r["operation"], r["record_id"])
                        for r in rebuild.rebuild_audit(raw).collect())
     assert got_audit == sorted(audit)
+
+
+def test_replay_differences_name_the_differing_amounts(spark):
+    kind = "order_id string, subtotal decimal(10,2), tax decimal(10,2), tip decimal(10,2), total decimal(10,2)"
+
+    def table(*rows):
+        return spark.createDataFrame([(r[0], *map(money, r[1:])) for r in rows], kind)
+    replayed = table(("same", 1, 1, 1, 3), ("unpaid", None, None, None, None), ("tip", 1, 1, 1, 3), ("log only", 1, 1, 1, 3))
+    stored = table(("same", 1, 1, 1, 3), ("unpaid", None, None, None, None), ("tip", 1, 1, 2, 3), ("old", 1, 1, 1, 3))
+    late = table(("same", 1, 1, 1, 3), ("unpaid", 0, None, None, 0), ("tip", 1, 1, 1, 3), ("SAME", 9, 9, 9, 9))
+    got = {tuple(r[:4]) + (tuple(r[4]),) for r in rebuild.replay_differences(replayed, {"a": stored, "b": late}).collect()}
+    assert got == {("a", "tip", money(3), money(3), ("tip",)), ("b", "unpaid", money(0), None, ("subtotal", "total"))}

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.time import daypart, utc_trunc
+from tillflow.functions.time import daypart, utc_date, utc_hour, utc_trunc
 from tillflow.schemas import MONEY_SUM
 
 
@@ -796,3 +796,17 @@ SELECT o.location_code, o.service_type, count(*) AS feedback_count,
 FROM feedback f JOIN dining_orders o ON o.order_id = f.order_id
 GROUP BY 1, 2
 """
+
+
+def location_weekday_hour_load(orders: DataFrame) -> DataFrame:
+    """Paid orders per location, UTC weekday (1 for Monday to 7 for Sunday) and UTC hour, for staffing and capacity planning."""
+    return (paid_orders(orders).groupBy("location_code", (F.weekday(utc_date("order_ts")) + 1).alias("weekday"),
+                                        utc_hour("order_ts").alias("hour"))
+            .agg(F.count("*").alias("paid_orders")))
+
+
+LOCATION_WEEKDAY_HOUR_LOAD_SQL = """
+SELECT location_code, CAST(isodow(order_ts AT TIME ZONE 'UTC') AS INTEGER) AS weekday,
+       CAST(hour(order_ts AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS paid_orders
+FROM dining_orders WHERE total IS NOT NULL GROUP BY ALL
+"""

@@ -521,3 +521,13 @@ def compact_ingest_tables_job(spark: SparkSession, root: str) -> DataFrame:
         ingest_lines(store, lines.where(F.col("capture_file") == name))
         left = lines.where(F.col("capture_file") > name)
     return compact_tables(store)
+
+
+def location_weekday_hour_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.location_weekday_hour_load(_t(spark, root, "dining_orders"))
+
+
+def raw_replay_vs_stored_job(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the stored orders and their reporting copy with a replay of the raw log."""
+    copies = {name: _t(spark, root, name) for name in ("dining_orders", "orders_replica")}
+    return rebuild.replay_differences(rebuild.rebuild_orders(_t(spark, root, "events_raw")), copies)

@@ -193,3 +193,20 @@ def rebuild_audit(raw: DataFrame) -> DataFrame:
             .unionByName(_audit_rows(updates, "UPDATE", ORDERS_TABLE, row_image(ORDER_IMAGE_FIELDS)))
             .unionByName(_audit_rows(payments, "INSERT", PAYMENTS_TABLE,
                                      row_image(PAYMENT_IMAGE_FIELDS))))
+
+
+def replay_differences(replayed: DataFrame, copies: dict[str, DataFrame]) -> DataFrame:
+    """Orders whose money in a stored copy differs from the ``replayed`` orders, with both totals.
+
+    ``copies`` names the stored copies.  ``differing`` lists the money columns that differ, NULL being
+    equal to NULL only.  Orders that one side lacks are left out, as the raw log keeps only recent events.
+    """
+    money = ["subtotal", "tax", "tip", "total"]
+    stored = None
+    for name, orders in copies.items():
+        copy = orders.select(F.lit(name).alias("stored_in"), "order_id", *money)
+        stored = copy if stored is None else stored.unionByName(copy)
+    again = replayed.select("order_id", *(F.col(m).alias(f"replayed_{m}") for m in money))
+    differing = F.array_compact(F.array(*(F.when(~F.col(m).eqNullSafe(F.col(f"replayed_{m}")), F.lit(m)) for m in money)))
+    return (stored.join(again, "order_id").withColumn("differing", differing).where(F.size("differing") > 0)
+            .select("stored_in", "order_id", F.col("total").alias("stored_total"), "replayed_total", "differing"))
