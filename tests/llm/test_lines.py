@@ -45,6 +45,14 @@ def test_lines_that_many_texts_of_a_host_share_are_removed(spark):
     assert len(got[300]) == 2
 
 
+def test_shared_lines_are_taken_out_of_the_text(spark):
+    own = [f"  {PROSE.format(i)} \r\n\n \n{i} more words of its own" for i in range(12)]
+    rows = [(i, "shop", f"Home | Cart\r\n{text}\n\tHOME | CART".replace("\t", " "), 0, "") for i, text in enumerate(own)]
+    rows += [(20, "blog", "Home | Cart\n" + own[0], 0, ""), (21, "shop", None, 0, "")]
+    got = {r.doc_id: r.cleaned for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == dict(enumerate(own)) | {20: "Home | Cart\n" + own[0], 21: ""}
+
+
 def test_frequent_lines_equal_a_plain_count(spark):
     rows = [(h, t, x) for h in "ab" for t in range(12) for x in range(6) if (t * 7 + x * (3 if h == "a" else 5)) % 4 <= x % 4]
     found = defaultdict(set)

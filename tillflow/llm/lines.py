@@ -2,9 +2,9 @@
 
 Navigation, licence notes and other boilerplate repeat over the pages of a host, while
 prose does not.  Lines are put in lower case, stripped and hashed, each host counts in how
-many different texts a line stands, and lines above the limits are taken out.  A document of
-which too little is left goes.  Everything is built-in column expressions: texts are read
-once, and only hashes and lengths of their lines travel.
+many different texts a line stands, and lines above the limits are taken out of the texts.  A
+document of which too little is left goes.  Everything is built-in column expressions, and lines
+are counted by their hashes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillflow.llm.tables import stored
+from tillflow.llm.tables import forget, stored
 
 BREAK = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
@@ -25,6 +25,7 @@ MOST_REPEATED = 20          # per cent of the words
 LINE_TEXTS = 10             # a line in so few texts of a host is never boilerplate
 LINE_SHARE = 0.005          # of the host's texts
 LEAST_LEFT = 0.5            # of the characters in a document's lines
+MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "boilerplate"]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,9 +63,19 @@ def _word_measures(text: Column) -> Column:
     return _let(F.filter(F.split(text, BREAK), lambda w: w != ""), measures)
 
 
+def _plain_line(line: Column) -> Column:
+    return F.trim(F.lower(F.replace(line, F.lit("\r"), F.lit(""))))
+
+
+def _without_lines(text: Column, removed: Column) -> Column:
+    """``text`` without the lines whose hashes are in ``removed``; the others stay as they are."""
+    left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(removed, F.xxhash64(_plain_line(x))))
+    return F.when(F.size(removed) == 0, text).otherwise(F.array_join(left, "\n"))
+
+
 def _line_measures(text: Column) -> Column:
     def measures(lines: Column) -> Column:
-        plain = F.transform(lines, lambda x: F.trim(F.lower(F.replace(x, F.lit("\r"), F.lit("")))))
+        plain = F.transform(lines, _plain_line)
         return F.struct((F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
                         F.transform(plain, lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars"))).alias("lines"))
     return _let(F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)), measures)
@@ -89,30 +100,40 @@ def quality_rules(docs: DataFrame, host: str = "source", least: int = LINE_TEXTS
     runs without a space or the control characters tab to carriage return.  Returns
     ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (under 10 words, or over a fifth of them in repeated
-    windows), ``kept``, and ``boilerplate``, the share of the document's line characters that
-    stand in :func:`frequent_lines`; a document with less than ``left`` outside of them is
-    not kept.  A null text counts as empty and fails.  A null host counts as the host ''.  Every
+    windows), ``boilerplate``, the share of the document's line characters that stand in
+    :func:`frequent_lines`, ``kept``, and ``cleaned``, the text without these lines; a document
+    with less than ``left`` outside of them is not kept.  A null text counts as empty and fails.  A null host counts as the host ''.  Every
     row gives one row, also where ids or rows repeat.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    measured = stored(
-        docs.select("doc_id", F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"), text.alias("text"))
-        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.xxhash64("text").alias("text"),
-                F.length(F.regexp_replace("text", NOT_SYMBOL, "")).cast("long").alias("n_symbols"),
-                _word_measures(F.col("text")).alias("words"), _line_measures(F.col("text")).alias("by_line"))
-        .select("row", "doc_id", "host", "text", "n_symbols", "words.*", "by_line.*"), "line-measures")
-    lines = measured.select("row", "host", "text", F.inline("lines"))
-    gone = (lines.join(frequent_lines(lines, least, share), ["host", "line"])
-            .groupBy("row").agg(F.sum("chars").alias("gone")))
+    docs = docs.select("doc_id", F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"),
+                       F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    hashed = stored(docs.select("host", F.xxhash64("text").alias("text"), _line_measures(F.col("text"))["lines"].alias("lines")), "line-hashes")
+    # One row per host with such lines, stored so that its size is known: texts are then joined where they are read.
+    shared = stored(frequent_lines(hashed.select("host", "text", F.inline("lines")), least, share)
+                    .groupBy("host").agg(F.collect_set("line").alias("shared")), "shared-lines")
+    forget(hashed)
+
+    def chars(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["chars"])
+
+    def cleaning(found: Column) -> Column:
+        def parts(removed: Column) -> Column:
+            gone = chars(F.filter(found["lines"], lambda x: F.array_contains(removed, x["line"])))
+            return F.struct(found["n_dup_lines"].alias("n_dup_lines"),
+                            F.coalesce(gone / F.nullif(chars(found["lines"]), F.lit(0)), F.lit(0.0)).alias("boilerplate"),
+                            _without_lines(F.col("text"), removed).alias("cleaned"))
+        return _let(F.array_intersect(found["lines"]["line"], F.coalesce("shared", F.array().cast("array<bigint>"))), parts)
+    # Each generator gives one row, and keeps its measures from being worked out again for every use.
+    measured = (docs.join(shared, "host", "left")
+                .select("doc_id", "text", "shared", F.length(F.regexp_replace("text", NOT_SYMBOL, "")).cast("long").alias("n_symbols"),
+                        F.inline(F.array(_word_measures(F.col("text")))))
+                .select("*", F.inline(F.array(_let(_line_measures(F.col("text")), cleaning)))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
-    boilerplate = F.coalesce(F.col("gone") / F.nullif(chars, F.lit(0)), F.lit(0.0))
-    return (measured.join(gone, "row", "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), boilerplate.alias("boilerplate"))
-            .select("*", (~F.col("base_failed") & (1 - F.col("boilerplate") >= left)).alias("kept")))
+    return measured.withColumn("base_failed", failed).select(
+        *MEASURES, (~F.col("base_failed") & (1 - F.col("boilerplate") >= left)).alias("kept"), "cleaned")
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Quality measures and the verdict of the rules for every document, its source being the host."""
-    return quality_rules(spark.read.parquet(f"{root}/documents.parquet"))
+    """Quality measures, the verdict of the rules and the cleaned text's digest for every document, its source being the host."""
+    rules = quality_rules(spark.read.parquet(f"{root}/documents.parquet"))
+    return rules.select(*MEASURES, "kept", F.sha2("cleaned", 256).alias("cleaned_sha256"))
