@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillflow.plans.ingest import BatchResult, IngestStore, bounded_run, catch_up, ingest_capture
+from tillflow.plans.ingest import (
+    CHANGE_SCHEMAS, BatchResult, IngestStore, bounded_run, catch_up, ingest_capture,
+)
 from tillflow.plans.maintenance import maintain_raw_log
 from tillflow.schemas import EVENTS_RAW
 from tests import ingest_model
@@ -105,6 +108,66 @@ def test_late_files_and_time_limits_give_the_tables_of_one_ingest(spark, base_ro
     assert store.changes("violations").count() == whole.changes("violations").count() == 0
 
 
+def many_files():
+    """The capture of the ingest tests cut into files, with non-object data lines and a file of comments between them."""
+    rows = capture_lines(capture_events())
+    cut = [(f"landing/{i // 30:02}", i, line, at) for i, (_, _, line, at) in enumerate(rows)]
+    at = rows[0][3]
+    return cut + [("landing/00", 900, "data: [1]", at), ("landing/00a", 1, ": quiet", at), ("landing/01", 901, 'data: "ok"', at),
+                  ("landing/99", 1, "data: [2]", at), ("landing/99", 2, ": end", at)]
+
+
+def committed(store, name):
+    """Rows of a change table with their batch, without the times at which they were stored."""
+    return sorted(map(str, store.changes(name).drop(*STORED_AT, "timestamp", "new_values", "started_at", "committed_at",
+                                                    "execution_time_seconds", "first_batch").collect()))
+
+
+def jobs_of(spark, action):
+    """What ``action`` returns, and how many Spark jobs this thread started for it."""
+    group = uid(str(action))
+    spark.sparkContext.setJobGroup(group, "counted")
+    done = action()
+    return done, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_runs_made_together_leave_what_runs_one_by_one_leave(spark, base_root, work):
+    lines = lines_frame(spark, many_files())
+
+    def one_by_one():
+        while (run := bounded_run(spark, base_root, f"{work}/one", lines, max_events=4))[1] is not None:
+            pass
+        return run[0]
+    one, many = jobs_of(spark, one_by_one)
+    (both, runs), few = jobs_of(spark, lambda: catch_up(spark, base_root, f"{work}/both", lines, max_events=4))
+    assert 2 * few < many
+    for name in CHANGE_SCHEMAS:
+        assert committed(both, name) == committed(one, name), name
+    ledgers = [sorted(map(tuple, spark.read.parquet(s.path("progress")).collect())) for s in (one, both)]
+    assert ledgers[0] == ledgers[1]
+    assert [r.run_no for r in runs.orderBy("run_no").collect()] == list(range(1, one.last_committed_batch() + 2))
+    assert bounded_run(spark, base_root, f"{work}/both", lines)[1] is None
+
+
+def test_stopped_commit_keeps_the_first_runs_and_loses_nothing(spark, base_root, work, monkeypatch):
+    lines = lines_frame(spark, many_files())
+    commit = IngestStore.commit_batches
+
+    def stopped(self, rows, first, last, folder):
+        commit(self, rows, first, first + 1, folder)
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(IngestStore, "commit_batches", stopped)
+        with pytest.raises(RuntimeError):
+            catch_up(spark, base_root, f"{work}/store", lines, max_events=4)
+    store, _ = catch_up(spark, base_root, f"{work}/store", lines, max_events=4)
+    whole = ingest_capture(spark, base_root, f"{work}/whole", lines)
+    for name in ("raw_log", "orders", "quarantine"):
+        a, b = (getattr(s, name)().drop(*STORED_AT) for s in (store, whole))
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect())), name
+    assert store.changes("violations").count() == whole.changes("violations").count()
+
+
 def test_nothing_from_before_a_reset_blocks_a_replay(spark, base_root, work):
     store = IngestStore(spark, base_root, f"{work}/store")
     as_of = t(10, 5, 0)
