@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.plans.ingest import (
-    CHANGE_SCHEMAS, BatchResult, IngestStore, bounded_run, catch_up, ingest_capture,
+    CHANGE_SCHEMAS, BatchResult, IngestStore, bounded_run, catch_up, ingest_capture, ingest_files,
 )
 from tillflow.plans.maintenance import maintain_raw_log
 from tillflow.schemas import EVENTS_RAW
@@ -149,6 +149,18 @@ def test_runs_made_together_leave_what_runs_one_by_one_leave(spark, base_root, w
     assert bounded_run(spark, base_root, f"{work}/both", lines)[1] is None
 
 
+def test_files_ingested_together_give_the_tables_of_one_ingest(spark, base_root, work):
+    lines = lines_frame(spark, many_files())
+    store = IngestStore(spark, base_root, f"{work}/files")
+    _, jobs = jobs_of(spark, lambda: ingest_files(store, lines))
+    whole, of_one = jobs_of(spark, lambda: ingest_capture(spark, base_root, f"{work}/whole", lines))
+    assert jobs < 3 * of_one
+    assert store.changes("commits").count() == len({r[0] for r in many_files()})
+    for name in ("raw_log", "orders", "quarantine"):
+        a, b = (getattr(s, name)().drop(*STORED_AT) for s in (store, whole))
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect())), name
+
+
 def test_stopped_commit_keeps_the_first_runs_and_loses_nothing(spark, base_root, work, monkeypatch):
     lines = lines_frame(spark, many_files())
     commit = IngestStore.commit_batches
