@@ -6,20 +6,21 @@ that it has not adds the cost of an escape, estimated from how many different by
 did follow, and those bytes are excluded below.  A text's score is the sum over its
 bytes and its end, next to a plain word-frequency score.
 
-The counts grow with the corpus, so no task holds all of them.  Texts are stored in
-bundles; each bundle lists its distinct words and windows of bytes once, these are
-counted and measured as rows of a table, and the results are joined back to the
-bundles that have them.  Windows that end in the same bytes are measured together,
-which brings all their longer contexts along; the shortest contexts are few enough
-for every task to know.
+The counts grow with the corpus, so no task holds all of them.  Texts are dealt into
+bundles.  Each bundle lists its distinct words and windows of bytes once and sends
+them, in a packed list for each share of all keys, to where that share is counted and
+measured; the lists come back with the results.  Windows that end in the same bytes are
+in one share, which brings all their longer contexts along; the shortest contexts are
+few enough for every task to know.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillflow.llm.tables import stored
@@ -28,15 +29,19 @@ from tillflow.llm.text import LOWER, SPACE, mix, text_slices, word_hashes
 ORDER = 5                   # bytes of context
 SHORT = 2                   # bytes of context that every task knows the counts of: 2^24 entries at the very most
 BUNDLE_BYTES = 16 << 20     # text that is summed up together
-MEASURED = 1 << 18          # windows that are measured together, at least
-NO_ID = -(1 << 63)          # stands for a missing doc_id on the way
+SHARES = 2                  # shares of all keys for each bundle
 
 _BELOW = [np.uint64((1 << 8 * n) - 1) for n in range(9)]
 
 
 def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
+    """Distinct keys in order, each with the sum of its counts."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts[order], first)
 
 
 def plain_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,98 +151,92 @@ def _values_of(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.nd
     return values[at]
 
 
-def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of texts as one row each: their ids, which ones to learn from, their plain bytes and the size of each."""
-    held: list[tuple[np.ndarray, ...]] = []
+def _plain_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First text, plain bytes, and where each text starts, for about a megabyte at a time."""
+    for at, data, offsets in text_slices(texts):
+        yield at, *plain_bytes(data, offsets)
 
-    def row() -> pa.RecordBatch:
-        docs, train, flat, size = (np.concatenate(c) for c in zip(*held))
-        held.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([int(train.sum())]), *(pa.array([x.tobytes()], pa.binary()) for x in (docs, train, size, flat))],
-            ["trained", "docs", "train", "size", "flat"])
 
+def _short_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often texts have each window of ``SHORT`` context bytes and one more."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
-        docs, train = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-        for at, data, offsets in text_slices(batch.column(1)):
-            flat, start = plain_bytes(data, offsets)
-            held.append((docs[at:at + len(offsets) - 1], train[at:at + len(offsets) - 1], flat, np.diff(start)))
-            if sum(len(h[2]) for h in held) >= BUNDLE_BYTES:
-                yield row()
-    if held:
-        yield row()
-
+        for _, flat, start in _plain_slices(batch.column(0)):
+            more = np.unique(windows(flat, start, SHORT), return_counts=True)
+            keys, counts = _merged(np.concatenate((keys, more[0])), np.concatenate((counts, more[1])))
+    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
+
+
+def _listed(shares: int) -> Callable[[pa.Table], pa.Table]:
+    """A bundle's distinct words and windows, and how often its training texts have them, in a list for each share."""
+    def run(bundle: pa.Table) -> pa.Table:
+        train = bundle["train"].to_numpy()
+        found: tuple[list, list] = [], []
+        for at, flat, start in _plain_slices(bundle["text"]):
+            learn = train[at:at + len(start) - 1]
+            words, first = word_hashes(flat, start)
+            for kind, keys, sizes in ((0, windows(flat, start), np.diff(start)), (1, words, np.diff(first))):
+                used = np.repeat(learn, sizes)
+                found[kind].append(np.unique(keys[used], return_counts=True))
+                other = np.unique(keys[~used])
+                found[kind].append((other, np.zeros(len(other), np.int64)))
+        rows = []
+        for kind in (0, 1):
+            keys, used = _merged(*(np.concatenate(c) for c in zip(*found[kind])))
+            share = mix(keys if kind else keys >> np.uint64(8) & _BELOW[SHORT + 1]) % np.uint64(shares)
+            order = np.argsort(share, kind="stable")
+            cuts = np.searchsorted(share[order], np.arange(shares + 1, dtype=np.uint64)).tolist()
+            keys, used = keys[order], used[order].astype(np.int32)      # a bundle has fewer bytes than that
+            rows += [(k, bundle["bundle"][0].as_py(), bool(kind), keys[a:b].tobytes(), used[a:b].tobytes())
+                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        kinds = pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["share", "bundle", "word", "keys", "used"])
+    return run
 
-def _slices(size: np.ndarray, flat: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The texts of a bundle a few megabytes at a time: first text, bytes, and where each text starts."""
-    start = np.concatenate(([0], np.cumsum(size)))
-    return text_slices(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(start), pa.py_buffer(flat)]))
 
+def _measured(short) -> Callable[[pa.Table], pa.Table]:
+    """The lists of one share with the counts of their words and the log likelihoods of their windows."""
+    few: list[PartialMatches] = []
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each bundle's distinct words and windows, and how often its training texts have them."""
-    for batch in batches:
-        for bundle, train, size, flat in zip(*(c.to_pylist() for c in batch.columns)):
-            train = np.frombuffer(train, bool)
-            found: tuple[list, list] = [], []
-            for at, data, start in _slices(np.frombuffer(size, np.int64), np.frombuffer(flat, np.uint8)):
-                learn = train[at:at + len(start) - 1]
-                words, first = word_hashes(data, start)
-                for kind, keys, sizes in ((0, windows(data, start), np.diff(start)), (1, words, np.diff(first))):
-                    used = np.repeat(learn, sizes)
-                    found[kind].append(np.unique(keys[used], return_counts=True))
-                    other = np.unique(keys[~used])
-                    found[kind].append((other, np.zeros(len(other), np.int64)))
-            for kind in (0, 1):
-                keys, used = _merged(*(np.concatenate(c) for c in zip(*found[kind])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), bundle)), pa.array(np.full(len(keys), bool(kind))), pa.array(keys.view(np.int64)), pa.array(used)],
-                    ["bundle", "word", "key", "used"])
-
-
-def _measured(short):
-    """Log likelihoods of windows, which come sorted by their last ``SHORT + 1`` context bytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        few = PartialMatches(*short.value, SHORT)
-
-        def values(key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-            model = PartialMatches(key[count > 0], count[count > 0], short=few)
-            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(model.measure(key))], ["key", "value"])
-
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            held.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
-            if sum(len(k) for k, _ in held) < MEASURED:
+    def run(lists: pa.Table) -> pa.Table:
+        if not few:
+            few.append(PartialMatches(*short.value, SHORT))
+        out = []
+        for word in (False, True):
+            mine = lists.filter(pc.equal(lists["word"], word))
+            if not len(mine):
                 continue
-            key, count = (np.concatenate(c) for c in zip(*held))
-            near = key >> np.uint64(8) & _BELOW[SHORT + 1]
-            cut = len(key) - int((near[::-1] != near[-1]).argmax()) if near[0] != near[-1] else 0
-            if cut:
-                yield values(key[:cut], count[:cut])
-            held = [(key[cut:], count[cut:])]
-        if held:
-            yield values(*(np.concatenate(c) for c in zip(*held)))
+            keys = [np.frombuffer(k, np.uint64) for k in mine["keys"].to_pylist()]
+            key, count = _merged(np.concatenate(keys), np.concatenate([np.frombuffer(u, np.int32) for u in mine["used"].to_pylist()]).astype(np.int64))
+            seen = count > 0
+            value = count.astype(float) if word else PartialMatches(key[seen], count[seen], short=few[0]).measure(key)
+            values = [value[np.searchsorted(key, k)].tobytes() for k in keys]
+            fresh = np.zeros(len(mine), np.int64)
+            fresh[0] = seen.sum() if word else 0
+            out.append(mine.select(["bundle", "word", "keys"]).append_column("values", pa.array(values, pa.binary())).append_column("vocabulary", pa.array(fresh)))
+        return pa.concat_tables(out)
     return run
 
 
 def _summed(bundle: pa.Table, found: pa.Table) -> pa.Table:
     """Sums over the words and windows of each text in a bundle."""
-    row = {k: v[0] for k, v in bundle.to_pydict().items()}
-    docs, size = (np.frombuffer(row[k], np.int64) for k in ("docs", "size"))
-    is_word, key, value = (found[k].to_numpy() for k in ("word", "key", "value"))
     tables = []
-    for mine in (~is_word, is_word):
-        keys = key[mine].view(np.uint64)
+    for word in (False, True):
+        mine = found.filter(pc.equal(found["word"], word))
+        keys, values = (np.frombuffer(b"".join(mine[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("values", float)))
         order = np.argsort(keys)
-        tables.append((keys[order], value[mine][order]))
+        tables.append((keys[order], values[order]))
     out = []
-    for _, data, start in _slices(size, np.frombuffer(row["flat"], np.uint8)):
-        words, first = word_hashes(data, start)
+    for _, flat, start in _plain_slices(bundle["text"]):
+        words, first = word_hashes(flat, start)
         seen = _values_of(*tables[1], words) if len(words) else np.zeros(0)
         text = np.repeat(np.arange(len(start) - 1), np.diff(first))
         out.append((np.diff(first), *(np.bincount(text, v, len(start) - 1) for v in (seen > 0, np.log10(seen + 1))),
-                    np.add.reduceat(_values_of(*tables[0], windows(data, start)), start[:-1])))
-    return pa.table(dict(zip(("doc_id", "tokens", "known", "base", "score"), (docs, *(np.concatenate(c).astype(float) for c in zip(*out))))))
+                    np.add.reduceat(_values_of(*tables[0], windows(flat, start)), start[:-1])))
+    fresh = np.zeros(len(bundle), np.int64)
+    fresh[0] = found["vocabulary"].to_numpy().sum()
+    sums = (np.concatenate(c).astype(float) for c in zip(*out))
+    return pa.table([bundle["doc_id"], bundle["train"], *sums, fresh], ["doc_id", "train", "tokens", "known", "base", "score", "vocabulary"])
 
 
 def text_likelihoods(docs: DataFrame, train: Column) -> DataFrame:
@@ -248,32 +247,25 @@ def text_likelihoods(docs: DataFrame, train: Column) -> DataFrame:
     likelihood by word frequencies with one added to each count) and ``score`` (log10
     likelihood by the byte contexts).  Letters A-Z are lower-cased.  A null text is an empty one.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-    bundles = stored(rows.mapInArrow(_bundled, "trained long, docs binary, train binary, size binary, flat binary")
-                     .withColumn("bundle", F.monotonically_increasing_id()), "bundles")
-    entries = stored(bundles.select("bundle", "train", "size", "flat").mapInArrow(
-        _entries, "bundle long, word boolean, key long, used long"), "entries")
-    counted = stored(entries.groupBy("word", "key").agg(F.sum("used").alias("count")), "counts")
-    seen = counted.where("count > 0")
-    ends = bundles.agg(F.sum("trained")).first()[0] or 0
-    total = seen.where("word").agg(F.sum("count"), F.count("*")).first()
-    tokens, words = int(total[0] or 0) + ends, total[1] + (ends > 0)
-
-    few = (seen.where("not word").groupBy(F.col("key").bitwiseAND(F.lit(int(_BELOW[SHORT + 1]))).alias("key"))
-           .agg(F.sum("count").alias("count")).toArrow())
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
+    bundles = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUNDLE_BYTES + 1
+    few = (rows.where("train").select("text").mapInArrow(_short_windows, "key long, count long")
+           .groupBy("key").agg(F.sum("count").alias("count")).toArrow())
     short = docs.sparkSession.sparkContext.broadcast((few["key"].to_numpy().view(np.uint64), few["count"].to_numpy()))
-    near = F.shiftright("key", 8).bitwiseAND(F.lit(int(_BELOW[SHORT + 1])))
-    values = (counted.where("not word").select("key", "count", near.alias("near")).repartition("near").sortWithinPartitions("near")
-              .select("key", "count").mapInArrow(_measured(short), "key long, value double").select(F.lit(False).alias("word"), "key", "value")
-              .unionByName(counted.where("word").select("word", "key", F.col("count").cast("double").alias("value"))))
-    found = entries.join(values, ["word", "key"]).select("bundle", "word", "key", "value")
-    sums = (bundles.select("bundle", "docs", "size", "flat").groupBy("bundle").cogroup(found.groupBy("bundle"))
-            .applyInArrow(_summed, "doc_id long, tokens double, known double, base double, score double"))
+
+    dealt = rows.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)).cast("int")).groupBy("bundle")
+    found = (dealt.applyInArrow(_listed(SHARES * bundles), "share int, bundle int, word boolean, keys binary, used binary")
+             .groupBy("share").applyInArrow(_measured(short), "bundle int, word boolean, keys binary, values binary, vocabulary long"))
+    sums = stored(dealt.cogroup(found.groupBy("bundle")).applyInArrow(
+        _summed, "doc_id long, train boolean, tokens double, known double, base double, score double, vocabulary long"), "likelihoods")
+
+    total = sums.agg(F.count_if("train"), F.sum(F.when(F.col("train"), F.col("tokens") + 1)), F.sum("vocabulary")).first()
+    ends, tokens, words = (int(x or 0) for x in total)
     n = F.col("tokens") + 1
     return sums.select(
-        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), n.cast("long").alias("n_tokens"), (F.col("known") + int(ends > 0)).cast("long").alias("n_known"),
+        "doc_id", n.cast("long").alias("n_tokens"), (F.col("known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + float(np.log10(ends + 1)) - n * float(np.log10(tokens + words + 1))).alias("base_score"),
+        (F.col("base") + float(np.log10(ends + 1)) - n * float(np.log10(tokens + words + (ends > 0) + 1))).alias("base_score"),
         "score")
 
 
