@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tillflow.llm import (bpe, fingerprints, likelihood, neighbours, packing, passages, quality, sharding, similar,
                           toxicity)
+from tillflow.session import checkpoint_root
 
 ODD = [None, "", "  \n ", "one", "One  two\tthree", "one two three"]
 
@@ -225,6 +227,16 @@ def test_scores_use_the_counts_of_all_training_texts(spark):
     assert [got[i] for i in range(200)] == pytest.approx(want.tolist())
 
 
+def test_scoring_stores_less_than_the_texts(spark):
+    def held():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    rng = np.random.default_rng(9)
+    made = spark.createDataFrame([(i, words(rng, 2000, 10**6)) for i in range(100)], "doc_id long, text string")
+    size, before = made.agg(F.sum(F.length("text"))).first()[0], held()
+    assert likelihood.text_likelihoods(made, F.lit(True)).count() == 100
+    assert held() - before < size / 10
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 32))
