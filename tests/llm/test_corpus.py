@@ -102,6 +102,19 @@ def test_encoding_equals_the_tokenizer(texts):
         assert own.decode(ids) == known.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_words_are_encoded_once_and_as_in_their_text(texts, monkeypatch):
+    path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
+    known, own = Tokenizer.from_file(path), packing._word_tokens(path)
+    rng = np.random.default_rng(4)
+    cases = [t or "" for t in texts] + ["", "\u0301a e\u0301 \u00a0 x\u00a0y", "don't 12<|endoftext|>s <|endoftext|> \x01 \u200b"]
+    cases += ["".join(rng.choice(list("ab TH eing \n'sx1.-é\u0301\u2028İß日"), 50)) for _ in range(500)]
+    for _ in range(2):
+        for text, ids in zip(cases, own.rows(pa.array(cases)), strict=True):
+            assert ids.tolist() == known.encode(re.sub("[A-Z]", lambda m: m[0].lower(), text), add_special_tokens=False).ids
+        own = packing._word_tokens(path)        # what the worker's next task gets
+        monkeypatch.setattr(own, "encoded", lambda words: pytest.fail("encoded again") if words else (np.zeros(0, np.uint32), np.zeros(0, np.int64)))
+
+
 def fewest(pieces, capacity):
     """The fewest sequences for a few pieces, by trying every place for each."""
     def tried(at, rooms):

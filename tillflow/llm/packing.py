@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -23,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.tables import stored
-from tillflow.llm.text import distinct_words, text_slices
+from tillflow.llm.text import numbered_words, spelled_words, text_slices
 
 LENGTH = 4096
 END_ID = 1
-REMEMBERED = 500_000
+REMEMBERED = 2_000_000  # words, of some 50 bytes each
+JOINED = 100        # words that are encoded as one text
 NUMBERED_BY = 64    # parts in which the pieces of one length are numbered
 
 Sequences = tuple[int, list[tuple[int, int]]]   # how many alike; (length, pieces of it) in each
@@ -118,36 +120,66 @@ def plan_sequences(counts: dict[int, int], capacity: int = LENGTH) -> list[Seque
 
 
 class _WordTokens:
-    """Token ids of texts, word by word; a word met lately is not encoded again."""
+    """Token ids of texts, word by word; a word met lately is not encoded again.
+
+    Words are known by their hashes, in order, with the place of their ids in one array.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # a Spark task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[bytes, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has.  Many words are encoded as one text, and told apart by position."""
+        ids, size = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        spelled = [w.decode("utf-8", "replace") for w in words]
+        lines = [spelled[k:k + JOINED] for k in range(0, len(spelled), JOINED)]
+        for at in range(0, len(lines), JOINED):
+            some = lines[at:at + JOINED]
+            for line, made in zip(some, self.tokenizer.encode_batch([" ".join(x) for x in some], add_special_tokens=False)):
+                ids.append(np.array(made.ids, np.uint32))
+                begin = np.fromiter((a for a, _ in made.offsets), np.int64, len(ids[-1]))
+                size.append(np.diff(np.searchsorted(begin, np.cumsum([0, *(len(w) + 1 for w in line)]))))
+        return np.concatenate(ids), np.concatenate(size)
+
+    def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Add words that are not known yet; their hashes come in order."""
+        ids, size = self.encoded(words)
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate((self.ids, ids))
 
     def rows(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for _, data, offsets in text_slices(texts):
-            first, _, spelled, place = distinct_words(data, offsets)
-            fresh = [w for w in spelled if w not in self.known]
-            if len(self.known) + len(fresh) > REMEMBERED:
-                self.known.clear()
-                fresh = spelled
-            for at in range(0, len(fresh), 10_000):
-                words = fresh[at:at + 10_000]
-                made = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-                self.known.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(words, made))
-            tokens = [self.known[w] for w in spelled]
-            size = np.array([len(t) // 4 for t in tokens], np.int64)
-            flat = np.frombuffer(b"".join(tokens), np.uint32)
-            start = np.cumsum(size) - size
-            cells = np.concatenate(([0], np.cumsum(size[place])))
-            ids = flat[np.arange(cells[-1]) + np.repeat(start[place] - cells[:-1], size[place])]
+            first, distinct, begin, place = numbered_words(data, offsets)
+            fresh = np.searchsorted(self.known, distinct) == np.searchsorted(self.known, distinct, "right")
+            if len(self.known) + fresh.sum() > REMEMBERED:
+                self.forget()
+                fresh[:] = True
+            self.learn(distinct[fresh], spelled_words(data, offsets, begin[fresh]))
+            at = np.searchsorted(self.known, distinct)[place]
+            size = self.size[at]
+            cells = np.concatenate(([0], np.cumsum(size)))
+            ids = self.ids[np.arange(cells[-1]) + np.repeat(self.start[at] - cells[:-1], size)]
             for a, b in zip(cells[first[:-1]].tolist(), cells[first[1:]].tolist()):
                 yield ids[a:b]
 
 
+@cache
+def _word_tokens(path: str) -> _WordTokens:
+    """One for all tasks that a worker runs, so that words stay known."""
+    return _WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """Token ids of each whole text and an end id, cut only where they exceed ``length``.
 
@@ -157,16 +189,14 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id:
     """
     docs.sparkSession.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
-    encoder: list[_WordTokens] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not encoder:
-            encoder.append(_WordTokens(SparkFiles.get(name)))
+        encoder = _word_tokens(SparkFiles.get(name))
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), encoder[0].rows(part.column(1))):
+                for doc, ids in zip(part.column(0).to_pylist(), encoder.rows(part.column(1))):
                     ids = np.append(ids, end_id).astype("<u4")
                     rows += [(doc, k, s, len(ids[s:s + length]), ids[s:s + length].tobytes())
                              for k, s in enumerate(range(0, len(ids), length))]

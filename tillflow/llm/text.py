@@ -99,14 +99,25 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return run_hashes(data, at, _WORD_BYTE), first
 
 
-def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Each row's first word, the distinct word hashes, those words in lower case, and every word's place among them."""
+def numbered_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's first word, the distinct word hashes, where each of these words starts, and every word's place among them."""
     start, first = word_spans(data, offsets)
     distinct, at, place = np.unique(run_hashes(data, start, _WORD_BYTE), return_index=True, return_inverse=True)
+    return first, distinct, start[at], place
+
+
+def spelled_words(data: np.ndarray, offsets: np.ndarray, start: np.ndarray) -> list[bytes]:
+    """The words that start at ``start``, in lower case."""
     edge = np.flatnonzero(np.concatenate((SPACE[data], [True])))
-    stop = np.minimum(edge[np.searchsorted(edge, start[at])], offsets[np.searchsorted(offsets, start[at], "right")]) if len(at) else at
+    stop = np.minimum(edge[np.searchsorted(edge, start)], offsets[np.searchsorted(offsets, start, "right")]) if len(start) else start
     raw = LOWER[data].tobytes()
-    return first, distinct, [raw[a:b] for a, b in zip(start[at].tolist(), stop.tolist())], place
+    return [raw[a:b] for a, b in zip(start.tolist(), stop.tolist())]
+
+
+def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
+    """Each row's first word, the distinct word hashes, those words in lower case, and every word's place among them."""
+    first, distinct, start, place = numbered_words(data, offsets)
+    return first, distinct, spelled_words(data, offsets, start), place
 
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int = 5) -> Iterator[np.ndarray]:
