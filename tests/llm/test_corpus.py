@@ -65,6 +65,28 @@ def test_similar_groups_equal_brute_force(docs, texts):
     assert len(set(group)) < len(group) - 5
 
 
+def test_large_groups_of_near_copies_try_few_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    base, made = words(rng, 150, 10**6).split(), []
+    for i in range(300):        # up to six changed words: some pairs link, others only by way of a third text
+        text = list(base)
+        for at in rng.integers(0, 150, rng.integers(1, 7)):
+            text[at] = f"x{i}"
+        made.append(" ".join(text))
+    tried, links = [], similar._links
+    monkeypatch.setattr(similar, "_links", lambda pairs, *rest: tried.append(pairs.count()) or links(pairs, *rest))
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in similar.similar_groups(rows).collect()}
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for t in made]
+    group = list(range(300))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 80 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert got == dict(enumerate(group))
+    assert sum(tried[1:]) < len(made) / 2, tried     # after each group's first member
+
+
 def test_repeated_ids_keep_their_own_texts(spark):
     rng = np.random.default_rng(8)
     a, b, c = (words(rng, 60) for _ in range(3))

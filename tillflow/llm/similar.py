@@ -19,7 +19,9 @@ once in 2^64 pairs, as two shingles share a hash.
 Large groups of copies never expand into all their pairs.  Every member of a key's group is compared with the group's smallest
 member only, and the links found are joined into components.  What is left are
 members of one group in different components; these are compared with each other
-in blocks of bounded size, behind a bitmap bound that rules out nearly all pairs.
+in blocks of bounded size, behind a bitmap bound that rules out nearly all pairs.  In large
+groups only the likeliest pair of each component is tried first, which joins most near
+copies; then all pairs that are still in different components.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ SMALL = 20          # sets below this size meet on single shingles
 STEP = 1.5          # ratio of the size classes
 FRAGMENTS = 8       # fragments in which overlaps are counted
 BLOCK = 2048        # members of one group that a task compares at once
+LARGE = 64          # members from which on a group tries its likeliest pairs first
 
 
 def _least_overlap(n: int, percent: int) -> int:
@@ -152,8 +155,8 @@ def _bounded_pairs(percent: int):
     return run
 
 
-def _across(percent: int):
-    """Pairs of different components within each group; rows come sorted by group."""
+def _across(percent: int, likeliest: bool):
+    """Pairs of different components within each group, or only the likeliest of each component; rows come sorted by group."""
     def pairs(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = pa.Table.from_batches(rows)
         node, n, comp, half = (group[k].to_numpy() for k in ("node", "n_shingles", "component", "half"))
@@ -163,13 +166,24 @@ def _across(percent: int):
         words = min(map(len, maps)) // 8
         flat = np.stack([_folded(x, words) for x in maps])
         left, right = [], []
+        best: dict[int, tuple[float, int, int]] = {}
         for i in range(len(node)):
             unequal = np.bitwise_count(flat ^ flat[i]).sum(axis=1, dtype=np.int64)
-            hit = _may_link(n, n[i], unequal, percent) & (comp != comp[i]) & (node > node[i])
+            hit = _may_link(n, n[i], unequal, percent) & (comp != comp[i])
             if half.any():
                 hit &= half != half[i]
+            if likeliest:
+                if hit.any():
+                    apart = np.where(hit, unequal / (n + n[i]), np.inf)
+                    k = int(apart.argmin())
+                    pair = float(apart[k]), int(min(node[i], node[k])), int(max(node[i], node[k]))
+                    best[int(comp[i])] = min(pair, best.get(int(comp[i]), pair))
+                continue
+            hit &= node > node[i]
             right.append(node[hit])
             left.append(np.full(len(right[-1]), node[i]))
+        if likeliest:
+            left, right = ([np.array([pair[k] for pair in best.values()], np.int64)] for k in (1, 2))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,8 +239,18 @@ def _linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFra
     stars = groups.join(centre, "key").select("a", F.col("node").alias("b")).where("a < b").distinct()
     links = stored(_links(stars, docs, sets, percent), "star-links")
 
+    tried = stars
+    for likeliest in (True, False):
+        rest = stored(_unjoined(groups, centre.where(F.col("members") > (LARGE if likeliest else 2)), sets, links, percent, likeliest), "rest")
+        links = stored(links.unionByName(_links(rest.join(tried, ["a", "b"], "left_anti"), docs, sets, percent)), "links-so-far")
+        tried = tried.unionByName(rest)
+    return made, sets, links
+
+
+def _unjoined(groups: DataFrame, centre: DataFrame, sets: DataFrame, links: DataFrame, percent: int, likeliest: bool) -> DataFrame:
+    """Pairs within a key's group that ``links`` do not join yet and that may link."""
     component = connected_components(links)
-    placed = (groups.join(centre.where("members > 2").select("key", "members"), "key").join(component, "node", "left")
+    placed = (groups.join(centre.select("key", "members"), "key").join(component, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     parts = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -237,11 +261,8 @@ def _linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFra
                       F.when(F.col("own") > F.col("other"), 1).otherwise(0).alias("half"), "node", "component")
               .join(sets.select("node", "n_shingles", "bits"), "node")
               .select("key", "i", "j", "half", "node", "component", "n_shingles", "bits"))
-    rest = (blocks.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(_across(percent), "a long, b long").distinct())
-    more = _links(stored(rest, "rest").join(stars, ["a", "b"], "left_anti"), docs, sets, percent)
-
-    return made, sets, links.unionByName(more)
+    return (blocks.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+            .mapInArrow(_across(percent, likeliest), "a long, b long").distinct())
 
 
 def _first_of_linked(sets: DataFrame, links: DataFrame) -> DataFrame:
