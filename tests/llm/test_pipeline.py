@@ -1,5 +1,6 @@
 """The corpus pipeline: what each stage keeps of the documents it is given."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +45,19 @@ def test_packing_places_every_document(spark, docs, root):
     placed = corpus_pipeline.pack(spark, docs, root)
     assert placed.where("piece = 0").count() == docs.count()
     assert not corpus_pipeline.pack(spark, docs.limit(0), root).count()
+
+
+@pytest.mark.parametrize("stage, operator", [(corpus_pipeline.keep_one_of_similar, "without_similar"),
+                                             (corpus_pipeline.cut_repeats, "without_repeats"), (corpus_pipeline.pack, "pack_texts")])
+def test_stages_take_long_texts_a_few_at_a_time(spark, root, monkeypatch, stage, operator):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    monkeypatch.setattr(corpus_pipeline, operator, lambda docs: docs.mapInArrow(sizes, "rows long, bytes long"))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    long = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    seen = stage(spark, long, root).agg(F.sum("rows"), F.max("bytes")).first()
+    spark.conf.unset(setting)
+    assert seen[0] == 300 and seen[1] < 5 << 20
