@@ -272,6 +272,23 @@ def test_scoring_stores_less_than_the_texts(spark):
     assert held() - before < size / 10
 
 
+@pytest.mark.parametrize("operator", [similar.without_similar, passages.without_repeats])
+def test_texts_without_copies_are_not_shuffled(spark, operator):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    seed = F.when(F.col("id") % 50 == 0, 0).otherwise(F.col("id"))
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.sha2((seed * 100 + k).cast("string"), 256)), " ")
+    made = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), text.alias("text"))
+    spark.conf.set(setting, "-1")           # as if the tables were large
+    try:
+        kept = operator(made).select("doc_id", F.spark_partition_id().alias("at")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r["doc_id"] for r in kept) == [i for i in range(400) if i % 50 or not i]
+    alone = {(r["at"], r["doc_id"] // 100) for r in kept if r["doc_id"] % 50}
+    assert len(alone) == len({at for at, _ in alone}) == 4
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 32))

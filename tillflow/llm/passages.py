@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillflow.llm.tables import forget, stored
+from tillflow.llm.tables import forget, split_by_keys, stored
 from tillflow.llm.text import mix, powers, text_slices, word_hashes, word_spans
 
 WORDS = 50      # shortest passage
@@ -128,10 +128,14 @@ def repeated_passages(documents: DataFrame, least: int = WORDS) -> DataFrame:
         return places.groupBy("key").agg(F.min(place).alias("keeper"), F.max(place).alias("last")).where("keeper < last").select("key", "keeper")
 
     suffixes = stored(docs.mapInArrow(_suffixes(least), row), "suffixes")
-    kept = suffixes.join(again(suffixes), "key").groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("kept"))
-    stretches = stored(docs.join(kept, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "kept")
-                       .mapInArrow(_stretches(least), row), "stretches")
+    one = F.xxhash64("doc_id", "text_hash", "at")
+    twice = suffixes.groupBy("key").agg(F.min(one).alias("x"), F.max(one).alias("y")).where("x < y").select("key")
+    kept = stored(suffixes.join(twice, "key").groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("kept")), "kept")
     forget(suffixes)
+    texts = split_by_keys(docs, kept, ["doc_id", "text_hash"])[0]
+    stretches = stored(texts.join(kept, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "kept")
+                       .mapInArrow(_stretches(least), row), "stretches")
+    forget(kept)
     return (stretches.join(again(stretches), "key").withColumn("first", F.col("keeper") == place)
             .groupBy("doc_id", "text_hash", "first").agg(F.collect_list("at").alias("at"))
             .mapInArrow(_joined(least), "doc_id long, text_hash long, first boolean, start long, stop long"))
@@ -153,10 +157,11 @@ def without_repeats(documents: DataFrame, least: int = WORDS) -> DataFrame:
     words of a later copy stay where they also belong to the first copy of another passage.
     Columns and other texts stay as they are; a text of which nothing is left goes.
     """
-    drop = (repeated_passages(documents, least)
-            .groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__hash"))
-            .agg(F.collect_list(F.struct("first", "start", "stop")).alias("__spans"))
-            .where(F.exists("__spans", lambda s: ~s["first"])))
+    key = ["__doc", "__hash"]
+    drop = stored(repeated_passages(documents, least)
+                  .groupBy(F.col("doc_id").alias(key[0]), F.col("text_hash").alias(key[1]))
+                  .agg(F.collect_list(F.struct("first", "start", "stop")).alias("__spans"))
+                  .where(F.exists("__spans", lambda s: ~s["first"])), "cuts")
     columns, at = documents.columns, documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +170,10 @@ def without_repeats(documents: DataFrame, least: int = WORDS) -> DataFrame:
             made = [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1:len(columns)]]
             yield pa.RecordBatch.from_arrays(made, columns).filter(
                 pa.array([not s or bool(t.strip()) for t, s in zip(texts, batch.column(len(columns)).to_pylist())], pa.bool_()))
-    marked = documents.join(drop, (F.col("doc_id").cast("long") == F.col("__doc")) & (F.xxhash64("text") == F.col("__hash")), "left")
-    return marked.select(*(F.col(f"`{c}`") for c in columns), "__spans").mapInArrow(run, documents.schema)
+    named = documents.withColumns({key[0]: F.col("doc_id").cast("long"), key[1]: F.xxhash64("text")})
+    some, others = split_by_keys(named, drop, key)
+    return (some.join(drop, key, "left").select(*(F.col(f"`{c}`") for c in columns), "__spans").mapInArrow(run, documents.schema)
+            .unionByName(others.drop(*key)))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tillflow.llm.tables import connected_components, forget, stored
+from tillflow.llm.tables import connected_components, forget, split_by_keys, stored
 from tillflow.llm.text import mix, shingle_sets
 
 PERCENT = 80
@@ -212,15 +212,18 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) ->
                    .select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
                    .mapInArrow(_bounded_pairs(percent), "a long, b long"), "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    one_text = sets.join(nodes, "node", "left_semi").select("text.*")       # one document of each set
-    segments = stored(docs.join(one_text, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    one_text = stored(sets.join(nodes, "node", "left_semi").select("text.*"), "texts")      # one document of each set
+    key = ["doc_id", "text_hash"]
+    segments = stored(split_by_keys(docs, one_text, key)[0].join(one_text, key, "left_semi").dropDuplicates(key)
                       .select("text").mapInArrow(_segments, "node long, fragment int, shingles array<long>"), "segments")
     one, two = (segments.select(F.col("node").alias(k), "fragment", F.col("shingles").alias(f"of_{k}")) for k in "ab")
     overlap = (pairs.join(one, "a").join(two, ["b", "fragment"])
                .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("shared")))
     sizes = [x.drop(f"bits_{k}") for x, k in zip(sides, "ab")]
-    return (overlap.join(sizes[0], "a").join(sizes[1], "b")
-            .where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
+    links = stored(overlap.join(sizes[0], "a").join(sizes[1], "b")
+                   .where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"), "links")
+    forget(pairs, one_text, segments)
+    return links
 
 
 def _linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -237,7 +240,7 @@ def _linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFra
                     .where("least < most").select("key", "node").distinct(), "groups")
     centre = groups.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("members")).where("members > 1")
     stars = groups.join(centre, "key").select("a", F.col("node").alias("b")).where("a < b").distinct()
-    links = stored(_links(stars, docs, sets, percent), "star-links")
+    links = _links(stars, docs, sets, percent)
 
     tried = stars
     for likeliest in (True, False):
@@ -305,11 +308,12 @@ def without_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts = (made.where("doc_id is not null and n_shingles > 0")
              .groupBy(F.col("doc_id").alias(key[0]), F.col("text_hash").alias(key[1])).agg(F.count("*").alias("rows")))
     kept = _first_of_linked(sets, links).select(F.col("first.doc_id").alias(key[0]), F.col("first.text_hash").alias(key[1])).distinct()
-    dropped = texts.join(kept, key, "left_anti").select(*key)
+    dropped = stored(texts.join(kept, key, "left_anti").select(*key), "dropped")
     repeated = stored(texts.where("rows > 1").join(kept, key, "left_semi").select(*key), "repeated")
-    rest = (documents.withColumns({key[0]: F.col("doc_id").cast("long"), key[1]: F.xxhash64("text")})
-            .join(stored(dropped, "dropped"), key, "left_anti"))
-    return (rest.join(repeated, key, "left_anti")
+    named = documents.withColumns({key[0]: F.col("doc_id").cast("long"), key[1]: F.xxhash64("text")})
+    some, others = split_by_keys(named, dropped.unionByName(repeated), key)
+    rest = some.join(dropped, key, "left_anti")
+    return (others.unionByName(rest.join(repeated, key, "left_anti"))
             .unionByName(rest.join(repeated, key, "left_semi").dropDuplicates(key)).drop(*key))
 
 

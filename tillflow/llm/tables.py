@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillflow.session import new_work_dir, remove_work_dir
 
+FILTER_ROWS = 1 << 18       # most rows of a broadcast key filter, of 64 bits each
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder shared by all executors and read it back.
@@ -26,6 +28,22 @@ def forget(*tables: DataFrame) -> None:
         remove_work_dir(table.sparkSession, table.stored_at)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``on`` columns may be among ``keys``, and those whose surely are not.
+
+    For joins of long texts with few keys: only the first part needs the join, so the
+    other texts are not shuffled.  ``keys`` are broadcast as a bitmap of their hashes, which has
+    a bounded size: with very many keys more rows than needed land in the first part.
+    ``keys`` should be a stored table, since the join reads it again.
+    """
+    key = F.xxhash64(*on)
+    word, bit = F.pmod(key, F.lit(FILTER_ROWS)), F.shiftrightunsigned(key, 58)
+    bitmap = F.broadcast(keys.select(word.alias("__word"), bit.cast("int").alias("__bit"))
+                         .groupBy("__word").agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits")))
+    hit = (word == F.col("__word")) & (F.getbit("__bits", bit.cast("int")) == 1)
+    return rows.join(bitmap, hit, "left_semi"), rows.join(bitmap, hit, "left_anti")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every linked node.
 
